@@ -4,8 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+import uuid
+
 from epitables.config import Settings
 from epitables.operators import counts, prevalence, quality
+from epitables.operators.validate import assert_valid, release_input_report
+from epitables.sources import fs
 
 # Table names of a release as stored and sent, by statistic.
 RELEASE_TABLE_NAMES = {
@@ -50,3 +54,71 @@ def release_tables(
     tables["death_counts"] = death_counts
     tables["population_midyear"] = population
     return {RELEASE_TABLE_NAMES[k]: v for k, v in tables.items()}
+
+
+MANIFEST_SCHEMA = "table_name string, status string, n_rows long"
+
+
+def write_release(
+    spark: SparkSession,
+    tables: dict[str, DataFrame],
+    folder: str,
+    log: list[str] | None = None,
+) -> list[tuple[str, str, int | None]]:
+    """Write each table to `<folder>/<name>` as Parquet; one failure does not stop the others.
+
+    A table is first written to a staging folder and renamed into place once its
+    write has committed, so `<folder>/<name>` is either absent or complete. A table
+    already complete there (from an earlier, stopped run) is kept and not
+    recomputed; an incomplete one is moved aside and written again. Returns
+    (table_name, status, n_rows) per table, with status 'ok' or 'failed'.
+    """
+    log = log if log is not None else []
+    out = []
+    for name, df in tables.items():
+        target = fs.join(folder, name)
+        try:
+            if fs.is_complete(spark, target):
+                log.append(f"{name}: already written, kept")
+            else:
+                tag = uuid.uuid4().hex
+                if fs.exists(spark, target):
+                    fs.rename(spark, target, f"{target}.incomplete-{tag}")
+                    log.append(f"{name}: incomplete folder moved aside")
+                staging = f"{target}.staging-{tag}"
+                df.write.mode("errorifexists").parquet(staging)
+                if not fs.rename(spark, staging, target):
+                    raise RuntimeError(f"could not move {staging} into place")
+                log.append(f"{name}: written")
+            out.append((name, "ok", spark.read.parquet(target).count()))
+        except Exception as exc:
+            # Each table reports its own failure; the others are still written.
+            log.append(f"{name}: failed: {type(exc).__name__}: {str(exc).splitlines()[0] if str(exc) else ''}")
+            out.append((name, "failed", None))
+    return out
+
+
+def produce_release(
+    spark: SparkSession,
+    records: DataFrame,
+    death_counts: DataFrame,
+    population: DataFrame,
+    life_table: DataFrame,
+    entity_labels: DataFrame,
+    settings: Settings,
+    folder: str,
+    log: list[str] | None = None,
+    tolerated: tuple[str, ...] = ("repeated_row",),
+) -> DataFrame:
+    """Validate the inputs, then write the seven release tables under `folder`.
+
+    Input problems other than the `tolerated` rules stop the release before any
+    statistic runs. Returns the
+    manifest (table_name, status, n_rows); rerunning on the same folder resumes,
+    writing only the tables not yet completely written.
+    """
+    report = release_input_report(spark, records, death_counts, population, life_table, entity_labels, settings)
+    assert_valid(report, tolerated)
+    tables = release_tables(spark, records, death_counts, population, entity_labels, settings)
+    rows = write_release(spark, tables, folder, log)
+    return spark.createDataFrame(rows, MANIFEST_SCHEMA)
