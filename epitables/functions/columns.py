@@ -9,14 +9,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def period_start(year: Column, starts: Sequence[int]) -> Column:
-    """First year of the five-year period holding `year`.
+def period_start(year: Column, starts: Sequence[int], width: int = 5) -> Column:
+    """First year of the period (five years by default) holding `year`.
 
     Years before the first start give NULL (dropped by callers); years at or after
     the last start fall into the last period, which is open-ended.
     """
     lo, hi = min(starts), max(starts)
-    width = 5
     bucket = F.lit(lo) + F.lit(width) * F.floor((F.least(year, F.lit(hi)) - F.lit(lo)) / F.lit(width))
     return F.when(year.isNotNull() & (year >= F.lit(lo)), bucket.cast("int"))
 
