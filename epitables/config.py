@@ -50,6 +50,10 @@ class Settings:
     bod_verified: tuple[int, ...] = (5, 6, 7)
     bod_dco: tuple[int, ...] = (0,)
     versions: dict = field(default_factory=lambda: {"epitables": "0.1.0"})
+    # True when the records passed in are already one row per record_id (for example
+    # a table written by `write_distinct_records`); statistics then skip their own
+    # de-duplication shuffle.
+    records_distinct: bool = False
 
     @property
     def regions(self) -> tuple[int, ...]:

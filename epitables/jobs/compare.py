@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epitables.functions.skellam import skellam_p_value
-from epitables.jobs.common import PREVIOUS_RELEASE_CUTOFF, SETTINGS, load
+from epitables.jobs.common import PREVIOUS_RELEASE_CUTOFF, SETTINGS, load, work_folder
 from epitables.operators import compare
 from epitables.operators.fdr import with_bh
 from epitables.operators.records import as_of
-from epitables.plans.release import statistic_tables
+from epitables.plans.release import distinct_release_records, statistic_tables
 
 
 def _skellam_sql(new: str, old: str) -> str:
@@ -94,11 +94,15 @@ SELECT DISTINCT new::BIGINT AS new, old::BIGINT AS old, p_value FROM tested
 
 
 def _releases(spark: SparkSession, data_dir: str):
-    records = load(spark, data_dir, "tumour_records")
+    """The current and the previous release, both built from one written copy of the
+    distinct records, so the records are de-duplicated once rather than per table."""
+    records, settings = distinct_release_records(
+        load(spark, data_dir, "tumour_records"), work_folder(spark, "records"), SETTINGS
+    )
     deaths = load(spark, data_dir, "death_counts")
     labels = load(spark, data_dir, "entity_labels")
-    new = statistic_tables(spark, records, deaths, labels, SETTINGS)
-    old = statistic_tables(spark, as_of(records, PREVIOUS_RELEASE_CUTOFF), deaths, labels, SETTINGS)
+    new = statistic_tables(spark, records, deaths, labels, settings)
+    old = statistic_tables(spark, as_of(records, PREVIOUS_RELEASE_CUTOFF), deaths, labels, settings)
     return new, old, labels
 
 

@@ -26,13 +26,22 @@ def prepare_records(
     settings: Settings,
     extra: Sequence[str] = (),
     included: bool = True,
+    deduplicate: bool = True,
 ) -> DataFrame:
     """Included, distinct records with the columns a stratification needs, exploded to
-    one row per entity when `entity` is a stratum."""
+    one row per entity when `entity` is a stratum.
+
+    `deduplicate=False` skips the shuffle that drops repeated deliveries, for callers
+    whose aggregate gives the same result on exact copies (a minimum, a maximum).
+    """
     levels = list(settings.entity_level_columns) if "entity" in by else []
     cols = [c for c in by if c != "entity"] + levels + list(extra)
     df = included_for_incidence(records) if included else records
-    df = distinct_records(df, list(dict.fromkeys(cols)))
+    cols = list(dict.fromkeys(cols))
+    if settings.records_distinct or not deduplicate:
+        df = df.select("record_id", *[c for c in cols if c != "record_id"])
+    else:
+        df = distinct_records(df, cols)
     if levels:
         df = strata.explode_entities(df, levels)
     return df

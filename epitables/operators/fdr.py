@@ -71,7 +71,17 @@ def bh_adjusted(pvalues: DataFrame, p_col: str = "p_value", out_col: str = "p_va
     return out.select(p_col, adjusted.alias(out_col))
 
 
-def with_bh(df: DataFrame, p_col: str = "p_value", out_col: str = "p_value_bh") -> DataFrame:
-    """Add the Benjamini-Hochberg adjusted p-value of each row, pooled over all rows."""
+def with_bh(
+    df: DataFrame, p_col: str = "p_value", out_col: str = "p_value_bh", materialise: bool = True
+) -> DataFrame:
+    """Add the Benjamini-Hochberg adjusted p-value of each row, pooled over all rows.
+
+    The adjustment reads `df` through several branches (distinct p-values, bucket
+    totals, the join back). With `materialise`, `df` is first evaluated once into a
+    reliable checkpoint in the session's checkpoint folder, so the p-values are not
+    recomputed per branch and the result does not depend on executors that may be lost.
+    """
+    if materialise:
+        df = df.checkpoint(eager=True)
     adj = bh_adjusted(df.select(p_col), p_col, out_col)
     return df.join(adj, p_col, "left")

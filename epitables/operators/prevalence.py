@@ -8,13 +8,14 @@ they count at that year's end.
 
 Expanding every subject into years and windows would multiply the records by up to
 a hundred. Instead the follow-up intervals are first counted per stratum, entry
-year and exit year (a small table, bounded by the level space and the calendar),
-and only those counts are expanded into observation years and windows.
+year and exit year (a table bounded by the level space and the calendar, not by
+the number of people), and only those counts are expanded into observation years;
+the cumulative windows are then conditional sums in one aggregate.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -39,9 +40,12 @@ def follow_up_per_subject(records: DataFrame, settings: Settings) -> DataFrame:
     The earliest record (smallest yoi, then smallest record_id) is taken with a
     `min` over a struct, the aggregate form of "first row per group", so the
     selection is a partial aggregate plus one shuffle on (subject_id, entity).
+    Repeated deliveries of a record are exact copies and leave the minimum
+    unchanged, so no separate de-duplication shuffle is needed.
     """
     df = prepare_records(
-        records, ["entity"], settings, extra=["subject_id", "yoi", "sex", "region", "yob", "exit_year", "vit_sta"]
+        records, ["entity"], settings, extra=["subject_id", "yoi", "sex", "region", "yob", "exit_year", "vit_sta"],
+        deduplicate=False,
     )
     first = F.min(F.struct("yoi", "record_id", "sex", "region", "yob", "exit_year", "vit_sta")).alias("r")
     out = df.groupBy("subject_id", "entity").agg(first)
@@ -57,10 +61,14 @@ def follow_up_per_subject(records: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
-def _window_labels(settings: Settings) -> Column:
-    return F.array(
-        *[F.struct(F.lit(w).alias("w"), F.lit(label).alias("label")) for w, label in settings.prevalence_windows]
-    )
+def _window_index(years_since_entry: Column, settings: Settings) -> Column:
+    """Position of the narrowest follow-up window holding `years_since_entry` full years
+    (windows sorted by width); NULL beyond the widest window."""
+    out = None
+    for i, (w, _) in enumerate(sorted(settings.prevalence_windows)):
+        cond = years_since_entry < F.lit(w)
+        out = F.when(cond, F.lit(i)) if out is None else out.when(cond, F.lit(i))
+    return out
 
 
 def expand_intervals(
@@ -71,23 +79,39 @@ def expand_intervals(
     entry: str = "entry_year",
     until: str = "last_year",
     count: str = "n",
+    derive: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Expand counted intervals into (observation year, window) cells and sum them.
 
     Each row stands for `count` subjects who entered in `entry` and count in every
     observation year y with entry <= y <= until; in year y they belong to every
     window w with y - entry < w. Only the chosen observation years are generated.
+    `derive` may add cell columns that depend on the observation year (the attained
+    age group) before aggregating.
+
+    Windows are cumulative, so a row is not repeated per window: its narrowest
+    window is computed, and one aggregate sums, per window, the rows whose narrowest
+    window is no wider. The per-window sums are then unpivoted into rows.
     """
     years = F.array(*[F.lit(y) for y in sorted(set(observation_years))])
     df = intervals.withColumn(
         "observation_year",
         F.explode(F.filter(years, lambda y: (y >= F.col(entry)) & (y <= F.col(until)))),
     )
-    df = df.withColumn(
-        "_w",
-        F.explode(F.filter(_window_labels(settings), lambda s: F.col("observation_year") - F.col(entry) < s["w"])),
-    ).withColumn(WINDOW_LABEL, F.col("_w.label"))
-    return df.groupBy(*keys, "observation_year", WINDOW_LABEL).agg(F.sum(count).cast("long").alias(COUNT))
+    if derive is not None:
+        df = derive(df)
+    windows = sorted(settings.prevalence_windows)
+    df = df.withColumn("_wi", _window_index(F.col("observation_year") - F.col(entry), settings))
+    sums = [
+        F.sum(F.when(F.col("_wi") <= F.lit(i), F.col(count)).otherwise(F.lit(0))).cast("long").alias(f"_w{i}")
+        for i in range(len(windows))
+    ]
+    cells = df.where(F.col("_wi").isNotNull()).groupBy(*keys, "observation_year").agg(*sums)
+    rows = F.inline(
+        F.array(*[F.struct(F.lit(label).alias(WINDOW_LABEL), F.col(f"_w{i}").alias(COUNT))
+                  for i, (_, label) in enumerate(windows)])
+    )
+    return cells.select(*keys, "observation_year", rows)
 
 
 def prevalence_grid(
@@ -127,14 +151,13 @@ def prevalent_counts(
         fu, interval_keys, [F.count(F.lit(1)).alias("n")], settings
     ).withColumn("last_year", F.col("exit_year") - 1)
     if by_age:
-        cell_keys = [*by, "entity", "yob"]
-        expanded = expand_intervals(counted, cell_keys, settings, years)
-        expanded = expanded.withColumn("agegroup", attained_agegroup(F.col("observation_year"), F.col("yob")))
-        expanded = expanded.where(F.col("agegroup") >= 1)
         out_keys = [*by, "agegroup", "entity"]
-        expanded = expanded.groupBy(*out_keys, "observation_year", WINDOW_LABEL).agg(
-            F.sum(COUNT).cast("long").alias(COUNT)
-        )
+
+        def with_agegroup(df: DataFrame) -> DataFrame:
+            age = attained_agegroup(F.col("observation_year"), F.col("yob"))
+            return df.withColumn("agegroup", age).where(F.col("agegroup") >= 1)
+
+        expanded = expand_intervals(counted, out_keys, settings, years, derive=with_agegroup)
         dims = {k: _dim_values(k, settings) for k in by}
         dims["agegroup"] = settings.agegroups
     else:

@@ -25,6 +25,20 @@ def distinct_records(df: DataFrame, columns: Sequence[str] | None = None, key: s
     return df.dropDuplicates([key])
 
 
+def write_distinct_records(df: DataFrame, folder: str, columns: Sequence[str] | None = None,
+                           key: str = "record_id") -> DataFrame:
+    """De-duplicate the records once, write them to `folder` and read them back.
+
+    Jobs that build several tables (a release, two releases to compare) would
+    otherwise shuffle every record once per table to drop repeated deliveries.
+    Writing the distinct records to shared storage costs one shuffle and one write,
+    cuts the lineage, and survives lost executors: the tables then read the written
+    copy with `Settings.records_distinct` set.
+    """
+    distinct_records(df, columns, key).write.mode("errorifexists").parquet(folder)
+    return df.sparkSession.read.parquet(folder)
+
+
 def included_for_incidence(df: DataFrame) -> DataFrame:
     """Records not excluded from incidence (excl_imp_total == 0); pushed down to the scan."""
     return df.where(F.col("excl_imp_total") == 0)

@@ -8,6 +8,7 @@ import uuid
 
 from epitables.config import Settings
 from epitables.operators import counts, prevalence, quality
+from epitables.operators.records import write_distinct_records
 from epitables.operators.validate import assert_valid, release_input_report
 from epitables.sources import fs
 
@@ -23,6 +24,24 @@ RELEASE_TABLE_NAMES = {
 }
 
 
+# Record columns the five statistic tables read, and registered_at for rebuilding
+# an earlier release. Free-text columns are left out of the written copy.
+RELEASE_RECORD_COLUMNS = (
+    "record_id", "subject_id", "sex", "region", "yob", "yoi", "agegroup", "period_5", "exit_year", "vit_sta",
+    "entity_level_10", "entity_level_20", "entity_level_30", "bod",
+    "excl_imp_total", "excl_imp_icd10conversion", "excl_imp_entitymissing", "excl_imp_benign", "excl_imp_duplicate",
+    "excl_surv_total", "excl_surv_age", "excl_surv_dco", "excl_surv_autopsy", "excl_surv_negativefou",
+    "excluded_multiple", "registered_at",
+)
+
+
+def distinct_release_records(records: DataFrame, folder: str, settings: Settings) -> tuple[DataFrame, Settings]:
+    """Write the distinct records with the release columns to `folder` once, and return
+    them with settings that let every table skip its own de-duplication."""
+    written = write_distinct_records(records, folder, RELEASE_RECORD_COLUMNS)
+    return written, settings.with_(records_distinct=True)
+
+
 def statistic_tables(
     spark: SparkSession,
     records: DataFrame,
@@ -109,16 +128,20 @@ def produce_release(
     folder: str,
     log: list[str] | None = None,
     tolerated: tuple[str, ...] = ("repeated_row",),
+    records_folder: str | None = None,
 ) -> DataFrame:
     """Validate the inputs, then write the seven release tables under `folder`.
 
     Input problems other than the `tolerated` rules stop the release before any
-    statistic runs. Returns the
-    manifest (table_name, status, n_rows); rerunning on the same folder resumes,
-    writing only the tables not yet completely written.
+    statistic runs. With `records_folder`, the distinct records are written there
+    once and all tables read that copy instead of each de-duplicating the records.
+    Returns the manifest (table_name, status, n_rows); rerunning on the same folder
+    resumes, writing only the tables not yet completely written.
     """
     report = release_input_report(spark, records, death_counts, population, life_table, entity_labels, settings)
     assert_valid(report, tolerated)
+    if records_folder is not None:
+        records, settings = distinct_release_records(records, records_folder, settings)
     tables = release_tables(spark, records, death_counts, population, entity_labels, settings)
     rows = write_release(spark, tables, folder, log)
     return spark.createDataFrame(rows, MANIFEST_SCHEMA)
