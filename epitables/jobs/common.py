@@ -8,7 +8,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from epitables.config import Settings
-from epitables.sources.tables import read_table
+from epitables.sources import fs
+from epitables.sources.tables import read_table, write_table
 
 # Settings of the release the jobs compute: incidence 1990-2022, regional split
 # from 2000, prevalence observed 2003-2022 and regionally from 2010.
@@ -35,3 +36,9 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; jobs that write files need a shared folder")
     return os.path.join(root, "epitables", purpose, uuid.uuid4().hex)
+
+
+def written_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write `df` as the table `name` in a fresh folder under the shared checkpoint
+    folder and return the written table, so callers get the stored result."""
+    return write_table(spark, df, fs.join(work_folder(spark, "tables"), name))

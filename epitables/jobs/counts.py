@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epitables.functions.columns import count_if, utc_instant
-from epitables.jobs.common import PREVIOUS_RELEASE_CUTOFF, SETTINGS, load
+from epitables.jobs.common import PREVIOUS_RELEASE_CUTOFF, SETTINGS, load, written_table
 from epitables.operators import counts, strata
 
 # Included distinct records per yoi, sex, region, agegroup and entity on the full
@@ -114,10 +114,12 @@ GROUP BY y.range, e.entity
 
 def incidence_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Included tumour records per yoi, sex, region, agegroup and entity with national
-    totals and explicit zeros: the release incidence table."""
-    return counts.incidence_counts(
+    totals and explicit zeros: the release incidence table, written as
+    cancer_record_count_dataset."""
+    table = counts.incidence_counts(
         spark, load(spark, data_dir, "tumour_records"), load(spark, data_dir, "entity_labels"), SETTINGS
     )
+    return written_table(spark, table, "cancer_record_count_dataset")
 
 
 def count_total(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from epitables.jobs.common import SETTINGS, load
+from epitables.jobs.common import SETTINGS, load, written_table
 from epitables.operators import prevalence
 
 _FOLLOW_UP = """
@@ -117,11 +117,13 @@ def prevalence_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prevalence_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The release prevalence table, by attained age group."""
-    return prevalence.prevalent_counts(
+    """The release prevalence table, by attained age group, written as
+    prevalent_patient_count_dataset."""
+    table = prevalence.prevalent_counts(
         spark, load(spark, data_dir, "tumour_records"), load(spark, data_dir, "entity_labels"), SETTINGS,
         by_age=True,
     )
+    return written_table(spark, table, "prevalent_patient_count_dataset")
 
 
 def prevalence_chosen_years(spark: SparkSession, data_dir: str, years=(1995, 2010, 2022)) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from epitables.jobs.common import SETTINGS, load
+from epitables.jobs.common import SETTINGS, load, written_table
 from epitables.operators import quality
 
 DEATHS_BY_PERIOD_SQL = """
@@ -132,25 +132,31 @@ def deaths_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_general(spark: SparkSession, data_dir: str) -> DataFrame:
-    """General incidence quality per sex, period, entity and region."""
-    return quality.general_quality(
+    """General incidence quality per sex, period, entity and region, written as
+    imp_quality_general_statistics_dataset."""
+    table = quality.general_quality(
         spark, load(spark, data_dir, "tumour_records"), load(spark, data_dir, "death_counts"),
         load(spark, data_dir, "entity_labels"), SETTINGS,
     )
+    return written_table(spark, table, "imp_quality_general_statistics_dataset")
 
 
 def quality_exclusion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Incidence exclusion profile per sex, period, entity and region."""
-    return quality.exclusion_quality(
+    """Incidence exclusion profile per sex, period, entity and region, written as
+    imp_quality_exclusion_statistics_dataset."""
+    table = quality.exclusion_quality(
         spark, load(spark, data_dir, "tumour_records"), load(spark, data_dir, "entity_labels"), SETTINGS
     )
+    return written_table(spark, table, "imp_quality_exclusion_statistics_dataset")
 
 
 def quality_survival(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Survival data quality per sex, period and entity."""
-    return quality.survival_quality(
+    """Survival data quality per sex, period and entity, written as
+    survival_quality_statistics_dataset."""
+    table = quality.survival_quality(
         spark, load(spark, data_dir, "tumour_records"), load(spark, data_dir, "entity_labels"), SETTINGS
     )
+    return written_table(spark, table, "survival_quality_statistics_dataset")
 
 
 def death_top_region_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,10 +8,13 @@ Catalyst then prunes the scan further to what each job touches.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from epitables.sources import fs
+
 _I = T.IntegerType()
 _L = T.LongType()
 _D = T.DoubleType()
@@ -145,3 +148,19 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def read_tables(spark: SparkSession, root: str, *names: str) -> dict[str, DataFrame]:
     return {n: read_table(spark, root, n) for n in names}
+
+
+def write_table(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Write `df` as Parquet to `path` and return the written table read back.
+
+    The table is written to a staging folder beside `path` and renamed into place
+    only after Spark's commit, so `path` never holds a partly written table, even
+    when executors are lost or the job stops. An existing `path` is refused.
+    """
+    if fs.exists(spark, path):
+        raise FileExistsError(f"{path} already exists")
+    staging = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(staging)
+    if not fs.rename(spark, staging, path):
+        raise RuntimeError(f"could not move {staging} into place at {path}")
+    return spark.read.parquet(path)
