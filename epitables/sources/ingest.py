@@ -131,14 +131,15 @@ def merge_delivery(spark: SparkSession, table: str, delivery: DataFrame, key: st
     """Upsert `delivery` into the Parquet table at `table` by `key`, in place.
 
     New keys are inserted and existing ones replaced by the delivered row; repeated
-    delivered rows appear once. The merged table is written beside the old one and
+    rows, delivered or already stored, appear once, so the table leaves the merge
+    with one row per key. The merged table is written beside the old one and
     swapped in by renames, so readers see either the old or the new table; the old
     one is kept as `<table>.replaced-<n>`. Applying the same delivery again gives the
     same table.
     """
     stored = spark.read.parquet(table)
     incoming = delivery.select(*stored.columns).dropDuplicates([key])
-    kept = stored.join(incoming.select(key), key, "left_anti")
+    kept = stored.join(incoming.select(key), key, "left_anti").dropDuplicates([key])
     merged = kept.unionByName(incoming)
     tag = uuid.uuid4().hex
     staging = f"{table.rstrip('/')}.merging-{tag}"
