@@ -76,3 +76,23 @@ def test_standardised_null_when_age_group_empty(spark):
     got = {r["sex"]: r["cns_standardised"] for r in survival.standardise(by_age, weights, ["sex"]).collect()}
     assert got[1] == pytest.approx(0.4 * 0.5 + 0.6 * 0.7)
     assert got[2] is None
+
+
+def test_net_survival_same_for_a_patient_in_several_entities(spark):
+    # Made-up patients, each counted in two entities (as after the entity explode).
+    rows = [
+        (1, 1, 2000, 60, 400, True), (2, 1, 2000, 61, 2000, False), (3, 1, 2001, 70, 100, True),
+        (4, 1, 2002, 55, 1500, True), (5, 1, 2000, 80, 3000, False), (6, 1, 2001, 65, 800, False),
+    ]
+    patients = spark.createDataFrame(
+        [(*r, e) for r in rows for e in (100, 990)],
+        "record_id long, sex int, yoi int, age int, follow_up_days int, dead boolean, entity int",
+    )
+    lt_rows = [(y, 1, a, 1.0 - 0.001 * (a - 40)) for y in range(1995, 2012) for a in range(40, 100)]
+    lt = spark.createDataFrame(lt_rows, "year int, sex int, age int, survival_probability double")
+    got = survival.net_survival(patients, lt, ["entity"], 5, 2011).collect()
+    pts = [dict(zip(["id", "sex", "yoi", "age", "days", "dead"], r)) for r in rows]
+    want = brute_force_cns(pts, lambda pt, j: 1.0 - 0.001 * (min(pt["age"] + j, 99) - 40), 5)
+    for r in got:
+        assert r["cns"] == pytest.approx(want[r["year_since_diagnosis"] - 1], rel=1e-9)
+    assert {r["entity"] for r in got} == {100, 990}
