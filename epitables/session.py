@@ -2,7 +2,8 @@
 
 On a cluster the session comes from the launcher; these settings are what the
 jobs rely on: adaptive execution (coalesced shuffle partitions, skew-join
-splitting), UTC session time, and Arrow for the few pandas steps.
+splitting), UTC session time, Arrow for the few pandas steps, and the RocksDB
+state store for the streaming jobs' de-duplication state.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

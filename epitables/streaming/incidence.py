@@ -20,6 +20,7 @@ from epitables.operators import strata
 from epitables.operators.counts import COUNT, incidence_grid
 from epitables.sources import fs
 from epitables.sources.tables import TUMOUR_RECORDS
+from epitables.streaming.state import use_disk_backed_state
 
 KEYS = ["yoi", "sex", "region", "agegroup", "entity"]
 
@@ -42,6 +43,7 @@ def run_incidence_stream(
     same folder resumes from the checkpoint.
     """
     cols = ["record_id", "excl_imp_total", *[c for c in KEYS if c != "entity"], *settings.entity_level_columns]
+    use_disk_backed_state(spark)
     stream = (
         spark.readStream.schema(TUMOUR_RECORDS).option("maxFilesPerTrigger", max_files_per_trigger).parquet(landing)
         .select(*cols)

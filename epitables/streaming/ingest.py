@@ -2,8 +2,9 @@
 
 Each micro-batch is validated with the same rules as a batch ingestion: invalid
 rows go to `<folder>/quarantine/batch_id=<n>` with the rule they failed, and
-exact repeats across batches are dropped by `dropDuplicates` over all columns in
-the checkpointed state. Valid rows of a batch are appended to
+exact repeats across batches are dropped by `dropDuplicates` in the checkpointed
+state, keyed on the record id and a SHA-256 digest of the whole row, so the state
+holds a short key per distinct row instead of a copy of every row and its free text. Valid rows of a batch are appended to
 `<folder>/valid/batch_id=<n>` (a replayed batch overwrites its own folder). The
 clean table is then resolved from all valid rows: one row per record whose copies
 agree, and records with differing copies quarantined whole, exactly as a batch
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from epitables.sources import fs
 from epitables.sources.ingest import resolve_copies, split_valid, tumour_record_rules
 from epitables.sources.tables import TUMOUR_RECORDS
+from epitables.streaming.state import use_disk_backed_state
 
 COLUMNS = [f.name for f in TUMOUR_RECORDS.fields]
 
@@ -28,9 +30,13 @@ def run_record_ingest_stream(
 ) -> None:
     """Ingest every file now in `landing` and stop; resumable from `folder`."""
     rules = tumour_record_rules(first_year, last_year)
+    use_disk_backed_state(spark)
+    row_digest = F.sha2(F.to_json(F.struct(*COLUMNS)), 256)
     stream = (
         spark.readStream.schema(TUMOUR_RECORDS).option("maxFilesPerTrigger", max_files_per_trigger).parquet(landing)
-        .dropDuplicates(COLUMNS)
+        .withColumn("_row_digest", row_digest)
+        .dropDuplicates(["record_id", "_row_digest"])
+        .drop("_row_digest")
     )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
