@@ -93,6 +93,164 @@ SELECT DISTINCT new::BIGINT AS new, old::BIGINT AS old, p_value FROM tested
 """
 
 
+
+# Release comparisons in SQL, a second formulation of the comparison jobs: each
+# release table is its own SQL over `tumour_records`; the previous release is the
+# same SQL over the records registered before the cut-off. Tables are paired with a
+# NULL-safe join on their strata, each measure becomes a row, counts and implied
+# counts get the Skellam test, and p-values are adjusted over all rows at once.
+_PREVIOUS_RECORDS = (
+    "(SELECT * FROM tumour_records WHERE registered_at < TIMESTAMPTZ '2022-01-01 00:00:00+00') AS tumour_records"
+)
+
+_ALL_KEYS_SQL = [
+    ("yoi", "INT"), ("sex", "INT"), ("region", "INT"), ("agegroup", "INT"), ("entity", "INT"), ("period_5", "INT"),
+    ("observation_year", "INT"), ("full_years_since_entry", "VARCHAR"),
+]
+
+
+def _previous_release_sql(sql: str) -> str:
+    return sql.replace("FROM tumour_records", "FROM " + _PREVIOUS_RECORDS)
+
+
+def _table_sql() -> dict[str, str]:
+    from epitables.jobs.counts import INCIDENCE_COUNTS_SQL
+    from epitables.jobs.prevalence import PREVALENCE_BY_AGE_SQL
+    from epitables.jobs.quality import QUALITY_EXCLUSION_SQL, QUALITY_GENERAL_SQL, QUALITY_SURVIVAL_SQL
+
+    return {
+        "incidence_counts": INCIDENCE_COUNTS_SQL,
+        "prevalence_by_age": PREVALENCE_BY_AGE_SQL,
+        "quality_general": QUALITY_GENERAL_SQL,
+        "quality_exclusion": QUALITY_EXCLUSION_SQL,
+        "quality_survival": QUALITY_SURVIVAL_SQL,
+    }
+
+
+def _cells_sql(table: str, keys_out: list[str] | None = None) -> tuple[str, str]:
+    """CTE definitions pairing the two releases of `table`, and the name of the CTE
+    holding one row per shared cell and measure (without the adjustment)."""
+    spec = compare.TABLE_SPECS[table]
+    base = _table_sql()[table]
+    keys = list(spec.keys)
+    on = " AND ".join(f"n.{k} IS NOT DISTINCT FROM o.{k}" for k in keys)
+    cols = list(dict.fromkeys([m.column for m in spec.measures] + [m.denominator for m in spec.measures if m.denominator]))
+    pair = ", ".join([*(f"n.{k}" for k in keys), *(f"n.{c} AS n_{c}" for c in cols), *(f"o.{c} AS o_{c}" for c in cols)])
+    if keys_out is None:
+        key_select = ", ".join(keys)
+    else:
+        key_select = ", ".join(
+            [f"'{table}' AS table_name"]
+            + [(k if k in keys else f"NULL::{t} AS {k}") for k, t in _ALL_KEYS_SQL]
+        )
+    parts = []
+    for m in spec.measures:
+        new, old = f"n_{m.column}::DOUBLE", f"o_{m.column}::DOUBLE"
+        if m.stat_type == compare.COUNT_DIFF:
+            p = _skellam_sql(new, old)
+        elif m.stat_type == compare.RATIO_DIFF:
+            p = _skellam_sql(f"round_even({new} * n_{m.denominator}, 0)", f"round_even({old} * o_{m.denominator}, 0)")
+        else:
+            p = "NULL::DOUBLE"
+        parts.append(
+            f"SELECT {key_select}, {new} AS new, {old} AS old, '{m.stat_type}' AS stat_type, "
+            f"{new} - {old} AS stat_value, {p} AS p_value, '{m.column}' AS column_name FROM {table}_pair"
+        )
+    ctes = (
+        f"{table}_new AS ({base}), {table}_old AS ({_previous_release_sql(base)}), "
+        f"{table}_pair AS (SELECT {pair} FROM {table}_new n JOIN {table}_old o ON {on}), "
+        f"{table}_cells AS ({' UNION ALL '.join(parts)})"
+    )
+    return ctes, f"{table}_cells"
+
+
+_ADJUST = """
+ranked AS (
+  SELECT *, count(p_value) OVER (ORDER BY p_value RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS rk,
+         count(p_value) OVER () AS n_p
+  FROM cells
+), adjusted AS (
+  SELECT *, CASE WHEN p_value IS NOT NULL THEN least(1.0, min(p_value * n_p / rk) OVER (
+           ORDER BY p_value DESC NULLS LAST ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)) END AS p_value_bh
+  FROM ranked
+)"""
+
+_COMPARISON_OUT = "new, old, stat_type, stat_value, p_value, column_name, p_value_bh"
+
+
+def _compare_one_sql(table: str) -> str:
+    ctes, cells = _cells_sql(table)
+    keys = ", ".join(compare.TABLE_SPECS[table].keys)
+    return (
+        f"WITH {ctes}, cells AS (SELECT * FROM {cells}), {_ADJUST}\n"
+        f"SELECT {keys}, {_COMPARISON_OUT} FROM adjusted"
+    )
+
+
+def _pooled_sql() -> str:
+    """CTEs ending in `adjusted`: every comparable table stacked, one pooled adjustment."""
+    defs, names = [], []
+    for table in compare.TABLE_SPECS:
+        ctes, cells = _cells_sql(table, keys_out=[k for k, _ in _ALL_KEYS_SQL])
+        defs.append(ctes)
+        names.append(cells)
+    union = " UNION ALL ".join(f"SELECT * FROM {n}" for n in names)
+    return f"WITH {', '.join(defs)}, cells AS ({union}), {_ADJUST}"
+
+
+COMPARE_PREVALENCE_COUNTS_SQL = _compare_one_sql("prevalence_by_age")
+COMPARE_QUALITY_GENERAL_SQL = _compare_one_sql("quality_general")
+COMPARE_QUALITY_EXCLUSION_SQL = _compare_one_sql("quality_exclusion")
+COMPARE_QUALITY_SURVIVAL_SQL = _compare_one_sql("quality_survival")
+
+COMPARE_RELEASE_TABLES_SQL = _pooled_sql() + f"""
+SELECT table_name, {", ".join(k for k, _ in _ALL_KEYS_SQL)}, {_COMPARISON_OUT} FROM adjusted
+"""
+
+_SUMMARY_SELECT = """
+SELECT table_name, stat_type, column_name, count(*)::BIGINT AS n_tests,
+       count(*) FILTER (WHERE p_value_bh < 0.01)::BIGINT AS n_p_value_bh_lte_001,
+       count(*) FILTER (WHERE p_value_bh < 0.05)::BIGINT AS n_p_value_bh_lte_005,
+       count(*) FILTER (WHERE p_value < 0.01)::BIGINT AS n_p_value_lte_001,
+       count(*) FILTER (WHERE p_value < 0.05)::BIGINT AS n_p_value_lte_005,
+       min(stat_value)::DOUBLE AS min_stat_value, median(stat_value)::DOUBLE AS median_stat_value,
+       max(stat_value)::DOUBLE AS max_stat_value,
+       count(*) FILTER (WHERE p_value IS NULL)::BIGINT AS n_na_p_value,
+       count(*) FILTER (WHERE new IS NULL)::BIGINT AS n_na_x,
+       count(*) FILTER (WHERE old IS NULL)::BIGINT AS n_na_y,
+       count(*) FILTER (WHERE new IS NULL AND old IS NULL)::BIGINT AS n_na_x_and_na_y{extra}
+FROM adjusted GROUP BY table_name, stat_type, column_name
+"""
+
+COMPARE_SUMMARY_SQL = _pooled_sql() + _SUMMARY_SELECT.format(extra="")
+
+# The stored-release comparison reads the same two releases back from their bundles.
+COMPARE_STORED_RELEASES_SQL = _pooled_sql() + _SUMMARY_SELECT.format(extra=",\n       '9.1' AS old_version")
+
+DIFFERENCE_SERIES_SQL = (
+    "WITH "
+    + _cells_sql("incidence_counts")[0]
+    + ", "
+    + _cells_sql("prevalence_by_age")[0]
+    + """,
+series AS (
+  SELECT 'incidence_counts' AS table_name, yoi AS year, entity, sum(new) AS sum_new, sum(old) AS sum_old
+  FROM incidence_counts_cells WHERE region = 10 GROUP BY ALL
+  UNION ALL
+  SELECT 'deaths_by_year', year, entity, sum(cancer_death_count), sum(cancer_death_count)
+  FROM death_counts WHERE region = 10 AND year BETWEEN 1990 AND 2022 GROUP BY ALL
+  UNION ALL
+  SELECT 'prevalence_by_age', observation_year, entity, sum(new), sum(old)
+  FROM prevalence_by_age_cells WHERE region = 10 AND full_years_since_entry = '0 - 999' GROUP BY ALL
+), labels AS (SELECT DISTINCT entity, label FROM entity_labels)
+SELECT s.table_name, s.year::INT AS year, s.entity::INT AS entity,
+       CASE WHEN l.label IS NOT NULL THEN s.entity::VARCHAR || ': ' || l.label ELSE s.entity::VARCHAR END
+         AS entity_label,
+       s.sum_new::BIGINT AS sum_new, s.sum_old::BIGINT AS sum_old, (s.sum_new - s.sum_old)::BIGINT AS difference
+FROM series s LEFT JOIN labels l USING (entity)
+"""
+)
+
 def _releases(spark: SparkSession, data_dir: str):
     """The current and the previous release, both built from one written copy of the
     distinct records, so the records are de-duplicated once rather than per table."""

@@ -125,3 +125,34 @@ def test_release_comparison_shapes(spark, sf001):
     pdf = rows.toPandas()
     tested = pdf.dropna(subset=["p_value"])
     assert (tested["p_value_bh"] >= tested["p_value"] - 1e-15).all()
+
+
+SQL_CASES = [
+    ("compare_prevalence_counts", jobs.COMPARE_PREVALENCE_COUNTS_SQL,
+     ["sex", "region", "agegroup", "entity", "observation_year", "full_years_since_entry"]),
+    ("compare_quality_general", jobs.COMPARE_QUALITY_GENERAL_SQL, ["sex", "period_5", "entity", "region", "column_name"]),
+    ("compare_quality_exclusion", jobs.COMPARE_QUALITY_EXCLUSION_SQL,
+     ["sex", "period_5", "entity", "region", "column_name"]),
+    ("compare_quality_survival", jobs.COMPARE_QUALITY_SURVIVAL_SQL, ["sex", "period_5", "entity", "column_name"]),
+    ("compare_summary", jobs.COMPARE_SUMMARY_SQL, ["table_name", "stat_type", "column_name"]),
+    ("difference_series", jobs.DIFFERENCE_SERIES_SQL, ["table_name", "year", "entity"]),
+]
+
+
+@pytest.mark.parametrize("name,sql,keys", SQL_CASES, ids=[c[0] for c in SQL_CASES])
+def test_comparison_matches_sql(spark, sf001, duck001, name, sql, keys):
+    got = spark_rows(getattr(jobs, name)(spark, sf001), keys)
+    want = duck_rows(duck001, sql, keys)
+    assert_frames_equal(got, want, keys, rel=1e-6, abs_tol=1e-9)
+
+
+def test_pooled_comparison_matches_sql(spark, sf001, duck001):
+    keys = ["table_name", "yoi", "sex", "region", "agegroup", "entity", "period_5", "observation_year",
+            "full_years_since_entry", "column_name"]
+    got = jobs.compare_release_tables(spark, sf001).toPandas()
+    want = duck001.execute(jobs.COMPARE_RELEASE_TABLES_SQL).fetchdf()
+    fill = {k: -1 for k in keys if k not in ("table_name", "full_years_since_entry", "column_name")}
+    fill["full_years_since_entry"] = ""
+    got = got.fillna(fill).sort_values(keys).reset_index(drop=True)
+    want = want.fillna(fill).sort_values(keys).reset_index(drop=True)
+    assert_frames_equal(got, want, keys, rel=1e-6, abs_tol=1e-9)
