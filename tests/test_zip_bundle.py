@@ -1,0 +1,56 @@
+"""Reading a release bundle stored as a zip archive."""
+
+import os
+import tempfile
+import zipfile
+
+from pyspark.sql import types as T
+
+from epitables.sources.bundle import read_zip_bundle
+
+
+def _archive() -> str:
+    folder = tempfile.mkdtemp(prefix="zip-bundle-")
+    path = os.path.join(folder, "release.zip")
+    # A small made-up release: empty fields, negative and decimal values, a text column and a log.
+    table = "\n".join([
+        "sex;entity;region;cancer_record_count;ratio;label",
+        "1;990;10;25;0.5;all sites",
+        "2;990;10;0;;",
+        "1;170;11;-3;1.25;prostate",
+    ]) + "\n"
+    with zipfile.ZipFile(path, "w") as z:
+        z.writestr("cancer_record_count_dataset.csv", table)
+        z.writestr("session_log.txt", "started\nfinished\n")
+    return path
+
+
+def test_zip_bundle_tables_and_logs(spark):
+    tables, logs = read_zip_bundle(spark, _archive())
+    assert set(tables) == {"cancer_record_count_dataset"}
+    df = tables["cancer_record_count_dataset"]
+    types = dict((f.name, f.dataType.simpleString()) for f in df.schema.fields)
+    assert types == {"sex": "bigint", "entity": "bigint", "region": "bigint", "cancer_record_count": "bigint",
+                     "ratio": "double", "label": "string"}
+    assert [tuple(r) for r in df.collect()] == [
+        (1, 990, 10, 25, 0.5, "all sites"), (2, 990, 10, 0, None, None), (1, 170, 11, -3, 1.25, "prostate"),
+    ]
+    assert [r["value"] for r in logs["session_log"].collect()] == ["started", "finished"]
+
+
+def test_zip_bundle_with_declared_schema(spark):
+    schema = T.StructType([T.StructField(n, T.IntegerType()) for n in ["sex", "entity", "region",
+                                                                       "cancer_record_count"]]
+                          + [T.StructField("ratio", T.DoubleType()), T.StructField("label", T.StringType())])
+    tables, _ = read_zip_bundle(spark, _archive(), {"cancer_record_count_dataset": schema})
+    df = tables["cancer_record_count_dataset"]
+    assert df.schema == schema
+    assert df.count() == 3
+
+
+def test_read_bundle_accepts_a_zip_path(spark):
+    from epitables.sources.bundle import read_bundle
+
+    tables, logs = read_bundle(spark, _archive())
+    assert tables["cancer_record_count_dataset"].count() == 3
+    assert logs["session_log"].count() == 2
