@@ -72,8 +72,10 @@ def net_survival_tables_from(records: DataFrame, life_table: DataFrame) -> DataF
     for width in (5, 10):
         patients = _patients(records, width)
         weights = _weights(patients)
+        # The estimate for a year does not depend on how far follow-up goes on, so one
+        # computation to the longest horizon serves every horizon.
+        by_age = _by_age(records, life_table, width, max(HORIZONS))
         for horizon in HORIZONS:
-            by_age = _by_age(records, life_table, width, horizon)
             at = by_age.where(F.col("year_since_diagnosis") == horizon)
             parts.append(at.select(
                 F.lit(f"survival_{horizon}_years_by_age_period_{width}").alias("table_name"),
