@@ -24,6 +24,15 @@ RELEASE_TABLE_NAMES = {
 }
 
 
+# Strata of the five statistic tables, in their sort order.
+RELEASE_TABLE_KEYS = {
+    "incidence_counts": ("yoi", "sex", "region", "agegroup", "entity"),
+    "prevalence_by_age": ("sex", "region", "agegroup", "entity", "observation_year", "full_years_since_entry"),
+    "quality_general": ("sex", "period_5", "entity", "region"),
+    "quality_exclusion": ("sex", "period_5", "entity", "region"),
+    "quality_survival": ("sex", "period_5", "entity"),
+}
+
 # Record columns the five statistic tables read, and registered_at for rebuilding
 # an earlier release. Free-text columns are left out of the written copy.
 RELEASE_RECORD_COLUMNS = (
@@ -68,8 +77,14 @@ def release_tables(
     settings: Settings,
 ) -> dict[str, DataFrame]:
     """All seven tables of a release under their stored names: the five statistics plus
-    the death counts and population passed through unchanged."""
+    the death counts and population passed through unchanged.
+
+    Each table is sorted by its strata, so written files list cells in stratum order.
+    The statistics are bounded by their level grids, so the sort is a small range
+    shuffle at the sink; the pass-through tables keep their delivered order.
+    """
     tables = statistic_tables(spark, records, death_counts, entity_labels, settings)
+    tables = {name: df.orderBy(*RELEASE_TABLE_KEYS[name]) for name, df in tables.items()}
     tables["death_counts"] = death_counts
     tables["population_midyear"] = population
     return {RELEASE_TABLE_NAMES[k]: v for k, v in tables.items()}
