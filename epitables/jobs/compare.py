@@ -251,12 +251,18 @@ FROM series s LEFT JOIN labels l USING (entity)
 """
 )
 
-def _releases(spark: SparkSession, data_dir: str):
-    """The current and the previous release, both built from one written copy of the
-    distinct records, so the records are de-duplicated once rather than per table."""
-    records, settings = distinct_release_records(
-        load(spark, data_dir, "tumour_records"), work_folder(spark, "records"), SETTINGS
-    )
+def _releases(spark: SparkSession, data_dir: str, shared_copy: bool = True):
+    """The current and the previous release (lazy tables).
+
+    With `shared_copy`, for jobs that use several tables of both releases, both are
+    built from one written copy of the distinct records, so the records are
+    de-duplicated once rather than once per table and release. A job that compares
+    one table de-duplicates only that table's columns, twice, which costs less than
+    writing a copy of every release column.
+    """
+    records, settings = load(spark, data_dir, "tumour_records"), SETTINGS
+    if shared_copy:
+        records, settings = distinct_release_records(records, work_folder(spark, "records"), SETTINGS)
     deaths = load(spark, data_dir, "death_counts")
     labels = load(spark, data_dir, "entity_labels")
     new = statistic_tables(spark, records, deaths, labels, settings)
@@ -265,7 +271,7 @@ def _releases(spark: SparkSession, data_dir: str):
 
 
 def _compare_one(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    new, old, _ = _releases(spark, data_dir)
+    new, old, _ = _releases(spark, data_dir, shared_copy=False)
     spec = compare.TABLE_SPECS[table]
     return compare.compare_table(new[table], old[table], spec)
 
@@ -305,7 +311,7 @@ def compare_release_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def skellam_p_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test p-value for every distinct pair of counts met in the incidence comparison."""
-    new, old, _ = _releases(spark, data_dir)
+    new, old, _ = _releases(spark, data_dir, shared_copy=False)
     cells = compare.align(
         new["incidence_counts"], old["incidence_counts"], compare.TABLE_SPECS["incidence_counts"].keys,
         ["cancer_record_count"],
