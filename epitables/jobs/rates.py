@@ -137,6 +137,22 @@ def custom_entity_statistic(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# Included distinct records and mean age at diagnosis by sex, once per entity level.
+PER_LEVEL_STATISTIC_SQL = """
+WITH rec AS (
+  SELECT DISTINCT record_id, sex, yoi, yob, entity_level_10, entity_level_20, entity_level_30
+  FROM tumour_records WHERE excl_imp_total = 0
+)
+""" + "UNION ALL".join(
+    f"""
+SELECT sex, {level} AS entity, count(*)::BIGINT AS n_records, avg(yoi - yob)::DOUBLE AS mean_age,
+       '{level}' AS entity_level
+FROM rec WHERE {level} IS NOT NULL GROUP BY sex, {level}
+"""
+    for level in ("entity_level_10", "entity_level_20", "entity_level_30")
+)
+
+
 def per_level_statistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Included records and mean age at diagnosis by sex, once per entity level,
     stacked under entity with the level it came from."""

@@ -15,6 +15,7 @@ CASES = [
     (rates, "standardised_incidence_rate", rates.STANDARDISED_INCIDENCE_RATE_SQL, ["year", "sex", "region", "entity"]),
     (rates, "standardised_mortality_rate", rates.STANDARDISED_MORTALITY_RATE_SQL, ["year", "sex", "region", "entity"]),
     (rates, "custom_entity_statistic", rates.CUSTOM_ENTITY_STATISTIC_SQL, ["entity"]),
+    (rates, "per_level_statistic", rates.PER_LEVEL_STATISTIC_SQL, ["entity_level", "sex", "entity"]),
 ]
 
 
