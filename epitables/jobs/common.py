@@ -8,6 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from epitables.config import Settings
+from epitables.session import ensure_checkpoint_dir
 from epitables.sources import fs
 from epitables.sources.tables import read_table, write_table
 
@@ -30,12 +31,7 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     can reach, so written tables survive lost executors. Each call gets a new
     sub-folder, so reruns never mix files of two runs.
     """
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs that write files need a shared folder")
-    return os.path.join(root, "epitables", purpose, uuid.uuid4().hex)
+    return os.path.join(ensure_checkpoint_dir(spark), "epitables", purpose, uuid.uuid4().hex)
 
 
 def written_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:

@@ -8,6 +8,8 @@ state store for the streaming jobs' de-duplication state.
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 RECOMMENDED_CONF = {
@@ -33,11 +35,22 @@ def build_session(master: str | None = None, app_name: str = "epitables", **conf
     return builder.getOrCreate()
 
 
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the session's checkpoint folder; set `fallback` only when none is configured."""
+def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
+    """The session's checkpoint folder, setting one only when none is configured.
+
+    `spark.checkpoint.dir` names storage that every executor reaches.  Without it
+    and without `fallback`, a single-machine session (master `local[...]`) gets a
+    temporary folder; a cluster session is refused, since executors could not read
+    each other's files there.
+    """
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    spark.sparkContext.setCheckpointDir(configured or fallback)
+    chosen = spark.conf.get("spark.checkpoint.dir", None) or fallback
+    if not chosen:
+        master = spark.sparkContext.master
+        if not (master == "local" or master.startswith("local[")):
+            raise RuntimeError("spark.checkpoint.dir is not set; it must name a folder that all executors share")
+        chosen = tempfile.mkdtemp(prefix="epitables-checkpoints-")
+    spark.sparkContext.setCheckpointDir(chosen)
     return spark.sparkContext.getCheckpointDir()
