@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epitables.llm import decontaminate, mixing, sharding, toxicity, url_filter
+from epitables.llm import decontaminate, minhash, mixing, sharding, toxicity, url_filter
 
 # Labels of documents with this remainder of crc32(doc_id as text) modulo 3 stay unused
 # in training, for measuring the classifier.
@@ -63,3 +63,11 @@ def corpus_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     keep = [F.col("doc_id"), (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32")]
     dealt = sharding.interleave(table(spark, data_dir, "documents"), N_SHARDS, keep)
     return dealt.select("kept.*", F.lit("rows").alias("law"), "shard", F.col("slot").cast("long").alias("slot"), F.lit(None).cast("int").alias("grown_shard"))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share 85% of their three-word shingles; the smallest
+    doc_id of each group is kept."""
+    docs = table(spark, data_dir, "documents").select(F.col("doc_id").alias("id"), "text")
+    found = minhash.near_duplicates(docs, minhash.Settings(shingle_words=3, percent=85))
+    return found.select(F.col("id").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"), F.coalesce(F.col("id") == F.col("component"), F.lit(True)).alias("kept"))
