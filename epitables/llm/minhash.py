@@ -3,9 +3,10 @@
 1. Every text becomes its set of word shingles and a MinHash signature.  Texts with
    equal sets form a class, and only one text of each class goes on.
 2. Signatures are cut into bands; texts that agree in a whole band share a bucket.
-3. In each bucket every text is compared with one hub, the smallest id.  That takes as
-   many pairs as there are texts, however large the bucket, and joins nearly all that
-   belong together.
+3. Every bucket has one hub, the smallest id.  Each text is compared with its likeliest
+   hub, then with its smallest one: as many pairs as texts, however large the buckets,
+   which join nearly all that belong together.  Other hubs follow where they lie in
+   another component still.
 4. Only buckets that still hold several components are searched for further pairs, in
    blocks, and only across components.
 5. A pair's signatures are compared a batch at a time.  After each batch the posterior
@@ -116,15 +117,15 @@ def least_matches(settings: Settings) -> np.ndarray:
     return np.array(out)
 
 
-def _still_in(a: np.ndarray, b: np.ndarray, fewest: np.ndarray, batch: int) -> tuple[np.ndarray, np.ndarray]:
-    """Indices of the pairs (rows of `a` and `b`) that pass every batch, and their matches."""
+def _still_in(a: np.ndarray, b: np.ndarray, fewest: np.ndarray, batch: int) -> np.ndarray:
+    """Indices of the pairs (rows of `a` and `b`) that pass every batch."""
     left, matches = np.arange(len(a)), np.zeros(len(a), dtype=np.int32)
     for k, least in enumerate(fewest):
         part = slice(k * batch, (k + 1) * batch)
         matches = matches + (a[left, part] == b[left, part]).sum(axis=1, dtype=np.int32)
         stay = matches >= least
         left, matches = left[stay], matches[stay]
-    return left, matches
+    return left
 
 
 def _as_rows(binary, values: int) -> np.ndarray:
@@ -132,7 +133,7 @@ def _as_rows(binary, values: int) -> np.ndarray:
 
 
 def _hopeful(pairs: DataFrame, signed: DataFrame, settings: Settings) -> DataFrame:
-    """The pairs (`a`, `b`) whose signatures leave the threshold within reach, with `matches`."""
+    """The pairs (`a`, `b`) whose signatures leave the threshold within reach."""
     fewest = least_matches(settings)
     narrow = signed.select("id", "signature")
     both = pairs.join(narrow.withColumnsRenamed({"id": "a", "signature": "sa"}), "a").join(narrow.withColumnsRenamed({"id": "b", "signature": "sb"}), "b")
@@ -141,11 +142,9 @@ def _hopeful(pairs: DataFrame, signed: DataFrame, settings: Settings) -> DataFra
         for batch in batches:
             if len(batch):
                 a, b = (_as_rows(batch.column(k).to_pylist(), settings.values) for k in (2, 3))
-                left, matches = _still_in(a, b, fewest, settings.batch)
-                kept_rows = batch.take(pa.array(left))
-                yield pa.RecordBatch.from_arrays([kept_rows.column(0), kept_rows.column(1), pa.array(matches)], names=["a", "b", "matches"])
+                yield batch.select(["a", "b"]).take(pa.array(_still_in(a, b, fewest, settings.batch)))
 
-    return both.select("a", "b", "sa", "sb").mapInArrow(compare, "a long, b long, matches int")
+    return both.select("a", "b", "sa", "sb").mapInArrow(compare, "a long, b long")
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, settings: Settings) -> DataFrame:
@@ -197,7 +196,7 @@ def _across(buckets: DataFrame, signed: DataFrame, settings: Settings) -> DataFr
             if two_blocks:
                 others = others[own[others] != own[i]]
             if len(others):
-                left, _ = _still_in(np.broadcast_to(sig[i], (len(others), settings.values)), sig[others], fewest, settings.batch)
+                left = _still_in(np.broadcast_to(sig[i], (len(others), settings.values)), sig[others], fewest, settings.batch)
                 found.append(np.column_stack([np.full(len(left), ids[i]), ids[others[left]]]))
         return pd.DataFrame(np.concatenate(found), columns=["a", "b"])
 
@@ -216,7 +215,8 @@ def near_duplicates(texts: DataFrame, settings: Settings = Settings()) -> DataFr
     signed = kept(signatures(texts, settings))
     full = signed.where("n_shingles > 0 and id is not null")
     classes = full.groupBy("set_hash", "n_shingles").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("members"))
-    copies = full.select("set_hash", "n_shingles", "id").join(classes.where("members > 1"), ["set_hash", "n_shingles"]).select(F.col("first").alias("a"), F.col("id").alias("b"), "set_hash")
+    repeated = broadcast_if_small(kept(classes.where("members > 1")), BROADCAST_ROWS)
+    copies = full.select("set_hash", "n_shingles", "id").join(repeated, ["set_hash", "n_shingles"]).select(F.col("first").alias("a"), F.col("id").alias("b"), "set_hash")
     copies = kept(copies.where("a <> b").distinct())
     # One text of each class; the others are linked to it already.
     single = kept(full.join(copies.select(F.col("b").alias("id"), "set_hash"), ["id", "set_hash"], "left_anti"))
@@ -225,24 +225,29 @@ def near_duplicates(texts: DataFrame, settings: Settings = Settings()) -> DataFr
     hubs = members.groupBy("key").agg(F.min("id").alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1")
     members = kept(members.join(broadcast_if_small(kept(hubs), BROADCAST_ROWS), "key"))
 
-    stars = members.where("id <> hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()
-    hopeful = kept(_hopeful(stars, single, settings))
-    # Each text's likeliest hub is confirmed first; that joins most components.
-    best = hopeful.groupBy("b").agg(F.max_by("a", F.struct("matches", -F.col("a"))).alias("a"))
-    links = kept(_confirmed(best, texts, settings))
-    grouped = kept(connected_components(links))
-
     def with_component(rows: DataFrame, column: str, name: str) -> DataFrame:
         known = grouped.withColumnsRenamed({"node": f"{name}_node", "component": f"{name}_found"})
         joined = rows.join(known, F.col(column) == F.col(f"{name}_node"), "left")
         return joined.withColumn(name, F.coalesce(f"{name}_found", column)).drop(f"{name}_node", f"{name}_found")
 
-    open_pairs = with_component(with_component(hopeful.join(best, ["a", "b"], "left_anti"), "a", "ca"), "b", "cb").where("ca <> cb").select("a", "b")
+    # A text of a large group meets a hub in every band.  One pair each joins nearly all:
+    # first that with the most common bands, then that with the smallest hub.
+    stars = members.where("id <> hub").groupBy(F.col("hub").alias("a"), F.col("id").alias("b")).agg(F.count(F.lit(1)).alias("shared"))
+    open_pairs, links = kept(stars), None
+    for rank in (F.struct("shared", -F.col("a")), -F.col("a")):
+        best = kept(open_pairs.groupBy("b").agg(F.max_by("a", rank).alias("a")))
+        found = _confirmed(_hopeful(best, single, settings), texts, settings)
+        links = kept(found if links is None else links.union(found))
+        grouped = kept(connected_components(links))
+        open_pairs = with_component(with_component(open_pairs.join(best, ["a", "b"], "left_anti"), "a", "ca"), "b", "cb")
+        open_pairs = kept(open_pairs.where("ca <> cb").select("a", "b", "shared"))
+
     placed = kept(with_component(members.where("n > 2"), "id", "component"))
     mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("key")
     # The hub has been compared with all texts of its bucket.
     open_buckets = placed.where("id <> hub").join(broadcast_if_small(kept(mixed), BROADCAST_ROWS), "key")
-    more = _confirmed(open_pairs.union(_across(open_buckets, single, settings)), texts, settings)
+    more = _hopeful(open_pairs, single, settings).select("a", "b").union(_across(open_buckets, single, settings))
+    more = _confirmed(more, texts, settings)
 
     component = connected_components(links.union(more).union(copies.select("a", "b"))).withColumnRenamed("node", "id")
     return signed.select("id", "n_shingles").join(component, "id", "left").select("id", "n_shingles", F.coalesce("component", "id").alias("component"))
