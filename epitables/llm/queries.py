@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epitables.llm import decontaminate, minhash, mixing, sharding, toxicity, url_filter
+from epitables.llm import decontaminate, graph_index, minhash, mixing, personal_data, sharding, toxicity, url_filter
 
 # Labels of documents with this remainder of crc32(doc_id as text) modulo 3 stay unused
 # in training, for measuring the classifier.
@@ -71,3 +71,19 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = table(spark, data_dir, "documents").select(F.col("doc_id").alias("id"), "text")
     found = minhash.near_duplicates(docs, minhash.Settings(shingle_words=3, percent=85))
     return found.select(F.col("id").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"), F.coalesce(F.col("id") == F.col("component"), F.lit(True)).alias("kept"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest other vectors of every vector whose id is divisible by 20."""
+    vectors = table(spark, data_dir, "embeddings")
+    return graph_index.search(graph_index.build_index(vectors), vectors.where(F.col("vec_id") % 20 == 0), 20)
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Identifiers and revealing terms in every document, counted and as text spans."""
+    found = personal_data.find_personal_data(table(spark, data_dir, "documents"))
+    base, terms = personal_data.listed(F.col("found")), personal_data.listed(F.col("terms"), F.lit("term"))
+    kinds = F.transform("found", lambda s: s["kind"])
+    counts = [(F.size("found") - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in personal_data.KINDS]
+    spans = F.array_join(F.array_remove(F.array(base, terms), ""), ",")
+    return found.select("doc_id", *counts, F.sha2(base, 256).alias("base_sha256"), spans.alias("spans"), F.size("terms").cast("long").alias("n_terms"))
