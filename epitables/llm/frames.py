@@ -36,3 +36,12 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     """Mark `df` for broadcasting when it has at most `max_rows` rows; otherwise leave
     the choice of join to Spark.  `df` should be cheap to count, as `kept` rows are."""
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+
+
+def one_row_each(df: DataFrame, keys: list[str], broadcast_rows: int) -> DataFrame:
+    """`df` with one row for each value of `keys`.  Only rows whose keys repeat are moved."""
+    repeated = kept(df.groupBy(*keys).count().where("count > 1").select(*keys))
+    if repeated.isEmpty():
+        return df
+    repeated = broadcast_if_small(repeated, broadcast_rows)
+    return df.join(repeated, keys, "left_anti").unionByName(df.join(repeated, keys, "left_semi").dropDuplicates(keys))

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epitables.llm.components import connected_components
-from epitables.llm.frames import broadcast_if_small, kept
+from epitables.llm.frames import broadcast_if_small, kept, one_row_each
 from epitables.llm.hashing import NON_BLANK, U64, Words, distinct, mix, shingles, text_chunks
 
 BROADCAST_ROWS = 500_000
@@ -203,15 +203,8 @@ def _across(buckets: DataFrame, signed: DataFrame, settings: Settings) -> DataFr
     return rows.groupBy("key", "x", "y").applyInPandas(compare, "a long, b long").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
 
 
-def near_duplicates(texts: DataFrame, settings: Settings = Settings()) -> DataFrame:
-    """Group the rows of `texts` (`id` bigint, `text`) into near-duplicates.
-
-    Returns `id`, `n_shingles` and `component` (the smallest id that the row reaches over
-    links, its own included) for every row.  Texts without words, NULL too, link with
-    nothing.  Rows that share an id count as one text that has the links of all of them.
-    A row whose id is NULL stays alone, with a NULL component.
-    """
-    texts = texts.select("id", "text")
+def _linked(texts: DataFrame, settings: Settings) -> tuple[DataFrame, DataFrame]:
+    """Signatures of all texts, and `node`, `component` of those with links."""
     signed = kept(signatures(texts, settings))
     full = signed.where("n_shingles > 0 and id is not null")
     classes = full.groupBy("set_hash", "n_shingles").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("members"))
@@ -219,7 +212,8 @@ def near_duplicates(texts: DataFrame, settings: Settings = Settings()) -> DataFr
     copies = full.select("set_hash", "n_shingles", "id").join(repeated, ["set_hash", "n_shingles"]).select(F.col("first").alias("a"), F.col("id").alias("b"), "set_hash")
     copies = kept(copies.where("a <> b").distinct())
     # One text of each class; the others are linked to it already.
-    single = kept(full.join(copies.select(F.col("b").alias("id"), "set_hash"), ["id", "set_hash"], "left_anti"))
+    single = full.join(copies.select(F.col("b").alias("id"), "set_hash"), ["id", "set_hash"], "left_anti")
+    single = kept(one_row_each(single, ["id", "set_hash"], BROADCAST_ROWS))
 
     members = single.select(F.explode("bands").alias("key"), "id")
     hubs = members.groupBy("key").agg(F.min("id").alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1")
@@ -249,10 +243,27 @@ def near_duplicates(texts: DataFrame, settings: Settings = Settings()) -> DataFr
     more = _hopeful(open_pairs, single, settings).select("a", "b").union(_across(open_buckets, single, settings))
     more = _confirmed(more, texts, settings)
 
-    component = connected_components(links.union(more).union(copies.select("a", "b"))).withColumnRenamed("node", "id")
+    return signed, connected_components(links.union(more).union(copies.select("a", "b")))
+
+
+def near_duplicates(texts: DataFrame, settings: Settings = Settings()) -> DataFrame:
+    """Group the rows of `texts` (`id` bigint, `text`) into near-duplicates.
+
+    Returns `id`, `n_shingles` and `component` (the smallest id that the row reaches over
+    links, its own included) for every row.  Texts without words, NULL too, link with
+    nothing.  Rows that share an id count as one text that has the links of all of them.
+    A row whose id is NULL stays alone, with a NULL component.
+    """
+    signed, component = _linked(texts.select("id", "text"), settings)
+    component = component.withColumnRenamed("node", "id")
     return signed.select("id", "n_shingles").join(component, "id", "left").select("id", "n_shingles", F.coalesce("component", "id").alias("component"))
 
 
+def linked_ids(texts: DataFrame, settings: Settings = Settings()) -> DataFrame:
+    """`id` and `component` of the rows of `texts` that have near-duplicates under other ids."""
+    return _linked(texts.select("id", "text"), settings)[1].withColumnRenamed("node", "id")
+
+
 def first_of_each_group(docs: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """`docs` without near-duplicates: the rows with the smallest doc_id of each group.
 
@@ -260,8 +271,5 @@ def first_of_each_group(docs: DataFrame, settings: Settings = Settings()) -> Dat
     found = near_duplicates(docs.select(F.col("doc_id").alias("id"), "text"), settings)
     gone = broadcast_if_small(kept(found.where("component <> id").select("id").distinct()), BROADCAST_ROWS)
     left = docs.join(gone, docs["doc_id"] == gone["id"], "left_anti")
-    repeated = kept(left.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select(F.col("doc_id").alias("again")))
-    if repeated.isEmpty():
-        return left
-    again = left.join(repeated, left["doc_id"] == repeated["again"], "left_semi").dropDuplicates(["doc_id"])
-    return left.join(repeated, left["doc_id"] == repeated["again"], "left_anti").unionByName(again)
+    with_id, without = left.where("doc_id is not null"), left.where("doc_id is null")
+    return one_row_each(with_id, ["doc_id"], BROADCAST_ROWS).unionByName(without)

@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epitables.llm import decontaminate, graph_index, minhash, mixing, personal_data, sharding, toxicity, url_filter
+from epitables.llm import decontaminate, graph_index, minhash, mixing, paragraphs, personal_data, sharding, toxicity, url_filter
 
 # Labels of documents with this remainder of crc32(doc_id as text) modulo 3 stay unused
 # in training, for measuring the classifier.
@@ -87,3 +87,8 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = [(F.size("found") - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in personal_data.KINDS]
     spans = F.array_join(F.array_remove(F.array(base, terms), ""), ",")
     return found.select("doc_id", *counts, F.sha2(base, 256).alias("base_sha256"), spans.alias("spans"), F.size("terms").cast("long").alias("n_terms"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paragraphs of the documents that other documents repeat, exactly or nearly."""
+    return paragraphs.repeated_paragraphs(table(spark, data_dir, "documents"))
