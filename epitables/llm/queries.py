@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epitables.llm import decontaminate, graph_index, minhash, mixing, paragraphs, personal_data, sharding, toxicity, url_filter
+from epitables.llm import decontaminate, graph_index, main_text, minhash, mixing, paragraphs, personal_data, sharding, toxicity, url_filter
 
 # Labels of documents with this remainder of crc32(doc_id as text) modulo 3 stay unused
 # in training, for measuring the classifier.
@@ -92,3 +92,9 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Paragraphs of the documents that other documents repeat, exactly or nearly."""
     return paragraphs.repeated_paragraphs(table(spark, data_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every page."""
+    pages = main_text.extract_text(table(spark, data_dir, "pages").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
