@@ -5,10 +5,9 @@
 2. Signatures are cut into bands; texts that agree in a whole band share a bucket.
 3. Every bucket has one hub, the smallest id.  Each text is compared with its likeliest
    hub, then with its smallest one: as many pairs as texts, however large the buckets,
-   which join nearly all that belong together.  Other hubs follow where they lie in
-   another component still.
-4. Only buckets that still hold several components are searched for further pairs, in
-   blocks, and only across components.
+   which join nearly all that belong together.
+4. Only buckets that still hold several components are searched further, in place and
+   in blocks, and only across components; what they write are links that join some.
 5. A pair's signatures are compared a batch at a time.  After each batch the posterior
    of its similarity, given the matches so far, decides whether it can still reach the
    threshold; pairs below the chosen miss probability are dropped.  All others are
@@ -147,10 +146,8 @@ def _hopeful(pairs: DataFrame, signed: DataFrame, settings: Settings) -> DataFra
     return both.select("a", "b", "sa", "sb").mapInArrow(compare, "a long, b long")
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, settings: Settings) -> DataFrame:
-    """The pairs (`a`, `b`) that are linked by their full shingle sets."""
-    pairs = kept(pairs.select("a", "b").distinct())
-    wanted = broadcast_if_small(kept(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()), BROADCAST_ROWS)
+def _shingle_sets(texts: DataFrame, wanted: DataFrame, settings: Settings) -> DataFrame:
+    """`id` and `shingles` (sorted hashes as bytes) of the texts whose ids are `wanted`."""
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -158,7 +155,15 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, settings: Settings) -> DataFr
                 sets = [found[bounds[i] : bounds[i + 1]].tobytes() for i in range(len(bounds) - 1)]
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(sets)), pa.array(sets, type=pa.binary())], names=["id", "shingles"])
 
+    wanted = broadcast_if_small(kept(wanted.select("id").distinct()), BROADCAST_ROWS)
     sets = texts.join(wanted, "id", "left_semi").select("id", "text").mapInArrow(collect, "id long, shingles binary")
+    return one_row_each(kept(sets), ["id", "shingles"], BROADCAST_ROWS)
+
+
+def _confirmed(pairs: DataFrame, texts: DataFrame, settings: Settings) -> DataFrame:
+    """The pairs (`a`, `b`) that are linked by their full shingle sets."""
+    pairs = kept(pairs.select("a", "b").distinct())
+    sets = _shingle_sets(texts, pairs.select(F.explode(F.array("a", "b")).alias("id")), settings)
 
     @F.arrow_udf("boolean")
     def linked(a: pa.Array, b: pa.Array) -> pa.Array:
@@ -174,33 +179,63 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, settings: Settings) -> DataFr
     return joined.where(linked("xa", "xb")).select("a", "b")
 
 
-def _across(buckets: DataFrame, signed: DataFrame, settings: Settings) -> DataFrame:
-    """Further pairs inside buckets (`key`, `id`, `component`, `n`), across components only.
+def _inside(buckets: DataFrame, signed: DataFrame, texts: DataFrame, settings: Settings) -> DataFrame:
+    """Links inside buckets (`band`, `key`, `id`, `component`, `n`) between components.
 
     A bucket of more than a block of texts is cut into blocks, and each pair of blocks is
-    compared in a task of its own; pairs that the signatures rule out are never written."""
+    compared in a task of its own.  The first pass finds the texts that have a hopeful
+    partner at all; only their shingle sets travel.  The second confirms pairs and joins
+    components as it goes, so a group writes fewer links than it has texts, even where
+    all its pairs are close to the threshold."""
     fewest = least_matches(settings)
     blocks = F.ceil(F.col("n") / settings.block).cast("int")
     own = F.pmod(F.xxhash64("id"), blocks).cast("int")
     rows = buckets.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    rows = rows.select("key", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"), "own", "id", "component")
-    rows = rows.join(signed.select("id", "signature"), "id")
+    rows = rows.select("band", "key", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"), "own", "id", "component")
+    signature = signed.select("id", "signature")
 
-    def compare(group: pd.DataFrame) -> pd.DataFrame:
+    def partners(group: pd.DataFrame, components: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         sig = _as_rows(group["signature"], settings.values)
-        ids, comps, own = group["id"].to_numpy(), group["component"].to_numpy(), group["own"].to_numpy()
+        own, band = group["own"].to_numpy(), group["band"].iat[0]
         two_blocks = group["x"].iat[0] != group["y"].iat[0]
-        found = [np.empty((0, 2), dtype=np.int64)]
-        for i in range(len(ids) - 1):
-            others = np.flatnonzero(comps[i + 1 :] != comps[i]) + i + 1
+        for i in range(len(sig) - 1):
+            others = np.flatnonzero(components[i + 1 :] != components[i]) + i + 1
             if two_blocks:
                 others = others[own[others] != own[i]]
+            others = others[_still_in(np.broadcast_to(sig[i], (len(others), settings.values)), sig[others], fewest, settings.batch)]
             if len(others):
-                left = _still_in(np.broadcast_to(sig[i], (len(others), settings.values)), sig[others], fewest, settings.batch)
-                found.append(np.column_stack([np.full(len(left), ids[i]), ids[others[left]]]))
-        return pd.DataFrame(np.concatenate(found), columns=["a", "b"])
-
-    return rows.groupBy("key", "x", "y").applyInPandas(compare, "a long, b long").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+                # Texts that meet in several buckets are compared in that of their first band.
+                same = (sig[others] == sig[i]).reshape(len(others), settings.bands, settings.rows).all(axis=2)
+                others = others[same.argmax(axis=1) == band]
+            if len(others):
+                yield i, others
+
+    def hopeful(group: pd.DataFrame) -> pd.DataFrame:
+        found = np.zeros(len(group), dtype=bool)
+        for i, others in partners(group, group["component"].to_numpy()):
+            found[i] = True
+            found[others] = True
+        return group.loc[found, ["band", "key", "x", "y", "own", "id", "component"]]
+
+    def confirm(group: pd.DataFrame) -> pd.DataFrame:
+        ids, components = group["id"].to_numpy(), group["component"].to_numpy().copy()
+        sets = [np.frombuffer(s, dtype=U64) for s in group["shingles"]]
+        sizes = np.array([len(s) for s in sets])
+        links = []
+        for i, others in partners(group, components):
+            joined = np.concatenate([sets[j] for j in others])
+            at = np.minimum(np.searchsorted(sets[i], joined), sizes[i] - 1)
+            common = np.add.reduceat((sets[i][at] == joined).astype(np.int64), np.cumsum(sizes[others]) - sizes[others])
+            for j in others[100 * common >= settings.percent * (sizes[i] + sizes[others] - common)]:
+                if components[i] != components[j]:
+                    links.append((ids[i], ids[j]))
+                    components[components == components[j]] = components[i]
+        return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+    groups, columns = ["key", "band", "x", "y"], "band int, key long, x int, y int, own int, id long, component long"
+    left = kept(rows.join(signature, "id").groupBy(*groups).applyInPandas(hopeful, columns))
+    sets = _shingle_sets(texts, left, settings)
+    return left.join(signature, "id").join(sets, "id").groupBy(*groups).applyInPandas(confirm, "a long, b long")
 
 
 def _linked(texts: DataFrame, settings: Settings) -> tuple[DataFrame, DataFrame]:
@@ -212,10 +247,10 @@ def _linked(texts: DataFrame, settings: Settings) -> tuple[DataFrame, DataFrame]
     copies = full.select("set_hash", "n_shingles", "id").join(repeated, ["set_hash", "n_shingles"]).select(F.col("first").alias("a"), F.col("id").alias("b"), "set_hash")
     copies = kept(copies.where("a <> b").distinct())
     # One text of each class; the others are linked to it already.
-    single = full.join(copies.select(F.col("b").alias("id"), "set_hash"), ["id", "set_hash"], "left_anti")
-    single = kept(one_row_each(single, ["id", "set_hash"], BROADCAST_ROWS))
+    others = broadcast_if_small(copies.select(F.col("b").alias("id"), "set_hash"), BROADCAST_ROWS)
+    single = one_row_each(full.join(others, ["id", "set_hash"], "left_anti"), ["id", "set_hash"], BROADCAST_ROWS)
 
-    members = single.select(F.explode("bands").alias("key"), "id")
+    members = single.select(F.posexplode("bands").alias("band", "key"), "id")
     hubs = members.groupBy("key").agg(F.min("id").alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1")
     members = kept(members.join(broadcast_if_small(kept(hubs), BROADCAST_ROWS), "key"))
 
@@ -226,23 +261,23 @@ def _linked(texts: DataFrame, settings: Settings) -> tuple[DataFrame, DataFrame]
 
     # A text of a large group meets a hub in every band.  One pair each joins nearly all:
     # first that with the most common bands, then that with the smallest hub.
-    stars = members.where("id <> hub").groupBy(F.col("hub").alias("a"), F.col("id").alias("b")).agg(F.count(F.lit(1)).alias("shared"))
-    open_pairs, links = kept(stars), None
+    stars = members.where("id <> hub").groupBy(F.col("hub").alias("a"), F.col("id").alias("b"))
+    open_pairs, links = kept(stars.agg(F.count(F.lit(1)).alias("shared"), F.min("n").alias("n"))), None
     for rank in (F.struct("shared", -F.col("a")), -F.col("a")):
         best = kept(open_pairs.groupBy("b").agg(F.max_by("a", rank).alias("a")))
         found = _confirmed(_hopeful(best, single, settings), texts, settings)
         links = kept(found if links is None else links.union(found))
         grouped = kept(connected_components(links))
+        grouped = broadcast_if_small(grouped, BROADCAST_ROWS)
         open_pairs = with_component(with_component(open_pairs.join(best, ["a", "b"], "left_anti"), "a", "ca"), "b", "cb")
-        open_pairs = kept(open_pairs.where("ca <> cb").select("a", "b", "shared"))
+        open_pairs = kept(open_pairs.where("ca <> cb").select("a", "b", "shared", "n"))
 
+    # Buckets of two hold one pair, which is written; larger ones are searched in place.
+    pairs = _confirmed(_hopeful(open_pairs.where("n = 2"), single, settings), texts, settings)
     placed = kept(with_component(members.where("n > 2"), "id", "component"))
     mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("key")
-    # The hub has been compared with all texts of its bucket.
-    open_buckets = placed.where("id <> hub").join(broadcast_if_small(kept(mixed), BROADCAST_ROWS), "key")
-    more = _hopeful(open_pairs, single, settings).select("a", "b").union(_across(open_buckets, single, settings))
-    more = _confirmed(more, texts, settings)
-
+    placed = placed.join(broadcast_if_small(kept(mixed), BROADCAST_ROWS), "key")
+    more = pairs.union(_inside(placed, single, texts, settings))
     return signed, connected_components(links.union(more).union(copies.select("a", "b")))
 
 

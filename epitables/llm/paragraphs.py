@@ -42,17 +42,17 @@ class Settings:
         return minhash.Settings(self.shingle_words, self.percent, bands, self.rows, batch=bands)
 
 
-def _pieces(text: Column, settings: Settings) -> Column:
-    """The text cut into paragraphs; each keeps the line end or blank that follows it."""
-    lines = F.split(text, r"(?<=\n)")
-    sentences = r"(?<=[.!?]\S{0,3}\x20)"
-    return F.flatten(F.transform(lines, lambda x: F.when(F.length(x) > settings.long_line, F.split(x, sentences)).otherwise(F.array(x))))
+def _pieces(text: Column, settings: Settings, whole: bool = False) -> Column:
+    """The text cut into paragraphs.  With `whole` each keeps the line end or blank that
+    follows it, so that joining them gives the text again."""
+    line_end, sentence_end = (r"(?<=\n)", r"(?<=[.!?]\x20)") if whole else (r"\n", r"\x20(?<=[.!?]\x20)")
+    return F.flatten(F.transform(F.split(text, line_end), lambda x: F.when(F.length(x) > settings.long_line, F.split(x, sentence_end)).otherwise(F.array(x))))
 
 
 def paragraphs(docs: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """`doc_id`, `paragraph` (its number in the text, from 0), `id` (a hash of its text) and
     `text` of every paragraph with enough words."""
-    lines = docs.select("doc_id", F.posexplode(_pieces(F.col("text"), settings)).alias("paragraph", "text")).withColumn("text", F.trim("text", F.lit(" \n")))
+    lines = docs.select("doc_id", F.posexplode(_pieces(F.col("text"), settings)).alias("paragraph", "text"))
     # Reads no further than to the last word needed.
     enough = rf"^{_BLANK}*+(?:{_WORD}++{_BLANK}++){{{settings.least_words - 1}}}{_WORD}"
     return lines.where(F.col("text").rlike(enough)).select("doc_id", "paragraph", F.xxhash64("text").alias("id"), "text")
@@ -80,6 +80,6 @@ def without_repeats(docs: DataFrame, settings: Settings = Settings()) -> DataFra
     """`docs` with the removed paragraphs cut out of `text`; other columns as they were."""
     gone = repeated_paragraphs(docs, settings).where("removed").groupBy(F.col("doc_id").alias("in_doc")).agg(F.collect_set("paragraph").alias("gone"))
     joined = docs.join(gone, docs["doc_id"] == gone["in_doc"], "left")
-    left = F.filter(_pieces(F.col("text"), settings), lambda piece, i: ~F.array_contains("gone", i))
+    left = F.filter(_pieces(F.col("text"), settings, whole=True), lambda piece, i: ~F.array_contains("gone", i))
     text = F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(left, ""))
     return joined.withColumn("text", text).select(*[F.col(f"`{c}`") for c in docs.columns])
