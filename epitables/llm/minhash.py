@@ -30,6 +30,7 @@ from epitables.llm.frames import broadcast_if_small, kept, one_row_each
 from epitables.llm.hashing import NON_BLANK, U64, Words, distinct, mix, shingles, text_chunks
 
 BROADCAST_ROWS = 500_000
+BROADCAST_BYTES = 16_000_000
 
 
 @dataclass(frozen=True)
@@ -131,11 +132,23 @@ def _as_rows(binary, values: int) -> np.ndarray:
     return np.frombuffer(b"".join(binary), dtype=np.uint32).reshape(-1, values)
 
 
+def _both_sides(pairs: DataFrame, values: DataFrame) -> DataFrame:
+    """`a`, `b`, and the value (second column of `values`, binary) of each: `va`, `vb`.
+
+    Many pairs share their first id.  The pairs go to where the values lie, and the values
+    of the first ids follow if they are few enough to be broadcast."""
+    name = values.columns[1]
+    pairs = broadcast_if_small(kept(pairs.select("a", "b").distinct()), BROADCAST_ROWS)
+    hubs = kept(pairs.select(F.col("a").alias("id")).distinct())
+    first = values.join(broadcast_if_small(hubs, BROADCAST_ROWS), "id", "left_semi").withColumnsRenamed({"id": "a", name: "va"})
+    size = first.agg(F.coalesce(F.sum(F.octet_length("va") + 64), F.lit(0))).first()[0]
+    second = values.withColumnsRenamed({"id": "b", name: "vb"}).join(pairs, "b")
+    return second.join(F.broadcast(first) if size <= BROADCAST_BYTES else first, "a").select("a", "b", "va", "vb")
+
+
 def _hopeful(pairs: DataFrame, signed: DataFrame, settings: Settings) -> DataFrame:
     """The pairs (`a`, `b`) whose signatures leave the threshold within reach."""
     fewest = least_matches(settings)
-    narrow = signed.select("id", "signature")
-    both = pairs.join(narrow.withColumnsRenamed({"id": "a", "signature": "sa"}), "a").join(narrow.withColumnsRenamed({"id": "b", "signature": "sb"}), "b")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -143,7 +156,7 @@ def _hopeful(pairs: DataFrame, signed: DataFrame, settings: Settings) -> DataFra
                 a, b = (_as_rows(batch.column(k).to_pylist(), settings.values) for k in (2, 3))
                 yield batch.select(["a", "b"]).take(pa.array(_still_in(a, b, fewest, settings.batch)))
 
-    return both.select("a", "b", "sa", "sb").mapInArrow(compare, "a long, b long")
+    return _both_sides(pairs, signed.select("id", "signature")).mapInArrow(compare, "a long, b long")
 
 
 def _shingle_sets(texts: DataFrame, wanted: DataFrame, settings: Settings) -> DataFrame:
@@ -157,7 +170,8 @@ def _shingle_sets(texts: DataFrame, wanted: DataFrame, settings: Settings) -> Da
 
     wanted = broadcast_if_small(kept(wanted.select("id").distinct()), BROADCAST_ROWS)
     sets = texts.join(wanted, "id", "left_semi").select("id", "text").mapInArrow(collect, "id long, shingles binary")
-    return one_row_each(kept(sets), ["id", "shingles"], BROADCAST_ROWS)
+    sets = kept(sets).withColumn("same", F.xxhash64("shingles"))
+    return one_row_each(sets, ["id", "same"], BROADCAST_ROWS).drop("same")
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, settings: Settings) -> DataFrame:
@@ -175,8 +189,7 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, settings: Settings) -> DataFr
             out.append(100 * common >= settings.percent * (len(both) - common))
         return pa.array(out, type=pa.bool_())
 
-    joined = pairs.join(sets.withColumnsRenamed({"id": "a", "shingles": "xa"}), "a").join(sets.withColumnsRenamed({"id": "b", "shingles": "xb"}), "b")
-    return joined.where(linked("xa", "xb")).select("a", "b")
+    return _both_sides(pairs, sets).where(linked("va", "vb")).select("a", "b")
 
 
 def _inside(buckets: DataFrame, signed: DataFrame, texts: DataFrame, settings: Settings) -> DataFrame:
@@ -233,9 +246,13 @@ def _inside(buckets: DataFrame, signed: DataFrame, texts: DataFrame, settings: S
         return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
     groups, columns = ["key", "band", "x", "y"], "band int, key long, x int, y int, own int, id long, component long"
-    left = kept(rows.join(signature, "id").groupBy(*groups).applyInPandas(hopeful, columns))
+    rows = broadcast_if_small(kept(rows), BROADCAST_ROWS)
+    left = kept(signature.join(rows, "id").groupBy(*groups).applyInPandas(hopeful, columns))
     sets = _shingle_sets(texts, left, settings)
-    return left.join(signature, "id").join(sets, "id").groupBy(*groups).applyInPandas(confirm, "a long, b long")
+    left = broadcast_if_small(left, BROADCAST_ROWS)
+    flagged = broadcast_if_small(kept(left.select("id").distinct()), BROADCAST_ROWS)
+    whole = sets.join(signature.join(flagged, "id", "left_semi"), "id")
+    return whole.join(left, "id").groupBy(*groups).applyInPandas(confirm, "a long, b long")
 
 
 def _linked(texts: DataFrame, settings: Settings) -> tuple[DataFrame, DataFrame]:
