@@ -325,8 +325,9 @@ def skellam_p_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bh_adjust(spark: SparkSession, data_dir: str) -> DataFrame:
     """Adjusted p-values of the incidence comparison, computed over all cells at once."""
-    rows = compare_counts(spark, data_dir).drop("p_value_bh")
-    keys = list(compare.TABLE_SPECS["incidence_counts"].keys)
+    new, old, _ = _releases(spark, data_dir, shared_copy=False)
+    spec = compare.TABLE_SPECS["incidence_counts"]
+    rows, keys = compare.compare_cells(new["incidence_counts"], old["incidence_counts"], spec), list(spec.keys)
     return with_bh(rows.select(*keys, "p_value")).select(*keys, "p_value", "p_value_bh")
 
 
@@ -340,7 +341,7 @@ def difference_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly national new-minus-old sums per entity of incidence, deaths and
     prevalence, labelled for plotting."""
     new, old, labels = _releases(spark, data_dir)
-    inc = compare.compare_table(new["incidence_counts"], old["incidence_counts"],
+    inc = compare.compare_cells(new["incidence_counts"], old["incidence_counts"],
                                 compare.TABLE_SPECS["incidence_counts"])
     prev_new = new["prevalence_by_age"].where(F.col("full_years_since_entry") == "0 - 999")
     prev_old = old["prevalence_by_age"].where(F.col("full_years_since_entry") == "0 - 999")

@@ -44,7 +44,7 @@ def _patients(records: DataFrame, width: int) -> DataFrame:
 def _weights(patients: DataFrame) -> DataFrame:
     return (
         patients.where(F.col("agegroup_icss").isNotNull() & F.col("weights_icss").isNotNull())
-        .groupBy("agegroup_icss").agg(F.max("weights_icss").alias("weight"))
+        .groupBy("entity", "agegroup_icss").agg(F.max("weights_icss").alias("weight"))
     )
 
 

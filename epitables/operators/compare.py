@@ -25,6 +25,8 @@ COUNT_DIFF = "count_new_minus_old"
 PROPORTION_DIFF = "proportion_new_minus_old"
 RATIO_DIFF = "ratio_new_minus_old"
 SURVIVAL_DIFF = "survival_new_minus_old"
+# Statistic types that have a significance test.
+TESTED = (COUNT_DIFF, RATIO_DIFF)
 
 COMPARISON_COLUMNS = ["new", "old", "stat_type", "stat_value", "p_value", "column_name", "p_value_bh"]
 
@@ -121,7 +123,11 @@ def compare_cells(new: DataFrame, old: DataFrame, spec: TableSpec) -> DataFrame:
 def compare_table(new: DataFrame, old: DataFrame, spec: TableSpec) -> DataFrame:
     """Cell comparison of one table with its own false-discovery-rate adjustment."""
     cells = compare_cells(new, old, spec)
-    return with_bh(cells).select(*spec.keys, *COMPARISON_COLUMNS)
+    if any(m.stat_type in TESTED for m in spec.measures):
+        adjusted = with_bh(cells)
+    else:
+        adjusted = cells.withColumn("p_value_bh", F.lit(None).cast("double"))
+    return adjusted.select(*spec.keys, *COMPARISON_COLUMNS)
 
 
 def compare_releases(

@@ -83,5 +83,8 @@ def with_bh(
     """
     if materialise:
         df = df.checkpoint(eager=True)
-    adj = bh_adjusted(df.select(p_col), p_col, out_col)
-    return df.join(adj, p_col, "left")
+    # Cells without a test stay out of the join, where they would all share one key.
+    tested = df.where(F.col(p_col).isNotNull())
+    adjusted = tested.join(bh_adjusted(tested.select(p_col), p_col, out_col), p_col, "left")
+    untested = df.where(F.col(p_col).isNull()).withColumn(out_col, F.lit(None).cast("double"))
+    return adjusted.unionByName(untested)

@@ -149,7 +149,7 @@ def projection_check(projection: DataFrame | None, population: DataFrame,
     """One row: exact projection columns, first projected year, last population year,
     and whether the projection starts right after the population."""
     spark = population.sparkSession
-    if projection is None:
+    if projection is None or "year" not in projection.columns:
         return spark.createDataFrame(
             [(False, None, None, None)],
             "columns_ok boolean, first_projection_year int, last_population_year int, years_ok boolean",

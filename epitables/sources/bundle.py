@@ -8,51 +8,17 @@ folder as one file. NULL is written as an empty field.
 
 from __future__ import annotations
 
-import io
-import sys
 import uuid
-import zipfile
 from collections.abc import Mapping, Sequence
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from epitables.config import Settings
 from epitables.sources import fs
 
-# Ship this module's code with the zip reader's batch function so executors need no installed copy.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 PLACEHOLDER = "%%PARTICIPANT_NAME%%"
 
-# File names of the tables sent to the coordinating centre, by table name; the
-# participant name replaces the placeholder and the whole name is lower-cased.
-SENDING_CATALOG = [
-    ("survival_statistics_period_5_dataset",
-     "statistics_survival_iccs_std_ns_for_%%PARTICIPANT_NAME%%_by_sex_entity_period_5.csv"),
-    ("survival_statistics_period_10_dataset",
-     "statistics_survival_iccs_std_ns_for_%%PARTICIPANT_NAME%%_by_sex_entity_period_10.csv"),
-    ("cancer_record_count_dataset",
-     "statistics_cancer_record_count_for_%%PARTICIPANT_NAME%%_by_sex_entity_yoi_region_agegroup.csv"),
-    ("cancer_death_count_dataset",
-     "statistics_cancer_death_count_for_%%PARTICIPANT_NAME%%_by_sex_entity_year_region_agegroup.csv"),
-    ("prevalent_patient_count_dataset",
-     "statistics_prevalent_patient_count_for_%%PARTICIPANT_NAME%%_by_sex_entity_region_agegroup_observation_year_full_years_since_entry.csv"),
-    ("imp_quality_general_statistics_dataset",
-     "statistics_incidence_quality_general_for_%%PARTICIPANT_NAME%%_by_sex_entity_period_5_region.csv"),
-    ("imp_quality_exclusion_statistics_dataset",
-     "statistics_incidence_quality_exclusion_for_%%PARTICIPANT_NAME%%_by_sex_entity_period_5_region.csv"),
-    ("survival_quality_statistics_dataset",
-     "statistics_survival_quality_for_%%PARTICIPANT_NAME%%_by_sex_entity_period_5.csv"),
-    ("general_population_size_dataset",
-     "population_size_for_%%PARTICIPANT_NAME%%_by_sex_year_region_agegroup.csv"),
-    ("general_population_projection_dataset",
-     "population_projection_for_%%PARTICIPANT_NAME%%_by_sex_year_region_agegroup.csv"),
-]
-
 MANIFEST_SCHEMA = "file_name string, kind string, n_rows long"
 
 
@@ -110,9 +76,10 @@ def write_sending_bundle(
     folder: str,
     tables: Mapping[str, DataFrame],
     participant: str,
-    catalog: Sequence[tuple[str, str]] = SENDING_CATALOG,
+    catalog: Sequence[tuple[str, str]],
 ) -> DataFrame:
-    """Write only the tables, each under its catalog file name; logs are not sent.
+    """Write only the tables, each under its file name in `catalog` (table name, file name
+    with PLACEHOLDER for the participant) or else its own name; logs are not sent.
 
     Returns object_name, file_name, n_rows per written table.
     """
@@ -130,11 +97,8 @@ def read_bundle(
     """Read a bundle back: (tables by name, logs by name).
 
     A table with a known schema is read with it; others have their types inferred
-    (integers as integers, decimals as doubles). Empty fields are NULL. A path
-    ending in `.zip` is read as a zip archive with `read_zip_bundle`.
+    (integers as integers, decimals as doubles). Empty fields are NULL.
     """
-    if folder.endswith(".zip"):
-        return read_zip_bundle(spark, folder, schemas)
     schemas = schemas or {}
     tables, logs = {}, {}
     for entry in fs.list_names(spark, folder):
@@ -149,88 +113,6 @@ def read_bundle(
     return tables, logs
 
 
-ZIP_LINES_SCHEMA = "member string, line_no long, line string"
-_ZIP_CHUNK = 10_000
-
-
-def _zip_member_lines(batches):
-    """Lines of every member of each zip archive, as (member, line_no, line) chunks."""
-    for pdf in batches:
-        for content in pdf["content"]:
-            with zipfile.ZipFile(io.BytesIO(content)) as archive:
-                for info in archive.infolist():
-                    if info.is_dir():
-                        continue
-                    member = info.filename.rsplit("/", 1)[-1]
-                    with archive.open(info) as raw:
-                        chunk = []
-                        for i, line in enumerate(io.TextIOWrapper(raw, encoding="utf-8")):
-                            chunk.append((member, i, line.rstrip("\r\n")))
-                            if len(chunk) == _ZIP_CHUNK:
-                                yield pd.DataFrame(chunk, columns=["member", "line_no", "line"])
-                                chunk = []
-                        if chunk:
-                            yield pd.DataFrame(chunk, columns=["member", "line_no", "line"])
-
-
-def _header_names(line: str) -> list[str]:
-    return [c.strip().strip('"') for c in line.split(";")]
-
-
-def _infer_types(df: DataFrame) -> DataFrame:
-    """Cast text columns to bigint or double where every non-empty value parses as one."""
-    checks = []
-    for c in df.columns:
-        v = F.col(c)
-        checks.append(F.sum(F.when(v.isNotNull() & F.expr(f"try_cast(`{c}` AS bigint)").isNull(), 1).otherwise(0)).alias(f"i_{c}"))
-        checks.append(F.sum(F.when(v.isNotNull() & F.expr(f"try_cast(`{c}` AS double)").isNull(), 1).otherwise(0)).alias(f"d_{c}"))
-    bad = df.agg(*checks).first()
-    out = []
-    for c in df.columns:
-        if not bad[f"i_{c}"]:
-            out.append(F.col(c).cast("bigint").alias(c))
-        elif not bad[f"d_{c}"]:
-            out.append(F.col(c).cast("double").alias(c))
-        else:
-            out.append(F.col(c))
-    return df.select(*out)
-
-
-def read_zip_bundle(
-    spark: SparkSession, zip_path: str, schemas: Mapping[str, T.StructType] | None = None
-) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
-    """Read a bundle stored as a zip archive: (tables by name, logs by name).
-
-    Members `<name>.csv` (';'-separated with a header, empty fields NULL) become
-    tables, members `<name>.txt` logs with one row per line. The archive is read as a
-    binary file and its members are streamed out as lines in chunks; the lines are
-    spread over the cluster and parsed by Spark's CSV parser. A zip cannot be split,
-    so each archive is decompressed by one task: meant for release bundles, whose
-    tables are aggregates bounded by their level grids. Tables without a given
-    schema get bigint or double columns where every value parses as one.
-    """
-    schemas = schemas or {}
-    raw = spark.read.format("binaryFile").load(zip_path).select("content")
-    lines = raw.mapInPandas(_zip_member_lines, ZIP_LINES_SCHEMA)
-    lines = lines.repartition(max(1, spark.sparkContext.defaultParallelism), "member", "line_no")
-    lines = lines.checkpoint(eager=True)
-    headers = {r["member"]: r["line"] for r in lines.where(F.col("line_no") == 0).select("member", "line").collect()}
-    tables, logs = {}, {}
-    for member, header in sorted(headers.items()):
-        body = lines.where(F.col("member") == member)
-        if member.endswith(".txt"):
-            logs[member[: -len(".txt")]] = body.orderBy("line_no").select(F.col("line").alias("value"))
-        elif member.endswith(".csv"):
-            name = member[: -len(".csv")]
-            names = _header_names(header)
-            schema = schemas.get(name) or T.StructType([T.StructField(n, T.StringType()) for n in names])
-            parsed = body.where(F.col("line_no") > 0).orderBy("line_no").select(
-                F.from_csv(F.col("line"), schema.simpleString(), {"sep": ";", "nullValue": ""}).alias("r")
-            ).select("r.*")
-            tables[name] = parsed if name in schemas else _infer_types(parsed)
-    return tables, logs
-
-
 def bundle_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """One row per bundle member: name, kind, n_rows, n_columns (NULL for logs)."""
     tables, logs = read_bundle(spark, folder)

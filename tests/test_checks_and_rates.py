@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 from epitables.jobs import checks, rates
 from epitables.operators import validate
 from tests.helpers import assert_frames_equal, duck_rows, spark_rows
+from epitables.sources import bundle
 
 CASES = [
     (checks, "validate_release_inputs", checks.VALIDATE_RELEASE_INPUTS_SQL, ["table_name", "rule"]),
@@ -59,3 +60,20 @@ def test_assert_valid_blocks(spark):
     bad = spark.createDataFrame([("b", "bad_flag", 2)], "table_name string, rule string, n_violations long")
     with pytest.raises(validate.ValidationError):
         validate.assert_valid(bad)
+
+
+def test_projection_without_a_year(spark):
+    population = spark.createDataFrame([(2022,)], "year int")
+    projection = spark.createDataFrame([(1, 2.0)], "age int, pop_midyear double")
+    row = validate.projection_check(projection, population).first()
+    assert row.columns_ok is False and row.first_projection_year is None
+
+
+def test_projection_is_found_by_uri(spark, sf001):
+    assert checks.projection_check(spark, f"file://{sf001}").first() == checks.projection_check(spark, sf001).first()
+
+
+def test_sending_names_come_from_the_catalog():
+    catalog = {"cases": f"Cases_{bundle.PLACEHOLDER}.csv"}
+    assert bundle.sending_file_name("cases", "North", catalog) == "cases_north.csv"
+    assert bundle.sending_file_name("deaths", "North", catalog) == "deaths.csv"

@@ -33,7 +33,7 @@ def brute_force_cns(patients, p_of, horizon):
                 s_start *= p_of(pt, i)
             e = -math.log(p_of(pt, j))
             y = min(t, j + 1.0) - j
-            w = 1.0 / (s_start * math.exp(-e * y / 2))
+            w = 1.0 / (s_start * math.exp(-e / 2))
             d = 1.0 if pt["dead"] and t <= j + 1.0 else 0.0
             wd += w * d
             wey += w * e * y
