@@ -33,7 +33,9 @@ _BLANKS = r"[\x20\x09-\x0D]+"
 
 def word_count(text: Column) -> Column:
     """Words between blanks; 0 for NULL."""
-    return F.size(F.array_remove(F.split(F.coalesce(text, F.lit("")), _BLANKS), "")).cast("long")
+    # A blank at either end makes one empty piece.
+    ends = [F.substring(text, at, 1).rlike(_BLANKS).cast("int") for at in (1, -1)]
+    return F.when(F.length(text) > 0, F.size(F.split(text, _BLANKS)) - ends[0] - ends[1]).otherwise(0).cast("long")
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_copies: int = MAX_COPIES) -> DataFrame:
