@@ -61,28 +61,34 @@ def _sets(column: pa.Array, width: int) -> Iterator[tuple[int, np.ndarray, np.nd
         yield first, *distinct(*shingles(words.hashes(), words.bounds, width))
 
 
+def sign_sets(found: np.ndarray, bounds: np.ndarray, settings: Settings) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hash of each of the shingle sets, the rows of those that are not empty, and these
+    rows' signatures and band hashes."""
+    factors = mix(np.arange(1, settings.values + 1, dtype=U64) * U64(0x9E3779B97F4A7C15)) | U64(1)
+    sizes = np.diff(bounds)
+    full = np.flatnonzero(sizes)
+    low = np.empty((len(full), settings.values), dtype=np.uint32)
+    product = np.empty_like(found)
+    for k, factor in enumerate(factors if len(full) else ()):
+        np.multiply(found, factor, out=product)
+        low[:, k] = np.minimum.reduceat(product, bounds[full]) >> U64(32)
+    keys = np.tile(np.arange(settings.bands, dtype=U64), (len(full), 1))
+    for r in range(settings.rows):
+        keys = mix(keys * U64(0x9E3779B97F4A7C15) + low[:, r :: settings.rows])
+    total = np.concatenate([[U64(0)], np.cumsum(mix(found + U64(7)))])
+    return mix(total[bounds[1:]] - total[bounds[:-1]] + sizes.astype(U64)), full, low, keys
+
+
 def signatures(texts: DataFrame, settings: Settings) -> DataFrame:
     """`id`, number of shingles, hash of the set, `signature` and `bands` (hashes of the
     signature's bands) of every row of `texts` (`id`, `text`).  Wordless texts have an
     empty signature and no bands."""
-    factors = mix(np.arange(1, settings.values + 1, dtype=U64) * U64(0x9E3779B97F4A7C15)) | U64(1)
-    band_number = np.arange(settings.bands, dtype=U64)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, found, bounds in _sets(batch.column(1), settings.shingle_words):
                 sizes = np.diff(bounds)
-                full = np.flatnonzero(sizes)
-                low = np.empty((len(full), settings.values), dtype=np.uint32)
-                product = np.empty_like(found)
-                for k, factor in enumerate(factors if len(full) else ()):
-                    np.multiply(found, factor, out=product)
-                    low[:, k] = np.minimum.reduceat(product, bounds[full]) >> U64(32)
-                keys = np.tile(band_number, (len(full), 1))
-                for r in range(settings.rows):
-                    keys = mix(keys * U64(0x9E3779B97F4A7C15) + low[:, r :: settings.rows])
-                total = np.concatenate([[U64(0)], np.cumsum(mix(found + U64(7)))])
-                hashes = mix(total[bounds[1:]] - total[bounds[:-1]] + sizes.astype(U64))
+                hashes, full, low, keys = sign_sets(found, bounds, settings)
                 places = np.zeros(len(sizes) + 1, dtype=np.int32)
                 places[full + 1] = settings.bands
                 signed = np.full(len(sizes), b"", dtype=object)

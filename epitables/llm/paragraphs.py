@@ -1,34 +1,38 @@
 """Paragraphs that repeat across documents, exactly or nearly.
 
-Every paragraph of some length is signed by MinHash.  Paragraphs that agree in a band
-are compared, confirmed by the exact Jaccard similarity of their word shingles, and
-clustered by connected components.  Of each cluster the first paragraph is kept; the
-others can be removed.
+Every paragraph of some length is signed by MinHash while its document is read, and only
+its place, a hash of its shingle set and its band hashes are written.  The texts of those
+paragraphs alone that agree in a band with a different one are read again, confirmed by
+the exact Jaccard similarity of their word shingles, and clustered by connected
+components.  Of each cluster the first paragraph is kept; the others can be removed.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epitables.llm import minhash
 from epitables.llm.frames import broadcast_if_small, kept
+from epitables.llm.hashing import NON_BLANK, Words, distinct, shingles, text_chunks
 
 BROADCAST_ROWS = 500_000
-_BLANK = r"[\x20\x09-\x0D]"
-_WORD = r"[^\x20\x09-\x0D]"
 
 
 @dataclass(frozen=True)
 class Settings:
-    """Paragraphs are lines; a line of more than `long_line` characters counts as its
-    sentences, so that a passage inside it is found too.  Paragraphs of `least_words` words
-    or more match when the sets of their `shingle_words`-word shingles have a similarity of
-    `percent` / 100.  `rows` per band keep chance collisions rare; the number of bands
-    follows from `miss`, the greatest chance to overlook a pair exactly at the threshold."""
+    """Paragraphs are lines; a line of more than `long_line` characters, its end included,
+    counts as its sentences, so that a passage inside it is found too.  Paragraphs of
+    `least_words` words or more match when the sets of their `shingle_words`-word shingles
+    have a similarity of `percent` / 100.  `rows` per band keep chance collisions rare; the
+    number of bands follows from `miss`, the greatest chance to overlook a pair exactly at
+    the threshold."""
 
     long_line: int = 400
     least_words: int = 10
@@ -42,20 +46,61 @@ class Settings:
         return minhash.Settings(self.shingle_words, self.percent, bands, self.rows, batch=bands)
 
 
-def _pieces(text: Column, settings: Settings, whole: bool = False) -> Column:
-    """The text cut into paragraphs.  With `whole` each keeps the line end or blank that
-    follows it, so that joining them gives the text again."""
-    line_end, sentence_end = (r"(?<=\n)", r"(?<=[.!?]\x20)") if whole else (r"\n", r"\x20(?<=[.!?]\x20)")
-    return F.flatten(F.transform(F.split(text, line_end), lambda x: F.when(F.length(x) > settings.long_line, F.split(x, sentence_end)).otherwise(F.array(x))))
-
-
-def paragraphs(docs: DataFrame, settings: Settings = Settings()) -> DataFrame:
-    """`doc_id`, `paragraph` (its number in the text, from 0), `id` (a hash of its text) and
-    `text` of every paragraph with enough words."""
-    lines = docs.select("doc_id", F.posexplode(_pieces(F.col("text"), settings)).alias("paragraph", "text"))
-    # Reads no further than to the last word needed.
-    enough = rf"^{_BLANK}*+(?:{_WORD}++{_BLANK}++){{{settings.least_words - 1}}}{_WORD}"
-    return lines.where(F.col("text").rlike(enough)).select("doc_id", "paragraph", F.xxhash64("text").alias("id"), "text")
+def _pieces(text: Column, settings: Settings) -> Column:
+    """The text cut into paragraphs, each with the line end or blank that follows it."""
+    return F.flatten(F.transform(F.split(text, r"(?<=\n)"), lambda x: F.when(F.length(x) > settings.long_line, F.split(x, r"(?<=[.!?]\x20)")).otherwise(F.array(x))))
+
+
+def _cuts(data: np.ndarray, offsets: np.ndarray, long_line: int) -> np.ndarray:
+    """The byte offsets at which the texts in `data` fall into the paragraphs of `_pieces`."""
+    lines = np.unique(np.concatenate([offsets, np.flatnonzero(data == ord("\n")) + 1]))
+    characters = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
+    long = np.diff(characters[lines]) > long_line
+    ends = np.flatnonzero((data[1:] == ord(" ")) & np.isin(data[:-1], list(b".!?"))) + 2
+    ends = ends[long[np.searchsorted(lines, ends - 1, side="right") - 1]] if len(long) else ends
+    return np.unique(np.concatenate([lines, ends]))
+
+
+def _signed(docs: DataFrame, settings: Settings, texts: bool = False) -> DataFrame:
+    """`doc_id`, `paragraph` (its number in the text, from 0), `id` (a hash of its shingle
+    set) and `bands`, or with `texts` its `text`, of every paragraph with enough words."""
+    matching = settings.matching()
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, _, data, offsets in text_chunks(batch.column(1)):
+                cuts = _cuts(data, offsets, settings.long_line)
+                words = Words(data, cuts, NON_BLANK)
+                row = np.searchsorted(offsets, cuts[:-1], side="right") - 1
+                number = np.arange(len(row)) - np.searchsorted(cuts, offsets[row])
+                enough = np.flatnonzero(np.diff(words.bounds) >= settings.least_words)
+                found, bounds = distinct(*shingles(words.hashes(), words.bounds, settings.shingle_words))
+                hashes, full, _, keys = minhash.sign_sets(found, bounds, matching)
+                if texts:
+                    last = pa.array([data[cuts[i] : cuts[i + 1]].tobytes() for i in enough], type=pa.binary()).cast(pa.string())
+                else:
+                    keys = keys[np.searchsorted(full, enough)]
+                    last = pa.ListArray.from_arrays(pa.array(np.arange(len(enough) + 1, dtype=np.int32) * matching.bands), pa.array(keys.view(np.int64).ravel()))
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(pa.array(first + row[enough])), pa.array(number[enough].astype(np.int32)), pa.array(hashes[enough].view(np.int64)), last],
+                    names=["doc_id", "paragraph", "id", "text" if texts else "bands"],
+                )
+
+    columns = docs.select(F.col("doc_id").cast("long"), "text")
+    return columns.mapInArrow(sign, f"doc_id long, paragraph int, id long, {'text string' if texts else 'bands array<long>'}")
+
+
+def _candidates(docs: DataFrame, places: DataFrame, settings: Settings) -> DataFrame:
+    """`id` and `text` of the paragraphs that share a band with one of another `id`."""
+    members = places.select(F.explode("bands").alias("key"), "id")
+    shared = members.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low <> high").select("key")
+    found = kept(members.join(broadcast_if_small(kept(shared), BROADCAST_ROWS), "key", "left_semi").select("id").distinct())
+    # Each text is read at its first place only, however often it repeats.
+    first = places.select("id", "doc_id", "paragraph").join(broadcast_if_small(found, BROADCAST_ROWS), "id", "left_semi")
+    first = kept(first.groupBy("id").agg(F.min(F.struct("doc_id", "paragraph")).alias("at")).select("id", "at.*"))
+    holders = broadcast_if_small(kept(first.select("doc_id").distinct()), BROADCAST_ROWS)
+    texts = _signed(docs.join(holders, "doc_id", "left_semi"), settings, texts=True)
+    return texts.join(broadcast_if_small(first, BROADCAST_ROWS), ["id", "doc_id", "paragraph"], "left_semi").select("id", "text")
 
 
 def repeated_paragraphs(docs: DataFrame, settings: Settings = Settings()) -> DataFrame:
@@ -64,12 +109,14 @@ def repeated_paragraphs(docs: DataFrame, settings: Settings = Settings()) -> Dat
     Returns `doc_id`, `paragraph`, `cluster` (one number for all paragraphs that belong
     together), `first_doc_id` and `removed`: false for the first paragraph of the cluster
     by doc_id and place, true for the others.  NULL and empty texts have no paragraphs.
-    Rows that share a doc_id count as one document.
+    Rows that share a doc_id count as one document; rows without one, which no result
+    could name, take no part.
     """
-    rows = paragraphs(docs, settings)
-    near = broadcast_if_small(kept(minhash.linked_ids(rows.select("id", "text"), settings.matching())), BROADCAST_ROWS)
-    places = rows.select("doc_id", "paragraph", "id").join(near, "id", "left").select("doc_id", "paragraph", F.coalesce("component", "id").alias("cluster"))
-    places = kept(places)
+    docs = docs.select("doc_id", "text").where("doc_id is not null")
+    places = kept(_signed(docs, settings))
+    texts = kept(_candidates(docs, places, settings))
+    near = broadcast_if_small(kept(minhash.linked_ids(texts, settings.matching())), BROADCAST_ROWS)
+    places = places.select("doc_id", "paragraph", "id").join(near, "id", "left").select("doc_id", "paragraph", F.coalesce("component", "id").alias("cluster"))
     clusters = places.groupBy("cluster").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last_doc_id"), F.min(F.struct("doc_id", "paragraph")).alias("first"))
     clusters = broadcast_if_small(kept(clusters.where("first_doc_id <> last_doc_id").drop("last_doc_id")), BROADCAST_ROWS)
     removed = F.struct("doc_id", "paragraph") != F.col("first")
@@ -80,6 +127,6 @@ def without_repeats(docs: DataFrame, settings: Settings = Settings()) -> DataFra
     """`docs` with the removed paragraphs cut out of `text`; other columns as they were."""
     gone = repeated_paragraphs(docs, settings).where("removed").groupBy(F.col("doc_id").alias("in_doc")).agg(F.collect_set("paragraph").alias("gone"))
     joined = docs.join(gone, docs["doc_id"] == gone["in_doc"], "left")
-    left = F.filter(_pieces(F.col("text"), settings, whole=True), lambda piece, i: ~F.array_contains("gone", i))
+    left = F.filter(_pieces(F.col("text"), settings), lambda piece, i: ~F.array_contains("gone", i))
     text = F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(left, ""))
     return joined.withColumn("text", text).select(*[F.col(f"`{c}`") for c in docs.columns])
