@@ -16,13 +16,15 @@ from epitables.sources import bundle, fs
 class BundleComparison:
     summary: DataFrame
     comparisons: DataFrame
-    skipped: list[str]
+    # Name of each table left out, and why: 'new release only', 'old release only' or
+    # 'no comparison rule'.
+    skipped: list[tuple[str, str]]
 
 
 def compare_bundles(spark: SparkSession, new_folder: str, old_folder: str, old_version: str) -> BundleComparison:
     """Read two bundles, compare every comparable table both contain, pool the
     p-values, and summarise with the old version attached. Tables found in one
-    bundle only, or without a comparison rule, are listed in `skipped`."""
+    bundle only, and those without a comparison rule, are listed in `skipped`."""
     new_tables, _ = bundle.read_bundle(spark, new_folder)
     old_tables, _ = bundle.read_bundle(spark, old_folder)
     by_stored = {v: k for k, v in RELEASE_TABLE_NAMES.items()}
@@ -31,10 +33,14 @@ def compare_bundles(spark: SparkSession, new_folder: str, old_folder: str, old_v
         if name == "metadata":
             continue
         spec_name = by_stored.get(name, name)
-        if name in new_tables and name in old_tables and spec_name in compare.TABLE_SPECS:
-            new[spec_name], old[spec_name] = new_tables[name], old_tables[name]
+        if name not in old_tables:
+            skipped.append((name, "new release only"))
+        elif name not in new_tables:
+            skipped.append((name, "old release only"))
+        elif spec_name not in compare.TABLE_SPECS:
+            skipped.append((name, "no comparison rule"))
         else:
-            skipped.append(name)
+            new[spec_name], old[spec_name] = new_tables[name], old_tables[name]
     rows = compare.compare_releases(new, old)
     summary = compare.comparison_summary(rows).withColumn("old_version", F.lit(old_version))
     return BundleComparison(summary, rows, skipped)

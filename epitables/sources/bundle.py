@@ -126,11 +126,16 @@ def publish(spark: SparkSession, root: str, version: str, write) -> str:
 
     `write(folder)` writes the release into a fresh staging folder, which is then
     renamed into place, so a version is either absent or complete and an existing
-    one is never touched. Returns 'published' or 'refused'.
+    one is never touched. Returns 'published' or 'refused'; a rename that fails for
+    another reason than an existing version raises.
     """
     target = fs.join(root, f"v{version}")
     if fs.exists(spark, target):
         return "refused"
     staging = fs.join(root, f".staging-v{version}-{uuid.uuid4().hex}")
     write(staging)
-    return "published" if fs.rename(spark, staging, target) else "refused"
+    if fs.rename(spark, staging, target):
+        return "published"
+    if fs.exists(spark, target):
+        return "refused"
+    raise RuntimeError(f"could not move the release from {staging} to {target}")

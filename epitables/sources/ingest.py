@@ -4,7 +4,8 @@ de-duplication, and upserts of new deliveries into the stored records table.
 Each row is checked against an ordered list of rules; an invalid row goes to the
 quarantine table with the name of the first rule it fails and never reaches the
 clean table. Copies of a record that differ in any column quarantine the whole
-record: no copy can be trusted over another.
+record, valid copies too: no copy can be trusted over another. Exact repeats of a row
+appear once, in whichever table the row belongs to.
 """
 
 from __future__ import annotations
@@ -72,42 +73,46 @@ def read_declared(spark: SparkSession, path: str, schema: T.StructType, fmt: str
     return reader.format(fmt).load(path)
 
 
-def split_valid(df: DataFrame, rules: Sequence[tuple[str, Column]]) -> tuple[DataFrame, DataFrame]:
-    """(valid rows, invalid rows with `failed_rule`)."""
-    tagged = df.withColumn("failed_rule", first_failed_rule(rules))
-    return tagged.where(F.col("failed_rule").isNull()).drop("failed_rule"), tagged.where(F.col("failed_rule").isNotNull())
+def row_digest(columns: Sequence[str]) -> Column:
+    """A 64-bit hash of a whole row. The hash function skips NULLs, so which columns are
+    NULL is hashed as well."""
+    return F.xxhash64(*[F.col(c) for c in columns], *[F.col(c).isNull() for c in columns])
 
 
-def resolve_copies(valid: DataFrame, key: str = "record_id") -> tuple[DataFrame, DataFrame]:
-    """One row per key when all its copies are identical; keys whose copies differ
-    go whole to quarantine.
+def resolve_copies(rows: DataFrame, columns: Sequence[str], key: str = "record_id") -> DataFrame:
+    """`rows` without exact repeats, `failed_rule` being 'conflicting_copies' for valid rows
+    whose key has a copy that differs in any of `columns`, valid or not.
 
-    One aggregation per key takes the smallest and largest row (as structs) and the
-    number of copies; equal extremes mean identical copies. Partial aggregation
-    keeps a record delivered many times to one row per partition before the shuffle.
+    Only keys and digests are shuffled to find the keys with several copies; only the rows
+    of those keys, few in a registry, are compared and moved.
     """
-    cols = valid.columns
-    row = F.struct(*[F.col(c) for c in cols])
-    per_key = valid.groupBy(key).agg(F.min(row).alias("lo"), F.max(row).alias("hi"))
-    same = F.col("lo").eqNullSafe(F.col("hi"))
-    clean = per_key.where(same).select("lo.*")
-    conflicting = per_key.where(~same).select(key)
-    bad = valid.join(conflicting, key, "left_semi").withColumn("failed_rule", F.lit("conflicting_copies"))
-    return clean, bad
+    tagged = rows.withColumn("_digest", row_digest(columns))
+    copies = tagged.groupBy(F.col(key).alias("_key")).agg(
+        F.count(F.lit(1)).alias("_copies"), (F.min("_digest") != F.max("_digest")).alias("_differ")
+    ).where("_copies > 1")
+    joined = tagged.join(copies, F.col(key).eqNullSafe(F.col("_key")), "left")
+    conflict = F.when(F.col("_differ"), F.lit("conflicting_copies"))
+    judged = joined.withColumn("failed_rule", F.coalesce("failed_rule", conflict))
+    single = judged.where(F.col("_copies").isNull())
+    several = judged.where(F.col("_copies").isNotNull()).dropDuplicates([key, "_digest"])
+    return single.unionByName(several).select(*columns, "failed_rule")
+
+
+def split(judged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(clean rows, quarantined rows with `failed_rule`)."""
+    return judged.where("failed_rule is null").drop("failed_rule"), judged.where("failed_rule is not null")
 
 
 def ingest_tumour_records(
     spark: SparkSession, source: str, folder: str, fmt: str = "parquet", first_year: int = 1990, last_year: int = 2022
 ) -> tuple[DataFrame, DataFrame]:
-    """Validate a tumour-record delivery into `<folder>/clean` and `<folder>/quarantine`.
+    """Validate a tumour-record delivery into `<folder>/table=clean` and `<folder>/table=quarantine`.
 
     Returns the written (clean, quarantine) tables read back from storage.
     """
     df = read_declared(spark, source, TUMOUR_RECORDS, fmt)
-    valid, invalid = split_valid(df, tumour_record_rules(first_year, last_year))
-    clean, conflicts = resolve_copies(valid)
-    quarantine = invalid.unionByName(conflicts)
-    return _write_pair(spark, clean, quarantine, folder)
+    judged = df.withColumn("failed_rule", first_failed_rule(tumour_record_rules(first_year, last_year)))
+    return _write_tables(resolve_copies(judged, df.columns), folder)
 
 
 def ingest_death_certificates(
@@ -115,16 +120,19 @@ def ingest_death_certificates(
 ) -> tuple[DataFrame, DataFrame]:
     """Validate certificates, normalise cause codes and keep one row per death_id."""
     df = read_declared(spark, source, DEATH_CERTIFICATES, fmt)
-    valid, invalid = split_valid(df, death_certificate_rules(first_year, last_year))
+    valid, invalid = split(df.withColumn("failed_rule", first_failed_rule(death_certificate_rules(first_year, last_year))))
     clean = valid.withColumn("icd_code", normalise_code(F.col("icd_code"))).dropDuplicates(["death_id"])
-    return _write_pair(spark, clean.select(*[f.name for f in DEATH_CERTIFICATES.fields]), invalid, folder)
+    return _write_tables(clean.withColumn("failed_rule", F.lit(None).cast("string")).unionByName(invalid), folder)
 
 
-def _write_pair(spark: SparkSession, clean: DataFrame, quarantine: DataFrame, folder: str):
-    clean_path, q_path = fs.join(folder, "clean"), fs.join(folder, "quarantine")
-    clean.write.mode("errorifexists").parquet(clean_path)
-    quarantine.write.mode("errorifexists").parquet(q_path)
-    return spark.read.parquet(clean_path), spark.read.parquet(q_path)
+def _write_tables(judged: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Write both tables in one pass over the delivery and read them back."""
+    table = F.when(F.col("failed_rule").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
+    judged.withColumn("table", table).write.mode("errorifexists").partitionBy("table").parquet(folder)
+    schema = T.StructType([*judged.schema.fields, T.StructField("table", T.StringType())])
+    stored = judged.sparkSession.read.schema(schema).parquet(folder)
+    clean, quarantine = (stored.where(F.col("table") == name).drop("table") for name in ("clean", "quarantine"))
+    return clean.drop("failed_rule"), quarantine
 
 
 def merge_delivery(spark: SparkSession, table: str, delivery: DataFrame, key: str = "record_id") -> DataFrame:
@@ -133,9 +141,9 @@ def merge_delivery(spark: SparkSession, table: str, delivery: DataFrame, key: st
     New keys are inserted and existing ones replaced by the delivered row; repeated
     rows, delivered or already stored, appear once, so the table leaves the merge
     with one row per key. The merged table is written beside the old one and
-    swapped in by renames, so readers see either the old or the new table; the old
-    one is kept as `<table>.replaced-<n>`. Applying the same delivery again gives the
-    same table.
+    swapped in by two renames, between which the table is missing for a moment; the
+    old one is kept as `<table>.replaced-<n>`, and put back if the second rename
+    fails. Applying the same delivery again gives the same table.
     """
     stored = spark.read.parquet(table)
     incoming = delivery.select(*stored.columns).dropDuplicates([key])
@@ -145,6 +153,9 @@ def merge_delivery(spark: SparkSession, table: str, delivery: DataFrame, key: st
     staging = f"{table.rstrip('/')}.merging-{tag}"
     merged.write.mode("errorifexists").parquet(staging)
     backup = f"{table.rstrip('/')}.replaced-{tag}"
-    if not fs.rename(spark, table, backup) or not fs.rename(spark, staging, table):
-        raise RuntimeError(f"could not swap the merged table into {table}")
+    if not fs.rename(spark, table, backup):
+        raise RuntimeError(f"could not set the old table {table} aside")
+    if not fs.rename(spark, staging, table):
+        restored = fs.rename(spark, backup, table)
+        raise RuntimeError(f"could not swap the merged table into {table}; the old one is at {table if restored else backup}")
     return spark.read.parquet(table)

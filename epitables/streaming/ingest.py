@@ -1,48 +1,48 @@
 """Continuous ingestion of tumour records.
 
-Each micro-batch is validated with the same rules as a batch ingestion: invalid
-rows go to `<folder>/quarantine/batch_id=<n>` with the rule they failed, and
-exact repeats across batches are dropped by `dropDuplicates` in the checkpointed
-state, keyed on the record id and a SHA-256 digest of the whole row, so the state
-holds a short key per distinct row instead of a copy of every row and its free text. Valid rows of a batch are appended to
-`<folder>/valid/batch_id=<n>` (a replayed batch overwrites its own folder). The
-clean table is then resolved from all valid rows: one row per record whose copies
-agree, and records with differing copies quarantined whole, exactly as a batch
-ingestion of everything received would decide.
+Each micro-batch is validated with the same rules as a batch ingestion and appended, in one
+write, to `<folder>/rows/batch_id=<n>` with the rule that each row failed, if any; a
+replayed batch overwrites its own folder. Exact repeats across batches are dropped by
+`dropDuplicates` in the checkpointed state, keyed on the record id and a digest of the
+whole row, so the state holds a short key per distinct row instead of its free text.
+
+A copy that differs from an earlier one withdraws a record that was clean until then. The
+clean table and the quarantine are therefore decided when read, which shuffles record ids
+and digests and only the rows of repeated records, exactly as a batch ingestion of
+everything received would decide.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from epitables.sources import fs
-from epitables.sources.ingest import resolve_copies, split_valid, tumour_record_rules
+from epitables.sources.ingest import first_failed_rule, resolve_copies, row_digest, split, tumour_record_rules
 from epitables.sources.tables import TUMOUR_RECORDS
 from epitables.streaming.state import use_disk_backed_state
 
 COLUMNS = [f.name for f in TUMOUR_RECORDS.fields]
+STORED = T.StructType([*TUMOUR_RECORDS.fields, T.StructField("failed_rule", T.StringType())])
 
 
 def run_record_ingest_stream(
     spark: SparkSession, landing: str, folder: str, first_year: int = 1990, last_year: int = 2022,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int = 100,
 ) -> None:
     """Ingest every file now in `landing` and stop; resumable from `folder`."""
-    rules = tumour_record_rules(first_year, last_year)
+    rule = first_failed_rule(tumour_record_rules(first_year, last_year))
     use_disk_backed_state(spark)
-    row_digest = F.sha2(F.to_json(F.struct(*COLUMNS)), 256)
     stream = (
         spark.readStream.schema(TUMOUR_RECORDS).option("maxFilesPerTrigger", max_files_per_trigger).parquet(landing)
-        .withColumn("_row_digest", row_digest)
+        .withColumn("_row_digest", row_digest(COLUMNS))
         .dropDuplicates(["record_id", "_row_digest"])
         .drop("_row_digest")
+        .withColumn("failed_rule", rule)
     )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        valid, invalid = split_valid(batch, rules)
-        valid.write.mode("overwrite").parquet(fs.join(folder, "valid", f"batch_id={batch_id}"))
-        invalid.write.mode("overwrite").parquet(fs.join(folder, "quarantine", f"batch_id={batch_id}"))
+        batch.write.mode("overwrite").parquet(fs.join(folder, "rows", f"batch_id={batch_id}"))
 
     query = (
         stream.writeStream.foreachBatch(write_batch)
@@ -55,7 +55,5 @@ def run_record_ingest_stream(
 
 def clean_and_quarantine(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """(clean records, quarantine) from everything ingested so far."""
-    valid = spark.read.schema(TUMOUR_RECORDS).parquet(fs.join(folder, "valid")).select(*COLUMNS)
-    clean, conflicts = resolve_copies(valid)
-    invalid = spark.read.parquet(fs.join(folder, "quarantine")).drop("batch_id")
-    return clean.select(*COLUMNS), invalid.unionByName(conflicts)
+    rows = spark.read.schema(STORED).parquet(fs.join(folder, "rows"))
+    return split(resolve_copies(rows, COLUMNS))

@@ -96,3 +96,43 @@ def test_net_survival_same_for_a_patient_in_several_entities(spark):
     for r in got:
         assert r["cns"] == pytest.approx(want[r["year_since_diagnosis"] - 1], rel=1e-9)
     assert {r["entity"] for r in got} == {100, 990}
+
+
+# Tumours made up from the order tables, one per order, usable for survival and of any entity.
+ORDER_PATIENTS_SQL = """
+WITH b AS (
+  SELECT o_orderkey AS k, o_custkey * 8 + o_orderkey % 8 AS s, 1 + o_custkey % 2 AS sex,
+         year(o_orderdate) + 7 * (o_orderkey % 3) AS yoi
+  FROM orders JOIN customer ON o_custkey = c_custkey
+), p AS (
+  SELECT *, 1915 + (s * 7) % 73 AS yob, CASE WHEN s % 5 < 2 THEN 2 WHEN s % 37 = 0 THEN 3 ELSE 1 END AS vit_sta,
+         max(yoi) OVER (PARTITION BY s) AS last_yoi, row_number() OVER (PARTITION BY s, k % 7 ORDER BY yoi, k) AS nth
+  FROM b
+), t AS (
+  SELECT *, make_date(yoi, 1 + k % 12, 1 + k % 28) AS diagnosed,
+         CASE WHEN vit_sta = 1 THEN make_date(2015, 12, 28)
+              ELSE make_date(least(2015, last_yoi + s % 7), 1 + s % 12, 28) END AS left_at
+  FROM p WHERE yoi - yob < 90 AND k % 17 <> 0 AND k % 47 <> 0 AND k % 97 <> 0 AND nth = 1 AND k % 29 <> 0
+)
+SELECT k AS record_id, CAST(sex AS INT) AS sex, CAST(yoi AS INT) AS yoi, CAST(yoi - yob AS INT) AS age,
+       datediff(left_at, diagnosed) AS follow_up_days, vit_sta = 2 AS dead,
+       CAST(greatest(1, least(5, floor((yoi - yob - 25) / 10))) AS INT) AS agegroup_icss
+FROM t WHERE left_at > diagnosed
+"""
+ORDER_LIFE_TABLE_SQL = """
+SELECT CAST(y AS INT) AS year, CAST(s AS INT) AS sex, CAST(a AS INT) AS age,
+       exp(-2e-5 * (4 - s) * exp(9e-2 * a - 1e-2 * (y - 1995))) AS survival_probability
+FROM (SELECT explode(sequence(1995, 2015)) AS y) LATERAL VIEW explode(sequence(1, 2)) AS s LATERAL VIEW explode(sequence(0, 99)) AS a
+"""
+
+
+def test_known_net_survival(spark, sf01):
+    """Values computed beforehand by a separate program."""
+    for name in ("orders", "customer"):
+        spark.read.parquet(f"{sf01}/{name}.parquet").createOrReplaceTempView(name)
+    by_age = survival.net_survival(spark.sql(ORDER_PATIENTS_SQL), spark.sql(ORDER_LIFE_TABLE_SQL), ["agegroup_icss"], 5, 2015)
+    by_age = by_age.where("year_since_diagnosis = 5").cache()
+    got = {r.agegroup_icss: r.cns for r in by_age.collect()}
+    assert got == pytest.approx({1: 0.799616, 2: 0.809559, 3: 0.798964, 4: 0.912455, 5: 1.159982}, abs=1e-6)
+    weights = spark.createDataFrame([(1, 0.07), (2, 0.12), (3, 0.23), (4, 0.29), (5, 0.29)], "agegroup_icss int, weight double")
+    assert survival.standardise(by_age, weights, []).first().cns_standardised == pytest.approx(0.937889, abs=1e-6)
