@@ -141,6 +141,15 @@ def quality_general(spark: SparkSession, data_dir: str) -> DataFrame:
     return written_table(spark, table, "imp_quality_general_statistics_dataset")
 
 
+def quality_general_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """General incidence quality per sex, year of diagnosis, entity and region, to find the
+    year in which the share of verified or death-certificate-only cases broke."""
+    return quality.general_quality(
+        spark, load(spark, data_dir, "tumour_records"), load(spark, data_dir, "death_counts"),
+        load(spark, data_dir, "entity_labels"), SETTINGS, by=["sex", "yoi", "entity", "region"],
+    )
+
+
 def quality_exclusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incidence exclusion profile per sex, period, entity and region, written as
     imp_quality_exclusion_statistics_dataset."""

@@ -4,11 +4,16 @@ profile and survival-data quality.
 Each table needs several conditional counts over the same strata. They are fused
 into one aggregate of `count_if` columns, so the records are scanned and shuffled
 once per table, not once per indicator.
+
+The tables take their strata from `by`: `entity` and any of `sex`, `period_5`, `yoi`,
+`agegroup` and `region`. `subset` is a condition that the counted records meet.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epitables.config import Settings
@@ -20,25 +25,34 @@ QUALITY_KEYS = ["sex", "period_5", "entity", "region"]
 SURVIVAL_QUALITY_KEYS = ["sex", "period_5", "entity"]
 
 
-def deaths_by_period(death_counts: DataFrame, settings: Settings) -> DataFrame:
+def deaths_by_period(death_counts: DataFrame, settings: Settings, by: Sequence[str] = QUALITY_KEYS) -> DataFrame:
     """Delivered cancer deaths summed into five-year periods by sex, entity and region.
 
     Years before the first period are dropped; years after the last period start fall
     into the last period. Rows outside the sex and region level space are dropped and
-    age groups are summed over; rows repeating a stratum are added.
+    age groups are summed over; rows repeating a stratum are added. `by` may name other
+    strata, `yoi` being the year of death; without `region`, the national rows count.
     """
-    df = death_counts.where(
-        F.col("sex").isin(list(settings.sexes)) & F.col("region").isin(list(settings.regions))
-    ).withColumn("period_5", period_start(F.col("year"), settings.period_starts))
-    df = df.where(F.col("period_5").isNotNull())
-    return df.groupBy(*QUALITY_KEYS).agg(F.sum("cancer_death_count").cast("long").alias("cancer_death_count"))
-
-
-def quality_grid(spark: SparkSession, entity_labels: DataFrame, settings: Settings, regions: bool = True) -> DataFrame:
-    dims = {"sex": settings.sexes, "period_5": settings.period_starts}
-    if regions:
-        dims["region"] = settings.regions
-    return strata.level_grid(spark, dims, base=strata.entity_dimension(entity_labels))
+    regions = list(settings.regions) if "region" in by else [settings.top_region]
+    df = death_counts.where(F.col("sex").isin(list(settings.sexes)) & F.col("region").isin(regions))
+    df = df.withColumn("period_5", period_start(F.col("year"), settings.period_starts)).withColumn("yoi", F.col("year"))
+    if "period_5" in by:
+        df = df.where(F.col("period_5").isNotNull())
+    return df.groupBy(*by).agg(F.sum("cancer_death_count").cast("long").alias("cancer_death_count"))
+
+
+def quality_grid(spark: SparkSession, entity_labels: DataFrame, settings: Settings, by: Sequence[str]) -> DataFrame:
+    """Every combination of the allowed levels of `by`, for all labelled entities."""
+    levels = {
+        "sex": settings.sexes,
+        "period_5": settings.period_starts,
+        "yoi": strata.year_range(*settings.incidence_years),
+        "agegroup": settings.agegroups,
+        "region": settings.regions,
+    }
+    if "entity" not in by or not set(by) <= {"entity", *levels}:
+        raise ValueError(f"quality tables are by entity and any of {', '.join(levels)}; got {', '.join(by)}")
+    return strata.level_grid(spark, {c: levels[c] for c in by if c != "entity"}, base=strata.entity_dimension(entity_labels))
 
 
 def general_quality(
@@ -47,14 +61,19 @@ def general_quality(
     death_counts: DataFrame,
     entity_labels: DataFrame,
     settings: Settings,
+    by: Sequence[str] = QUALITY_KEYS,
+    subset: Column | None = None,
 ) -> DataFrame:
     """Included cases, percent microscopically verified, percent death certificate
     only, cancer deaths and the mortality-to-incidence ratio per sex, period, entity
-    and region (top region = whole country, as delivered for deaths)."""
-    df = prepare_records(records, QUALITY_KEYS, settings, extra=["bod"])
+    and region (top region = whole country, as delivered for deaths). Deaths are
+    delivered as counts, so `subset` does not apply to them."""
+    grid = quality_grid(spark, entity_labels, settings, by)
+    records = records if subset is None else records.where(subset)
+    df = prepare_records(records, by, settings, extra=["bod"])
     agg = strata.aggregate_with_national_total(
         df,
-        QUALITY_KEYS,
+        by,
         [
             F.count(F.lit(1)).alias("no_cases_included"),
             count_if(F.col("bod").isin(list(settings.bod_verified))).alias("_mv"),
@@ -62,15 +81,14 @@ def general_quality(
         ],
         settings,
     )
-    grid = quality_grid(spark, entity_labels, settings)
-    out = strata.zero_fill(grid, agg, QUALITY_KEYS, {"no_cases_included": 0, "_mv": 0, "_dco": 0})
-    deaths = deaths_by_period(death_counts, settings)
-    out = out.join(deaths, QUALITY_KEYS, "left").withColumn(
+    out = strata.zero_fill(grid, agg, by, {"no_cases_included": 0, "_mv": 0, "_dco": 0})
+    deaths = deaths_by_period(death_counts, settings, by)
+    out = out.join(deaths, by, "left").withColumn(
         "cancer_death_count", F.coalesce(F.col("cancer_death_count"), F.lit(0).cast("long"))
     )
     n = F.col("no_cases_included")
     return out.select(
-        *QUALITY_KEYS,
+        *by,
         n.cast("long").alias("no_cases_included"),
         percentage(F.col("_mv"), n).alias("pct_mv"),
         percentage(F.col("_dco"), n).alias("pct_dco"),
@@ -87,21 +105,26 @@ EXCLUSION_REASONS = [
 ]
 
 
-def exclusion_quality(spark: SparkSession, records: DataFrame, entity_labels: DataFrame, settings: Settings) -> DataFrame:
+def exclusion_quality(
+    spark: SparkSession, records: DataFrame, entity_labels: DataFrame, settings: Settings,
+    by: Sequence[str] = QUALITY_KEYS, subset: Column | None = None,
+) -> DataFrame:
     """All cases, included cases and the percentage excluded for each reason, per sex,
     period, entity and region. Percentages are shares of all cases; reasons overlap."""
+    grid = quality_grid(spark, entity_labels, settings, by)
+    records = records if subset is None else records.where(subset)
     flags = [flag for _, flag in EXCLUSION_REASONS]
-    df = prepare_records(records, QUALITY_KEYS, settings, extra=["excl_imp_total", *flags], included=False)
+    df = prepare_records(records, by, settings, extra=["excl_imp_total", *flags], included=False)
     aggs = [
         F.count(F.lit(1)).alias("no_cases_original"),
         count_if(F.col("excl_imp_total") == 0).alias("no_cases_included"),
     ] + [count_if(F.col(flag) == 1).alias(f"_{flag}") for flag in flags]
-    agg = strata.aggregate_with_national_total(df, QUALITY_KEYS, aggs, settings)
+    agg = strata.aggregate_with_national_total(df, by, aggs, settings)
     fill = {"no_cases_original": 0, "no_cases_included": 0, **{f"_{flag}": 0 for flag in flags}}
-    out = strata.zero_fill(quality_grid(spark, entity_labels, settings), agg, QUALITY_KEYS, fill)
+    out = strata.zero_fill(grid, agg, by, fill)
     n = F.col("no_cases_original")
     return out.select(
-        *QUALITY_KEYS,
+        *by,
         F.col("no_cases_original").cast("long"),
         F.col("no_cases_included").cast("long"),
         percentage(F.col("no_cases_included"), n).alias("pct_cases_included"),
@@ -118,12 +141,17 @@ SURVIVAL_REASONS = [
 ]
 
 
-def survival_quality(spark: SparkSession, records: DataFrame, entity_labels: DataFrame, settings: Settings) -> DataFrame:
+def survival_quality(
+    spark: SparkSession, records: DataFrame, entity_labels: DataFrame, settings: Settings,
+    by: Sequence[str] = SURVIVAL_QUALITY_KEYS, subset: Column | None = None,
+) -> DataFrame:
     """Records, records usable for survival and the percentage excluded per reason,
     per sex, period and entity, over all delivered records."""
+    grid = quality_grid(spark, entity_labels, settings, by)
+    records = records if subset is None else records.where(subset)
     flags = [flag for _, flag in SURVIVAL_REASONS]
     df = prepare_records(
-        records, SURVIVAL_QUALITY_KEYS, settings, extra=["excl_surv_total", *flags], included=False
+        records, by, settings, extra=["excl_surv_total", *flags], included=False
     )
     not_reported = in_set_or_null(F.col("entity_level_10"), [settings.not_reported_entity])
     aggs = [
@@ -132,14 +160,13 @@ def survival_quality(spark: SparkSession, records: DataFrame, entity_labels: Dat
         *[count_if(F.col(flag) == 1).alias(f"_{flag}") for flag in flags],
         count_if(not_reported).alias("_not_reported"),
     ]
-    agg = df.groupBy(*SURVIVAL_QUALITY_KEYS).agg(*aggs)
+    agg = strata.aggregate_with_national_total(df, by, aggs, settings)
     fill = {"cancer_record_count": 0, "cancer_record_count_included": 0, "_not_reported": 0,
             **{f"_{flag}": 0 for flag in flags}}
-    grid = quality_grid(spark, entity_labels, settings, regions=False)
-    out = strata.zero_fill(grid, agg, SURVIVAL_QUALITY_KEYS, fill)
+    out = strata.zero_fill(grid, agg, by, fill)
     n = F.col("cancer_record_count")
     return out.select(
-        *SURVIVAL_QUALITY_KEYS,
+        *by,
         F.col("cancer_record_count").cast("long"),
         F.col("cancer_record_count_included").cast("long"),
         percentage(F.col("cancer_record_count_included"), n).alias("percentage_included"),
