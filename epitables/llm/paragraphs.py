@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epitables.llm import minhash
-from epitables.llm.frames import broadcast_if_small, kept
+from epitables.llm.frames import broadcast_if_small, free_name, kept
 from epitables.llm.hashing import NON_BLANK, Words, distinct, shingles, text_chunks
 
 BROADCAST_ROWS = 500_000
@@ -125,8 +125,9 @@ def repeated_paragraphs(docs: DataFrame, settings: Settings = Settings()) -> Dat
 
 def without_repeats(docs: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """`docs` with the removed paragraphs cut out of `text`; other columns as they were."""
-    gone = repeated_paragraphs(docs, settings).where("removed").groupBy(F.col("doc_id").alias("in_doc")).agg(F.collect_set("paragraph").alias("gone"))
-    joined = docs.join(gone, docs["doc_id"] == gone["in_doc"], "left")
-    left = F.filter(_pieces(F.col("text"), settings), lambda piece, i: ~F.array_contains("gone", i))
-    text = F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(left, ""))
+    in_doc, gone = free_name(docs, "in_doc"), free_name(docs, "gone")
+    removed = repeated_paragraphs(docs, settings).where("removed").groupBy(F.col("doc_id").alias(in_doc)).agg(F.collect_set("paragraph").alias(gone))
+    joined = docs.join(removed, F.col("doc_id") == F.col(in_doc), "left")
+    left = F.filter(_pieces(F.col("text"), settings), lambda piece, i: ~F.array_contains(gone, i))
+    text = F.when(F.col(gone).isNull(), F.col("text")).otherwise(F.array_join(left, ""))
     return joined.withColumn("text", text).select(*[F.col(f"`{c}`") for c in docs.columns])

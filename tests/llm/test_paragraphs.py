@@ -1,5 +1,7 @@
 import random
 
+import numpy as np
+
 from epitables.llm import paragraphs
 
 
@@ -29,3 +31,29 @@ def test_repeated_passages(spark, documents):
 
 def test_empty_table(documents):
     assert paragraphs.repeated_paragraphs(documents([])).count() == 0
+
+
+def test_both_ways_of_cutting_agree(spark):
+    """Places found in the bytes of a text are those at which `without_repeats` cuts it."""
+    long = "Ä ß. " * 100
+    texts = ["", "\n", "a\nb", "a\n\n b. c", long, f"x\n{long}\ny! z", long[:398] + ".\n. .", f"{long[:395]}é. é\n", ". ", "é" * 399 + "\n", "é" * 398 + ". b"]
+    settings = paragraphs.Settings()
+    df = spark.createDataFrame(list(enumerate(texts)), "i int, text string")
+    want = {r.i: [p for p in r.pieces if p] for r in df.select("i", paragraphs._pieces(df.text, settings).alias("pieces")).collect()}
+    data = np.frombuffer("".join(texts).encode(), dtype=np.uint8)
+    offsets = np.cumsum([0] + [len(t.encode()) for t in texts])
+    cuts = paragraphs._cuts(data, offsets, settings.long_line)
+    for i, (start, end) in enumerate(zip(offsets, offsets[1:])):
+        inside = cuts[(cuts >= start) & (cuts <= end)]
+        assert [data[a:b].tobytes().decode() for a, b in zip(inside, inside[1:])] == want[i]
+
+
+def test_rows_without_id_and_repeated_rows(spark):
+    line = " ".join(f"word{i}" for i in range(12))
+    rows = [(None, line), (1, line), (1, line), (2, "short"), (3, f"{line}\n{line}")]
+    docs = spark.createDataFrame([(i, t, "clash") for i, t in rows], "doc_id long, text string, gone string")
+    got = sorted((r.doc_id, r.paragraph, r.removed) for r in paragraphs.repeated_paragraphs(docs).collect())
+    assert got == [(1, 0, False), (1, 0, False), (3, 0, True), (3, 1, True)]
+    left = paragraphs.without_repeats(docs)
+    assert left.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.text) for r in left.collect()) == [(0, line), (1, line), (1, line), (2, "short"), (3, "")]
