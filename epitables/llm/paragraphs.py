@@ -1,10 +1,13 @@
 """Paragraphs that repeat across documents, exactly or nearly.
 
-Every paragraph of some length is signed by MinHash while its document is read, and only
-its place, a hash of its shingle set and its band hashes are written.  The texts of those
-paragraphs alone that agree in a band with a different one are read again, confirmed by
-the exact Jaccard similarity of their word shingles, and clustered by connected
-components.  Of each cluster the first paragraph is kept; the others can be removed.
+Texts are cut at line ends and sentence ends alone, so that a passage is cut alike wherever
+it stands.  Every paragraph of some length is signed by MinHash while its document is read,
+and only its place, a hash of its shingle set and its band hashes are written.  The texts of
+those paragraphs alone that agree in a band with a different one are read again, confirmed
+by the exact Jaccard similarity of their word shingles, and clustered by connected
+components.  A shorter paragraph says too little by itself: it repeats when the run of words
+that starts or ends with it does.  Of each cluster the first paragraph is kept; the others
+can be removed.
 """
 
 from __future__ import annotations
@@ -15,26 +18,25 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epitables.llm import minhash
 from epitables.llm.frames import broadcast_if_small, free_name, kept
-from epitables.llm.hashing import NON_BLANK, Words, distinct, shingles, text_chunks
+from epitables.llm.hashing import NON_BLANK, U64, Words, distinct, mix, shingles, text_chunks
 
 BROADCAST_ROWS = 500_000
 
 
 @dataclass(frozen=True)
 class Settings:
-    """Paragraphs are lines; a line of more than `long_line` characters, its end included,
-    counts as its sentences, so that a passage inside it is found too.  Paragraphs of
-    `least_words` words or more match when the sets of their `shingle_words`-word shingles
-    have a similarity of `percent` / 100.  `rows` per band keep chance collisions rare; the
-    number of bands follows from `miss`, the greatest chance to overlook a pair exactly at
-    the threshold."""
-
-    long_line: int = 400
+    """Paragraphs are sentences or lines, whichever end first.  Those of `least_words` words
+    or more match when the sets of their `shingle_words`-word shingles have a similarity of
+    `percent` / 100; shorter ones when the `least_words` words from their start on, or up to
+    their end, are the same.  `rows` per band keep chance collisions rare; the number of bands
+    follows from `miss`, the greatest chance to overlook a pair exactly at the threshold."""
+
     least_words: int = 10
     shingle_words: int = 5
     percent: int = 80
@@ -46,48 +48,72 @@ class Settings:
         return minhash.Settings(self.shingle_words, self.percent, bands, self.rows, batch=bands)
 
 
-def _pieces(text: Column, settings: Settings) -> Column:
+def _pieces(text: Column) -> Column:
     """The text cut into paragraphs, each with the line end or blank that follows it."""
-    return F.flatten(F.transform(F.split(text, r"(?<=\n)"), lambda x: F.when(F.length(x) > settings.long_line, F.split(x, r"(?<=[.!?]\x20)")).otherwise(F.array(x))))
+    return F.split(text, r"(?<=\n)|(?<=[.!?]\x20)")
 
 
-def _cuts(data: np.ndarray, offsets: np.ndarray, long_line: int) -> np.ndarray:
+def _cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The byte offsets at which the texts in `data` fall into the paragraphs of `_pieces`."""
-    lines = np.unique(np.concatenate([offsets, np.flatnonzero(data == ord("\n")) + 1]))
-    characters = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
-    long = np.diff(characters[lines]) > long_line
-    ends = np.flatnonzero((data[1:] == ord(" ")) & np.isin(data[:-1], list(b".!?"))) + 2
-    ends = ends[long[np.searchsorted(lines, ends - 1, side="right") - 1]] if len(long) else ends
-    return np.unique(np.concatenate([lines, ends]))
+    lines = np.flatnonzero(data == ord("\n")) + 1
+    sentences = np.flatnonzero((data[1:] == ord(" ")) & np.isin(data[:-1], list(b".!?"))) + 2
+    return np.unique(np.concatenate([offsets, lines, sentences]))
+
+
+def _runs(hashes: np.ndarray, starts: np.ndarray, within: np.ndarray, width: int, kind: int) -> pa.Array:
+    """A hash of the `width` words from each of `starts` on, NULL where `within` is false.
+    Runs of another `kind` have other hashes."""
+    starts = np.where(within, starts, 0)
+    padded = np.concatenate([hashes, np.zeros(width, dtype=U64)])
+    out = np.full(len(starts), kind, dtype=U64)
+    for k in range(width):
+        out = mix(out * U64(0x9E3779B97F4A7C15) + padded[starts + k])
+    return pa.array(out.view(np.int64), mask=~within)
 
 
 def _signed(docs: DataFrame, settings: Settings, texts: bool = False) -> DataFrame:
     """`doc_id`, `paragraph` (its number in the text, from 0), `id` (a hash of its shingle
-    set) and `bands`, or with `texts` its `text`, of every paragraph with enough words."""
+    set) and `bands`, or with `texts` its `text`, of every paragraph with enough words.
+
+    Without `texts` also the shorter ones, without `bands`: their `id` is a hash of the run of
+    words that starts with them, and `ending` one of the run that ends with them."""
     matching = settings.matching()
+    least = settings.least_words
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, _, data, offsets in text_chunks(batch.column(1)):
-                cuts = _cuts(data, offsets, settings.long_line)
+                cuts = _cuts(data, offsets)
                 words = Words(data, cuts, NON_BLANK)
+                every, starts, ends = words.hashes(), words.bounds[:-1], words.bounds[1:]
                 row = np.searchsorted(offsets, cuts[:-1], side="right") - 1
-                number = np.arange(len(row)) - np.searchsorted(cuts, offsets[row])
-                enough = np.flatnonzero(np.diff(words.bounds) >= settings.least_words)
-                found, bounds = distinct(*shingles(words.hashes(), words.bounds, settings.shingle_words))
-                hashes, full, _, keys = minhash.sign_sets(found, bounds, matching)
+                number = (np.arange(len(row)) - np.searchsorted(cuts, offsets[row])).astype(np.int32)
+                place = lambda at: [batch.column(0).take(pa.array(first + row[at])), pa.array(number[at])]
+                sizes = ends - starts
+                enough = np.flatnonzero(sizes >= least)
+                bounds = np.concatenate([[0], np.cumsum(sizes[enough])])
+                found, bounds = distinct(*shingles(every[np.repeat(sizes >= least, sizes)], bounds, settings.shingle_words))
+                hashes, _, _, keys = minhash.sign_sets(found, bounds, matching)
+                hashes = pa.array(hashes.view(np.int64))
                 if texts:
                     last = pa.array([data[cuts[i] : cuts[i + 1]].tobytes() for i in enough], type=pa.binary()).cast(pa.string())
-                else:
-                    keys = keys[np.searchsorted(full, enough)]
-                    last = pa.ListArray.from_arrays(pa.array(np.arange(len(enough) + 1, dtype=np.int32) * matching.bands), pa.array(keys.view(np.int64).ravel()))
+                    yield pa.RecordBatch.from_arrays([*place(enough), hashes, last], names=["doc_id", "paragraph", "id", "text"])
+                    continue
+                bands = pa.ListArray.from_arrays(pa.array(np.arange(len(enough) + 1, dtype=np.int32) * matching.bands), pa.array(keys.view(np.int64).ravel()))
+                names = ["doc_id", "paragraph", "id", "ending", "bands"]
+                yield pa.RecordBatch.from_arrays([*place(enough), hashes, pa.nulls(len(enough), pa.int64()), bands], names=names)
+                # Runs stay inside their document.
+                text_starts, text_ends = (words.bounds[np.searchsorted(cuts, offsets[row + k])] for k in (0, 1))
+                opens, closes = starts + least <= text_ends, ends - least >= text_starts
+                short = np.flatnonzero((sizes > 0) & (sizes < least) & (opens | closes))
+                opening = _runs(every, starts[short], opens[short], least, 1)
+                ending = _runs(every, ends[short] - least, closes[short], least, 2)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(first + row[enough])), pa.array(number[enough].astype(np.int32)), pa.array(hashes[enough].view(np.int64)), last],
-                    names=["doc_id", "paragraph", "id", "text" if texts else "bands"],
+                    [*place(short), pc.coalesce(opening, ending), pc.coalesce(ending, opening), pa.nulls(len(short), bands.type)], names=names
                 )
 
     columns = docs.select(F.col("doc_id").cast("long"), "text")
-    return columns.mapInArrow(sign, f"doc_id long, paragraph int, id long, {'text string' if texts else 'bands array<long>'}")
+    return columns.mapInArrow(sign, f"doc_id long, paragraph int, id long, {'text string' if texts else 'ending long, bands array<long>'}")
 
 
 def _candidates(docs: DataFrame, places: DataFrame, settings: Settings) -> DataFrame:
@@ -96,7 +122,7 @@ def _candidates(docs: DataFrame, places: DataFrame, settings: Settings) -> DataF
     shared = members.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low <> high").select("key")
     found = kept(members.join(broadcast_if_small(kept(shared), BROADCAST_ROWS), "key", "left_semi").select("id").distinct())
     # Each text is read at its first place only, however often it repeats.
-    first = places.select("id", "doc_id", "paragraph").join(broadcast_if_small(found, BROADCAST_ROWS), "id", "left_semi")
+    first = places.where("bands is not null").select("id", "doc_id", "paragraph").join(broadcast_if_small(found, BROADCAST_ROWS), "id", "left_semi")
     first = kept(first.groupBy("id").agg(F.min(F.struct("doc_id", "paragraph")).alias("at")).select("id", "at.*"))
     holders = broadcast_if_small(kept(first.select("doc_id").distinct()), BROADCAST_ROWS)
     texts = _signed(docs.join(holders, "doc_id", "left_semi"), settings, texts=True)
@@ -108,7 +134,8 @@ def repeated_paragraphs(docs: DataFrame, settings: Settings = Settings()) -> Dat
 
     Returns `doc_id`, `paragraph`, `cluster` (one number for all paragraphs that belong
     together), `first_doc_id` and `removed`: false for the first paragraph of the cluster
-    by doc_id and place, true for the others.  NULL and empty texts have no paragraphs.
+    by doc_id and place, true for the others.  A short paragraph is in the cluster of a run
+    of words that it starts or ends.  NULL and empty texts have no paragraphs.
     Rows that share a doc_id count as one document; rows without one, which no result
     could name, take no part.
     """
@@ -116,11 +143,19 @@ def repeated_paragraphs(docs: DataFrame, settings: Settings = Settings()) -> Dat
     places = kept(_signed(docs, settings))
     texts = kept(_candidates(docs, places, settings))
     near = broadcast_if_small(kept(minhash.linked_ids(texts, settings.matching())), BROADCAST_ROWS)
-    places = places.select("doc_id", "paragraph", "id").join(near, "id", "left").select("doc_id", "paragraph", F.coalesce("component", "id").alias("cluster"))
-    clusters = places.groupBy("cluster").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last_doc_id"), F.min(F.struct("doc_id", "paragraph")).alias("first"))
+    cluster = F.coalesce("component", "id")
+    places = places.select("doc_id", "paragraph", "id", "ending").join(near, "id", "left").select("doc_id", "paragraph", cluster.alias("cluster"), F.coalesce("ending", cluster).alias("ending"))
+    members = places.select("doc_id", "paragraph", F.explode(F.array_distinct(F.array("cluster", "ending"))).alias("cluster"))
+    clusters = members.groupBy("cluster").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last_doc_id"))
     clusters = broadcast_if_small(kept(clusters.where("first_doc_id <> last_doc_id").drop("last_doc_id")), BROADCAST_ROWS)
-    removed = F.struct("doc_id", "paragraph") != F.col("first")
-    return places.join(clusters, "cluster").select("doc_id", "paragraph", "cluster", "first_doc_id", removed.alias("removed"))
+    firsts = members.join(clusters, "cluster").where("doc_id = first_doc_id").groupBy("cluster", "first_doc_id").agg(F.min("paragraph").alias("first"))
+    firsts = broadcast_if_small(kept(firsts), BROADCAST_ROWS)
+    # Of the two runs of a short paragraph, the one found earlier counts.
+    by_start = firsts.select("cluster", F.struct("first_doc_id", "first", F.lit(1).alias("run"), "cluster").alias("start"))
+    by_end = firsts.select(F.col("cluster").alias("ending"), F.struct("first_doc_id", "first", F.lit(2).alias("run"), "cluster").alias("end"))
+    found = places.join(by_start, "cluster", "left").join(by_end, "ending", "left").select("doc_id", "paragraph", F.least("start", "end").alias("in"))
+    removed = (F.col("doc_id") != F.col("in.first_doc_id")) | (F.col("paragraph") != F.col("in.first"))
+    return found.where("in is not null").select("doc_id", "paragraph", "in.cluster", "in.first_doc_id", removed.alias("removed"))
 
 
 def without_repeats(docs: DataFrame, settings: Settings = Settings()) -> DataFrame:
@@ -128,6 +163,6 @@ def without_repeats(docs: DataFrame, settings: Settings = Settings()) -> DataFra
     in_doc, gone = free_name(docs, "in_doc"), free_name(docs, "gone")
     removed = repeated_paragraphs(docs, settings).where("removed").groupBy(F.col("doc_id").alias(in_doc)).agg(F.collect_set("paragraph").alias(gone))
     joined = docs.join(removed, F.col("doc_id") == F.col(in_doc), "left")
-    left = F.filter(_pieces(F.col("text"), settings), lambda piece, i: ~F.array_contains(gone, i))
+    left = F.filter(_pieces(F.col("text")), lambda piece, i: ~F.array_contains(gone, i))
     text = F.when(F.col(gone).isNull(), F.col("text")).otherwise(F.array_join(left, ""))
     return joined.withColumn("text", text).select(*[F.col(f"`{c}`") for c in docs.columns])

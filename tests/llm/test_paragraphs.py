@@ -20,15 +20,37 @@ def test_repeated_passages(spark, documents):
     docs = documents(rows)
     got = paragraphs.repeated_paragraphs(docs).collect()
     assert {r.doc_id for r in got} == {100, 101, 102, 103, 104}
-    assert {(r.doc_id, r.paragraph) for r in got if not r.removed} == {(100, 1), (102, 2), (102, 3), (102, 4), (102, 5), (102, 6)}
-    assert {r.doc_id for r in got if r.first_doc_id == 102} == {102, 103, 104}
+    assert {(r.doc_id, r.paragraph) for r in got if not r.removed} == {(100, 1), (100, 2), (102, 4), (102, 5), (102, 6)}
+    assert {r.doc_id for r in got if r.first_doc_id == 100} == {100, 101, 102, 103, 104}
+    assert {r.doc_id for r in got if r.first_doc_id == 102} == {102, 103}
     left = {r.doc_id: r.text for r in paragraphs.without_repeats(docs).collect()}
     texts = dict(rows)
-    assert all(left[i] == texts[i] for i in texts if i not in (101, 103, 104))
+    assert all(left[i] == texts[i] for i in texts if i not in (101, 102, 103, 104))
+    assert left[102] == texts[102].replace(" ".join(passage[:2]) + " ", "")
     assert left[101] == texts[101].replace(" ".join(passage[:2]) + "\n", "") and left[104] == ""
     assert not any(s in left[103] for s in passage) and left[103].endswith("End.")
 
 
+def test_passages_are_found_wherever_they_stand(documents):
+    rng = random.Random(7)
+    say = lambda n: " ".join(f"w{rng.randrange(99999)}" for _ in range(n)) + "."
+    # A passage of long sentences alone on its line, inside a short line and inside a long one.
+    whole = f"{say(15)} {say(14)} {say(16)} {say(12)}"
+    # One of short sentences, and one of short lines.
+    short, lines = " ".join(say(4) for _ in range(13)), "\n".join(say(5) for _ in range(11))
+    before, after = say(11), say(3)
+    rows = [(1, whole), (2, f"{before} {whole} {after}"), (3, f"{say(90)} {whole} {say(3)}")]
+    rows += [(4, f"{say(3)} {short} {say(20)}"), (5, f"{say(12)}\n{say(2)} {short} {say(2)} {say(9)}")]
+    rows += [(6, f"{say(3)}\n{lines}\n{say(3)}"), (7, f"{say(30)}\n{lines}\n{say(4)} {say(7)}")]
+    # Short sentences that repeat alone say nothing.
+    rows += [(8, f"{after} {say(20)}"), (9, f"{say(20)} {after}")]
+    left = {r.doc_id: r.text for r in paragraphs.without_repeats(documents(rows)).collect()}
+    texts = dict(rows)
+    assert all(left[i] == texts[i] for i in (1, 4, 6, 8, 9))
+    assert left[2] == f"{before} {after}"
+    assert left[3] == texts[3].replace(whole + " ", "") and left[5] == texts[5].replace(short + " ", "") and left[7] == texts[7].replace(lines + "\n", "")
+
+
 def test_empty_table(documents):
     assert paragraphs.repeated_paragraphs(documents([])).count() == 0
 
@@ -37,12 +59,11 @@ def test_both_ways_of_cutting_agree(spark):
     """Places found in the bytes of a text are those at which `without_repeats` cuts it."""
     long = "Ä ß. " * 100
     texts = ["", "\n", "a\nb", "a\n\n b. c", long, f"x\n{long}\ny! z", long[:398] + ".\n. .", f"{long[:395]}é. é\n", ". ", "é" * 399 + "\n", "é" * 398 + ". b"]
-    settings = paragraphs.Settings()
     df = spark.createDataFrame(list(enumerate(texts)), "i int, text string")
-    want = {r.i: [p for p in r.pieces if p] for r in df.select("i", paragraphs._pieces(df.text, settings).alias("pieces")).collect()}
+    want = {r.i: [p for p in r.pieces if p] for r in df.select("i", paragraphs._pieces(df.text).alias("pieces")).collect()}
     data = np.frombuffer("".join(texts).encode(), dtype=np.uint8)
     offsets = np.cumsum([0] + [len(t.encode()) for t in texts])
-    cuts = paragraphs._cuts(data, offsets, settings.long_line)
+    cuts = paragraphs._cuts(data, offsets)
     for i, (start, end) in enumerate(zip(offsets, offsets[1:])):
         inside = cuts[(cuts >= start) & (cuts <= end)]
         assert [data[a:b].tobytes().decode() for a, b in zip(inside, inside[1:])] == want[i]
