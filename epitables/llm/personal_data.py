@@ -8,7 +8,8 @@ the corpus tells how much a nearby term reveals of it:
     disclosure = PMI(identifier; term) / information(identifier)
 
 which is 1 when the term occurs only with the identifier and 0 when it is independent of
-it.  Terms above a threshold are marked in the texts that hold the identifier.
+it.  Terms above a threshold are marked wherever they stand in the texts that hold the
+identifier.
 """
 
 from __future__ import annotations
@@ -100,37 +101,38 @@ def term_hashes(terms: list[str]) -> np.ndarray:
     return np.concatenate(parts) if parts else np.empty(0, dtype=U64)
 
 
-_FOUND = "doc_id long, text_hash long, found array<struct<kind:string,start:int,end:int>>, near array<struct<identifier:long,context:long,term:long,start:int,end:int>>"
+_FOUND = "doc_id long, text_hash long, found array<struct<kind:string,start:int,end:int>>, held array<long>, near array<struct<identifier:long,context:long,term:long>>"
 
 
 def _scan(docs: DataFrame, settings: Settings) -> DataFrame:
-    """Identifiers of every text, and the terms near each."""
+    """Identifiers of every text, their hashes (`held`), and the terms near each."""
 
-    def one(text: str) -> tuple[list[dict], list[dict]]:
+    def one(text: str) -> tuple[list[dict], list[int], list[dict]]:
         spans = [(kind, a, b) for kind, list_ in identifiers(text).items() for a, b in list_]
         taken = sorted((a, b) for _, a, b in spans)
+        held = term_hashes(["x" + re.sub(r"[^A-Za-z0-9]", "x", text[a:b]) for _, a, b in spans]).view(np.int64).tolist()
         near, terms = [], []
-        for _, a, b in spans:
+        for who, (_, a, b) in zip(held, spans):
             left, right = max(0, a - settings.reach), b + settings.reach
             around = [m for m in _TERM.finditer(text, left, right) if not any(x < m.end() and m.start() < y for x, y in taken)]
             # Words cut by the edges of the window are left out.
             around = [m for m in around if (m.start() > left or not left) and (m.end() < right or right >= len(text))]
             if around:
-                who, where = term_hashes(["x" + re.sub(r"[^A-Za-z0-9]", "x", text[a:b]), "x".join(m[0] for m in around)]).view(np.int64)
-                near += [{"identifier": int(who), "context": int(where), "start": m.start(), "end": m.end()} for m in around]
+                where = int(term_hashes(["x".join(m[0] for m in around)]).view(np.int64)[0])
+                near += [{"identifier": who, "context": where} for _ in around]
                 terms += [m[0] for m in around]
         for row, term in zip(near, term_hashes(terms).view(np.int64)):
             row["term"] = int(term)
-        return [{"kind": k, "start": a, "end": b} for k, a, b in spans], near
+        return [{"kind": k, "start": a, "end": b} for k, a, b in spans], held, near
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         span = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
-        term = pa.list_(pa.struct([("identifier", pa.int64()), ("context", pa.int64()), ("term", pa.int64()), ("start", pa.int32()), ("end", pa.int32())]))
+        term = pa.list_(pa.struct([("identifier", pa.int64()), ("context", pa.int64()), ("term", pa.int64())]))
         for batch in batches:
             rows = [one(t.as_py() or "") for t in batch.column(2)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array([r[0] for r in rows], type=span), pa.array([r[1] for r in rows], type=term)],
-                names=["doc_id", "text_hash", "found", "near"],
+                [batch.column(0), batch.column(1), pa.array([r[0] for r in rows], type=span), pa.array([r[1] for r in rows], type=pa.list_(pa.int64())), pa.array([r[2] for r in rows], type=term)],
+                names=["doc_id", "text_hash", "found", "held", "near"],
             )
 
     return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").mapInArrow(scan, _FOUND)
@@ -183,6 +185,18 @@ def disclosing_terms(docs: DataFrame, scanned: DataFrame, settings: Settings = S
     return joined.where(F.col("disclosure") >= settings.threshold).select("identifier", "term", "disclosure")
 
 
+def _occurrences(text: pa.Array, terms: pa.Array) -> pa.Array:
+    """Spans of all occurrences of the terms (hashes) in each text, outside its identifiers."""
+    out = []
+    for whole, wanted in zip(text.to_pylist(), terms.to_pylist()):
+        words = list(_TERM.finditer(whole))
+        hits = np.flatnonzero(np.isin(term_hashes([m[0] for m in words]).view(np.int64), np.array(wanted, dtype=np.int64)))
+        taken = [span for spans in identifiers(whole).values() for span in spans]
+        spans = [words[i].span() for i in hits]
+        out.append([{"start": a, "end": b} for a, b in spans if not any(x < b and a < y for x, y in taken)])
+    return pa.array(out, type=pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))
+
+
 def find_personal_data(docs: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """Personal data of every row of `docs`.
 
@@ -192,11 +206,14 @@ def find_personal_data(docs: DataFrame, settings: Settings = Settings()) -> Data
     """
     scanned = kept(_scan(docs, settings))
     revealing = broadcast_if_small(kept(disclosing_terms(docs, scanned, settings)), BROADCAST_ROWS)
-    near = scanned.where(F.size("near") > 0).select("doc_id", "text_hash", F.explode("near").alias("n")).select("doc_id", "text_hash", "n.*")
-    spans = near.join(revealing, ["identifier", "term"]).groupBy(F.col("doc_id").alias("in_doc"), F.col("text_hash").alias("in_text")).agg(
-        F.array_sort(F.collect_set(F.struct("start", "end"))).alias("terms")
-    )
-    spans = broadcast_if_small(kept(spans), BROADCAST_ROWS // 10)
+    holders = scanned.where(F.size("held") > 0).select(F.col("doc_id").alias("in_doc"), F.col("text_hash").alias("in_text"), F.explode("held").alias("identifier"))
+    holders = holders.join(revealing, "identifier").groupBy("in_doc", "in_text").agg(F.collect_set("term").alias("wanted"))
+    holders = broadcast_if_small(kept(holders), BROADCAST_ROWS)
+    # Only the texts that hold such an identifier are read again.
+    holds = F.col("doc_id").eqNullSafe(F.col("in_doc")) & (F.xxhash64("text") == F.col("in_text"))
+    occurrences = F.arrow_udf(_occurrences, "array<struct<start:int,end:int>>")
+    spans = docs.select("doc_id", "text").join(holders, holds).select("in_doc", "in_text", occurrences("text", "wanted").alias("terms"))
+    spans = broadcast_if_small(kept(spans.dropDuplicates(["in_doc", "in_text"])), BROADCAST_ROWS // 10)
     same = F.col("doc_id").eqNullSafe(F.col("in_doc")) & (F.col("text_hash") == F.col("in_text"))
     none = F.array().cast("array<struct<start:int,end:int>>")
     return scanned.join(spans, same, "left").select("doc_id", "text_hash", "found", F.coalesce("terms", none).alias("terms"))

@@ -53,5 +53,20 @@ def test_revealing_terms(spark, documents):
     assert clean[2003] == "Zanthony wrote [email] today"
 
 
+def test_revealing_terms_far_from_the_identifier(spark, documents):
+    rng = random.Random(10)
+    say = lambda n: " ".join(rng.choice(["the", "of", "and", "tree", "river", "stone"]) for _ in range(n))
+    rows = [(i, say(30)) for i in range(300)]
+    rows += [(1000 + i, f"{say(8)} Quillibert {say(2)} q@mail.example {say(9)}") for i in range(5)]
+    # Named again far away, and never beside the address.
+    rows += [(2000, f"QUILLIBERT {say(60)} Quillibert {say(2)} q@mail.example {say(60)} Quillibert."), (2001, f"Quillibert {say(60)} q@mail.example")]
+    docs = documents(rows)
+    texts = dict(rows)
+    found = {r.doc_id: [texts[r.doc_id][s.start : s.end] for s in r.terms] for r in personal_data.find_personal_data(docs).collect()}
+    assert found[2000] == ["QUILLIBERT", "Quillibert", "Quillibert"] and found[2001] == ["Quillibert"] and found[1000] == ["Quillibert"]
+    clean = {r.doc_id: r.text for r in personal_data.sanitised(docs).collect()}
+    assert not any("quillibert" in clean[i].lower() for i in (2000, 2001))
+
+
 def test_empty_table(documents):
     assert personal_data.find_personal_data(documents([])).count() == 0
