@@ -30,6 +30,12 @@ def _words(text: Column, gap: str = _GAP) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), f"{gap}+"), "")
 
 
+def _lower(text: Column) -> Column:
+    """Lower case that is the same for a word alone and inside a text: that of the capital
+    sigma would depend on the letters around it."""
+    return F.lower(F.replace(text, F.lit("Σ"), F.lit("σ")))
+
+
 def _run(words: Column, at: Column, length: Column | int, most: int) -> Column:
     """The `length` (at most `most`) words from position `at`.
 
@@ -77,14 +83,14 @@ def window_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORD
             F.array().cast(windows.schema["items"].dataType).alias("items"),
         ).where(F.lit(False))
 
-    # `lower` changes letters beyond A-Z too: it can only add candidates, which the
+    # `_lower` changes letters beyond A-Z too: it can only add candidates, which the
     # comparison below drops, and is much cheaper than translating A-Z alone.
-    words = docs.select("doc_id", "text_hash", _words(F.lower("text")).alias("words"))
+    words = docs.select("doc_id", "text_hash", _words(_lower(F.col("text"))).alias("words"))
     found, wanted = [], []
     for n in lengths:
         size, step = _anchor(n)
         found.append(_grams(F.col("words"), size, step, n))
-        own = windows.where(F.col("length") == n).select(F.transform("run", lambda w: F.lower(w)).alias("run"))
+        own = windows.where(F.col("length") == n).select(F.transform("run", _lower).alias("run"))
         wanted.append(own.select(F.lit(n).alias("length"), F.explode(_grams(F.col("run"), size, 1, n)["gram"]).alias("gram")))
     anchors = wanted[0]
     for more in wanted[1:]:

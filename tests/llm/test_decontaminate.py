@@ -27,6 +27,14 @@ def by_hand(docs, items, window=10):
     return out
 
 
+def test_greek_capitals_joined_by_full_stops(spark, documents):
+    # Alone, the lower case of each word ends with another letter than inside the text.
+    text = ".".join(f"{c}ΑΣ" for c in "ΒΓΔΖΘΚΛΜΝΞΠΡ")
+    benchmark = spark.createDataFrame([(1, text)], "item_id long, text string")
+    [row] = decontaminate.contamination(documents([(1, text)]), benchmark).collect()
+    assert (row.n_words, row.n_hit) == (12, 12)
+
+
 def test_every_hit_word_and_item_is_found(spark, documents):
     rng = random.Random(5)
     vocabulary = [f"w{i}" for i in range(40)] + ["Été", "ß", "straße", "7"]
