@@ -45,3 +45,18 @@ def one_row_each(df: DataFrame, keys: list[str], broadcast_rows: int) -> DataFra
         return df
     repeated = broadcast_if_small(repeated, broadcast_rows)
     return df.join(repeated, keys, "left_anti").unionByName(df.join(repeated, keys, "left_semi").dropDuplicates(keys))
+
+
+def with_values(rows: DataFrame, values: DataFrame, key: str, heavy_rows: int = 10_000) -> DataFrame:
+    """Give every row of `rows` the further columns of `values`, which has one row for each
+    value of `key` (NULL is one too) and says in `n_rows` how many rows have it.
+
+    Keys with over `heavy_rows` rows are few, the number of rows / `heavy_rows` at most:
+    they are broadcast, so that their rows stay where they are.  The others are joined by
+    a shuffle, in which no task meets a large group."""
+    values = kept(values.withColumnRenamed(key, "other_key"))
+    same = F.col(key).eqNullSafe(F.col("other_key"))
+    heavy = F.broadcast(values.where(F.col("n_rows") > heavy_rows))
+    found = rows.join(heavy, same)
+    rest = rows.join(heavy, same, "left_anti").join(values.where(F.col("n_rows") <= heavy_rows), same)
+    return found.union(rest).drop("other_key", "n_rows")

@@ -3,12 +3,28 @@ with its production parameters."""
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epitables.llm import decontaminate, graph_index, main_text, minhash, mixing, paragraphs, personal_data, sharding, toxicity, url_filter
+from epitables.llm import (
+    decontaminate,
+    divergence,
+    graph_index,
+    main_text,
+    minhash,
+    mixing,
+    paragraphs,
+    personal_data,
+    sharding,
+    simhash,
+    toxicity,
+    url_filter,
+    vector_codes,
+)
+from epitables.llm.frames import kept, with_values
 
 # Labels of documents with this remainder of crc32(doc_id as text) modulo 3 stay unused
 # in training, for measuring the classifier.
@@ -98,3 +114,26 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every page."""
     pages = main_text.extract_text(table(spark, data_dir, "pages").select("page_id", "url", "html"))
     return pages.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def similar_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SimHash fingerprint of every document, and the group of those within three bits."""
+    found = simhash.near_duplicates(table(spark, data_dir, "documents"))
+    return found.select("doc_id", F.format_string("%016x", "fingerprint").alias("fingerprint"), F.col("component").alias("component_id"))
+
+
+def vector_codes_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A 16-part code of every vector, its error and that of all vectors with its label, and
+    a digest of the codebooks."""
+    vectors = vector_codes.whole_vectors(table(spark, data_dir, "embeddings"))
+    books = vector_codes.fit(vectors)
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    coded = kept(vectors.select("vec_id", "label", vector_codes.encoded(F.col("embedding"), books).alias("c")).select("vec_id", "label", "c.*"))
+    by_label = coded.groupBy("label").agg(F.sum("error").alias("label_error"), F.count(F.lit(1)).alias("n_rows"))
+    return with_values(coded, by_label, "label").select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the words of each language's sources differ from each other, and the words
+    that set each source apart from its language."""
+    return divergence.audit(table(spark, data_dir, "documents"))
