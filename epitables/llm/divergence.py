@@ -14,7 +14,6 @@ and come before.  The skybands are merged, and the exact values rank what is lef
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -25,15 +24,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from epitables.llm.frames import broadcast_if_small, kept
+from epitables.llm.hashing import LETTERS, LOWER, U64, Words, mix, text_chunks
 
 GROUP = ["lang", "source"]
 BROADCAST_ROWS = 100_000
-# Terms are maximal runs of letters A-Z, a-z and non-ASCII characters; A-Z counts as a-z.
-_LETTERS = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
-# Different terms that a task counts before it writes them, and rows that it collects
-# before it cuts them to the skyband.
-_COUNTED_AT_ONCE = 500_000
-_CUT_AT_ONCE = 200_000
+# Rows that a task collects before it cuts them to the skyband.
+_CUT_AT_ONCE = 500_000
 
 
 @dataclass(frozen=True)
@@ -45,32 +41,43 @@ class Settings:
     top: int = 200
 
 
+def _cut_out(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The pieces of the UTF-8 bytes `data` as strings, A-Z in lower case."""
+    offsets = np.concatenate([[0], np.cumsum(ends - starts)])
+    at = np.repeat(starts - offsets[:-1], ends - starts) + np.arange(offsets[-1])
+    return pa.StringArray.from_buffers(len(starts), pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(LOWER[data[at]]))
+
+
 def _counted(docs: DataFrame) -> DataFrame:
     """`lang`, `source`, `term`, `n` (occurrences) and `docs` (documents with it), in several
-    rows where several tasks met the term."""
+    rows where several pieces of the table have the term.  Terms are maximal runs of letters
+    A-Z, a-z and non-ASCII characters; A-Z counts as a-z."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        terms, in_docs = {}, {}
-
-        def rows() -> pa.RecordBatch:
-            columns = [[], [], [], [], []]
-            for (lang, source), found in terms.items():
-                for column, values in zip(columns, ([lang] * len(found), [source] * len(found), found.keys(), found.values(), map(in_docs[lang, source].get, found))):
-                    column.extend(values)
-            types = [pa.string(), pa.string(), pa.binary(), pa.int64(), pa.int64()]
-            arrays = [pa.array(c, type=t) for c, t in zip(columns, types)]
-            arrays[2] = arrays[2].cast(pa.string())
-            return pa.RecordBatch.from_arrays(arrays, names=["lang", "source", "term", "n", "docs"])
-
         for batch in batches:
-            for lang, source, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
-                words = text.as_buffer().to_pybytes().translate(_LETTERS).split()
-                terms.setdefault((lang, source), Counter()).update(words)
-                in_docs.setdefault((lang, source), Counter()).update(set(words))
-            if sum(map(len, terms.values())) > _COUNTED_AT_ONCE:
-                yield rows()
-                terms, in_docs = {}, {}
-        yield rows()
+            lang, source = (batch.column(k).dictionary_encode() for k in (0, 1))
+            group = lang.indices.to_numpy().astype(U64) * U64(len(source.dictionary)) + source.indices.to_numpy().astype(U64)
+            for first, end, data, offsets in text_chunks(batch.column(2)):
+                words = Words(data, offsets, LETTERS)
+                doc = np.repeat(np.arange(first, end), np.diff(words.bounds))
+                key = mix(words.hashes() + mix(group + U64(1))[doc])
+                order = np.argsort(key, kind="stable")
+                key, doc = key[order], doc[order]
+                new = np.ones(len(key), dtype=bool)
+                new[1:] = key[1:] != key[:-1]
+                new_doc = new.copy()
+                new_doc[1:] |= doc[1:] != doc[:-1]
+                begins = np.flatnonzero(new)
+                one = order[begins]
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        *(batch.column(k).take(pa.array(doc[begins])) for k in (0, 1)),
+                        _cut_out(data, words.starts[one], words.ends[one]),
+                        pa.array(np.diff(np.append(begins, len(key)))),
+                        pa.array(np.add.reduceat(new_doc, begins, dtype=np.int64) if len(begins) else begins),
+                    ],
+                    names=["lang", "source", "term", "n", "docs"],
+                )
 
     return docs.mapInArrow(count, "lang string, source string, term string, n long, docs long")
 
@@ -83,13 +90,15 @@ def skyband(n: np.ndarray, n_lang: np.ndarray, place: np.ndarray, top: int) -> n
     Whoever is dominated by `top` terms is so by `top` terms of the skyband, so in an order
     with dominating terms first, each is compared with the skyband so far only."""
     order = np.lexsort((place, n_lang, -n))
-    kept_ones = order[:0]
-    for at in range(0, len(order), 512):
-        new = order[at : at + 512]
-        others = np.concatenate([kept_ones, new])
-        beaten = (n[others] >= n[new][:, None]) & (n_lang[others] <= n_lang[new][:, None]) & (place[others] < place[new][:, None])
-        kept_ones = np.concatenate([kept_ones, new[beaten.sum(axis=1) < top]])
-    return kept_ones
+    n, n_lang, place = (np.unique(x[order], return_inverse=True)[1].astype(np.int32) for x in (n, n_lang, place))
+    found = np.empty(0, dtype=np.int64)
+    for at in range(0, len(order), 256):
+        new = np.arange(at, min(at + 256, len(order)))
+        # Those found so far have no lower counts `n`; the new ones are compared in that, too.
+        beaten = np.count_nonzero((n_lang[found] <= n_lang[new][:, None]) & (place[found] < place[new][:, None]), axis=1)
+        beaten += np.count_nonzero((n[new] >= n[new][:, None]) & (n_lang[new] <= n_lang[new][:, None]) & (place[new] < place[new][:, None]), axis=1)
+        found = np.concatenate([found, new[beaten < top]])
+    return order[found]
 
 
 def _skybands(terms: DataFrame, top: int) -> DataFrame:

@@ -18,10 +18,11 @@ _BASE = 0x9E3779B97F4A7C15 | 1
 _CHUNK_BYTES = 1 << 20
 
 _SPACE = {0x20, *range(0x09, 0x0E)}
-# Everything but blanks; and letters, digits and non-ASCII characters only.
+# Everything but blanks; letters, digits and non-ASCII characters; and these without digits.
 NON_BLANK = np.array([b not in _SPACE for b in range(256)])
 ALPHANUMERIC = np.array([b >= 0x80 or chr(b).isalnum() for b in range(256)])
-_LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], dtype=np.uint8)
+LETTERS = np.array([b >= 0x80 or chr(b).isalpha() for b in range(256)])
+LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], dtype=np.uint8)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -33,7 +34,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> U64(31))
 
 
-_BYTE_VALUE = mix(np.arange(1, 257, dtype=U64) * U64(_BASE))[_LOWER]
+_BYTE_VALUE = mix(np.arange(1, 257, dtype=U64) * U64(_BASE))[LOWER]
 
 
 @lru_cache(maxsize=2)
