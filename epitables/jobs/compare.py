@@ -18,6 +18,10 @@ from epitables.operators.records import as_of
 from epitables.plans.release import distinct_release_records, statistic_tables
 
 
+# Adjusted p-value below which a changed cell is explained record by record.
+SIGNIFICANT = 0.05
+
+
 def _skellam_sql(new: str, old: str) -> str:
     """Two-sided Skellam p-value as a DuckDB expression, by the same 64-point
     saddle-point inversion as the Spark column."""
@@ -178,6 +182,19 @@ ranked AS (
 _COMPARISON_OUT = "new, old, stat_type, stat_value, p_value, column_name, p_value_bh"
 
 
+def adjusted_comparison_sql(new: str, old: str, keys: list[str], column: str) -> str:
+    """The last CTEs and the query that compare a count of the tables `new` and `old`."""
+    return f"""
+cells AS (
+  SELECT {", ".join(keys)}, n.{column}::DOUBLE AS new, o.{column}::DOUBLE AS old, '{compare.COUNT_DIFF}' AS stat_type,
+         (n.{column} - o.{column})::DOUBLE AS stat_value, {_skellam_sql(f"n.{column}", f"o.{column}")} AS p_value,
+         '{column}' AS column_name
+  FROM {new} n JOIN {old} o USING ({", ".join(keys)})
+), {_ADJUST}
+SELECT {", ".join(keys)}, {_COMPARISON_OUT} FROM adjusted
+"""
+
+
 def _compare_one_sql(table: str) -> str:
     ctes, cells = _cells_sql(table)
     keys = ", ".join(compare.TABLE_SPECS[table].keys)
@@ -282,6 +299,31 @@ def compare_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _compare_one(spark, data_dir, "incidence_counts")
 
 
+# Records that a flagged cell counts now but not in the previous release.  That release holds
+# a part of today's records, so none were removed.
+RECORDS_BEHIND_FLAGGED_CELLS_SQL = _INCIDENCE + """
+, late AS (
+  SELECT DISTINCT record_id, yoi, sex, region, agegroup, diagnosis_date, registered_at,
+         unnest([entity_level_10, entity_level_20, entity_level_30]) AS entity
+  FROM tumour_records WHERE excl_imp_total = 0 AND registered_at >= TIMESTAMPTZ '2022-01-01 00:00:00+00'
+)
+SELECT DISTINCT a.yoi, a.sex, a.region, a.agegroup, a.entity, record_id, 'added' AS change, diagnosis_date,
+       registered_at::TIMESTAMP AS registered_at
+FROM adjusted a JOIN late l ON l.yoi = a.yoi AND l.sex = a.sex AND l.agegroup = a.agegroup AND l.entity = a.entity
+                            AND (a.region = 10 OR a.region = l.region)
+WHERE p_value_bh < 0.05
+"""
+
+
+def records_behind_flagged_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records that explain every significantly changed cell of the incidence comparison."""
+    records = load(spark, data_dir, "tumour_records")
+    return compare.records_behind_cells(
+        compare_counts(spark, data_dir).where(F.col("p_value_bh") < SIGNIFICANT),
+        records, as_of(records, PREVIOUS_RELEASE_CUTOFF), SETTINGS,
+    )
+
+
 def compare_prevalence_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prevalent patient counts of the two releases per stratum, tested like incidence."""
     return _compare_one(spark, data_dir, "prevalence_by_age")

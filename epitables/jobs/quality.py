@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from epitables.jobs.common import SETTINGS, load, written_table
 from epitables.operators import quality
@@ -50,6 +51,27 @@ SELECT g.sex, g.period_5, g.entity, g.region, coalesce(c.n, 0)::BIGINT AS no_cas
 FROM grid g LEFT JOIN c USING (sex, period_5, entity, region) LEFT JOIN d USING (sex, period_5, entity, region)
 """
 
+# The same by year of diagnosis; sub-regions begin in 2000.
+QUALITY_GENERAL_BY_YEAR_SQL = """
+WITH rec AS (
+  SELECT DISTINCT record_id, yoi, sex, region, bod, entity_level_10, entity_level_20, entity_level_30
+  FROM tumour_records WHERE excl_imp_total = 0
+), ent AS (SELECT DISTINCT * EXCLUDE (entity_level_10, entity_level_20, entity_level_30),
+                  unnest([entity_level_10, entity_level_20, entity_level_30]) AS entity FROM rec),
+c AS (
+  SELECT yoi, sex, entity, r AS region, count(*) AS n, count(*) FILTER (WHERE bod IN (5, 6, 7)) AS mv,
+         count(*) FILTER (WHERE bod = 0) AS dco
+  FROM ent JOIN range(10, 16) v(r) ON r = 10 OR r = region GROUP BY ALL
+), d AS (SELECT year AS yoi, sex, entity, region, sum(cancer_death_count) AS deaths FROM death_counts GROUP BY ALL)
+SELECT y.range::INT AS yoi, s.range::INT AS sex, e.entity, r.range::INT AS region, coalesce(n, 0)::BIGINT AS no_cases_included,
+       round_even(100.0 * mv / n, 2) AS pct_mv, round_even(100.0 * dco / n, 2) AS pct_dco,
+       coalesce(deaths, 0)::BIGINT AS cancer_death_count, coalesce(round_even(coalesce(deaths, 0) / n, 4), 0)::DOUBLE AS ratio_mi
+FROM range(1990, 2023) y CROSS JOIN range(1, 3) s CROSS JOIN range(10, 16) r CROSS JOIN (SELECT DISTINCT entity FROM entity_labels) e
+LEFT JOIN c ON c.yoi = y.range AND c.sex = s.range AND c.region = r.range AND c.entity = e.entity
+LEFT JOIN d ON d.yoi = y.range AND d.sex = s.range AND d.region = r.range AND d.entity = e.entity
+WHERE r.range = 10 OR y.range >= 2000
+"""
+
 QUALITY_EXCLUSION_SQL = _QUALITY_RECORDS + """
 , c AS (
   SELECT sex, period_5, entity, region, count(*) AS n,
@@ -146,8 +168,43 @@ def quality_general_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     year in which the share of verified or death-certificate-only cases broke."""
     return quality.general_quality(
         spark, load(spark, data_dir, "tumour_records"), load(spark, data_dir, "death_counts"),
-        load(spark, data_dir, "entity_labels"), SETTINGS, by=["sex", "yoi", "entity", "region"],
+        load(spark, data_dir, "entity_labels"), SETTINGS, by=["yoi", "sex", "entity", "region"],
+    )
+
+
+# How many cases that count in incidence are lost to survival analysis, by year and region.
+SURVIVAL_LOSS_BY_REGION_SQL = """
+WITH ent AS (
+  SELECT DISTINCT record_id, yoi, region, excl_surv_total, excl_surv_age, excl_surv_dco, excl_surv_autopsy,
+         excl_surv_negativefou, excluded_multiple, unnest([entity_level_10, entity_level_20, entity_level_30]) AS entity
+  FROM tumour_records WHERE excl_imp_total = 0
+), c AS (
+  SELECT yoi, r AS region, entity, count(*) AS n, count(*) FILTER (WHERE excl_surv_total = 0) AS inc,
+         count(*) FILTER (WHERE excl_surv_age = 1) AS age, count(*) FILTER (WHERE excl_surv_dco = 1) AS dco,
+         count(*) FILTER (WHERE excl_surv_autopsy = 1) AS aut, count(*) FILTER (WHERE excl_surv_negativefou = 1) AS neg,
+         count(*) FILTER (WHERE excluded_multiple = 1) AS mul
+  FROM ent JOIN range(10, 16) v(r) ON r = 10 OR r = region GROUP BY ALL
+)
+SELECT y.range::INT AS yoi, r.range::INT AS region, e.entity, coalesce(n, 0)::BIGINT AS cancer_record_count,
+       coalesce(inc, 0)::BIGINT AS cancer_record_count_included, round_even(100.0 * inc / n, 2) AS percentage_included,
+       round_even(100.0 * age / n, 2) AS percentage_excl_surv_age, round_even(100.0 * dco / n, 2) AS percentage_excl_surv_dco,
+       round_even(100.0 * aut / n, 2) AS percentage_excl_surv_autopsy,
+       round_even(100.0 * neg / n, 2) AS percentage_excl_surv_negativefou,
+       round_even(100.0 * mul / n, 2) AS percentage_excl_surv_multiple
+FROM range(1990, 2023) y CROSS JOIN range(10, 16) r CROSS JOIN (SELECT DISTINCT entity FROM entity_labels) e
+LEFT JOIN c ON c.yoi = y.range AND c.region = r.range AND c.entity = e.entity
+WHERE r.range = 10 OR y.range >= 2000
+"""
+
+
+def survival_loss_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cases counted in incidence that survival analysis loses, with the reasons, per year,
+    region and entity."""
+    table = quality.survival_quality(
+        spark, load(spark, data_dir, "tumour_records"), load(spark, data_dir, "entity_labels"), SETTINGS,
+        by=["yoi", "region", "entity"], subset=F.col("excl_imp_total") == 0,
     )
+    return table.drop("percentage_not_reported")
 
 
 def quality_exclusion(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,9 +17,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from epitables.config import Settings
 from epitables.functions.columns import count_if
 from epitables.functions.skellam import skellam_p_value
+from epitables.operators import strata
 from epitables.operators.fdr import with_bh
+from epitables.operators.records import included_for_incidence
 
 COUNT_DIFF = "count_new_minus_old"
 PROPORTION_DIFF = "proportion_new_minus_old"
@@ -154,6 +157,33 @@ def compare_releases(
     return with_bh(stacked).select("table_name", *ALL_KEYS, *COMPARISON_COLUMNS)
 
 
+def records_behind_cells(cells: DataFrame, new: DataFrame, old: DataFrame, settings: Settings) -> DataFrame:
+    """The records that make incidence `cells` differ between two releases.
+
+    One row per cell and included record that counts in it in one release only: the cell,
+    `record_id`, `change` ('added' or 'removed'), `diagnosis_date` and `registered_at`.  The
+    cells are looked up before anything is grouped, so only their own records are moved.
+    """
+    keys = list(TABLE_SPECS["incidence_counts"].keys)
+    wanted = cells.select(*keys).dropDuplicates()
+    dates = ["diagnosis_date", "registered_at"]
+    national = F.lit(settings.top_region)
+    own = F.when(F.col("region").isin(list(settings.sub_regions)), F.col("region"))
+
+    def placed(records: DataFrame, in_new: bool) -> DataFrame:
+        df = included_for_incidence(records).select("record_id", *[k for k in keys if k != "entity"], *dates, *settings.entity_level_columns)
+        df = df.withColumn("region", F.explode(F.array_compact(F.array(national, own))))
+        df = strata.explode_entities(df, settings.entity_level_columns).join(wanted, keys)
+        return df.select(*keys, "record_id", *dates, F.lit(in_new).alias("new"))
+
+    both = placed(new, True).union(placed(old, False))
+    found = both.groupBy(*keys, "record_id").agg(
+        F.min("new").alias("always_new"), F.max("new").alias("ever_new"), *[F.max(d).alias(d) for d in dates]
+    )
+    found = found.where(F.col("always_new") == F.col("ever_new"))
+    return found.select(*keys, "record_id", F.when(F.col("ever_new"), "added").otherwise("removed").alias("change"), *dates)
+
+
 def comparison_summary(comparisons: DataFrame) -> DataFrame:
     """Tests run, significant results and the spread of differences per table,
     statistic type and column. "lte" columns count p strictly below the threshold."""

@@ -42,7 +42,8 @@ def deaths_by_period(death_counts: DataFrame, settings: Settings, by: Sequence[s
 
 
 def quality_grid(spark: SparkSession, entity_labels: DataFrame, settings: Settings, by: Sequence[str]) -> DataFrame:
-    """Every combination of the allowed levels of `by`, for all labelled entities."""
+    """Every combination of the allowed levels of `by`, for all labelled entities.  By year of
+    diagnosis, sub-regions begin with the first year that is published by region."""
     levels = {
         "sex": settings.sexes,
         "period_5": settings.period_starts,
@@ -52,7 +53,10 @@ def quality_grid(spark: SparkSession, entity_labels: DataFrame, settings: Settin
     }
     if "entity" not in by or not set(by) <= {"entity", *levels}:
         raise ValueError(f"quality tables are by entity and any of {', '.join(levels)}; got {', '.join(by)}")
-    return strata.level_grid(spark, {c: levels[c] for c in by if c != "entity"}, base=strata.entity_dimension(entity_labels))
+    grid = strata.level_grid(spark, {c: levels[c] for c in by if c != "entity"}, base=strata.entity_dimension(entity_labels))
+    if {"yoi", "region"} <= set(by):
+        grid = strata.drop_early_regional(grid, "yoi", settings.first_year_region, settings)
+    return grid
 
 
 def general_quality(

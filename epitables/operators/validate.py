@@ -8,6 +8,7 @@ stop before any statistic runs and a maintainer sees every problem at once.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,52 +58,52 @@ def in_range(col: Column, lo: int, hi: int) -> Column:
     return col.between(lo, hi)
 
 
-def release_input_report(
-    spark: SparkSession,
-    records: DataFrame,
-    death_counts: DataFrame,
-    population: DataFrame,
-    life_table: DataFrame,
-    entity_labels: DataFrame,
-    settings: Settings,
-    max_age: int = 99,
-) -> DataFrame:
-    """Violations per rule of the release inputs against their level spaces and keys."""
+def release_input_report(spark: SparkSession, inputs: Mapping[str, DataFrame], settings: Settings, max_age: int = 99) -> DataFrame:
+    """Violations per rule of the release inputs against their level spaces and keys.
+
+    `inputs` maps table names to tables; those missing are not checked.  The rules of
+    death_counts need entity_labels as well."""
     years = strata.year_range(*settings.incidence_years)
-    entities = strata.entity_dimension(entity_labels).withColumn("_known", F.lit(True))
-    deaths = death_counts.join(entities, "entity", "left")
-    outside = ~(
-        in_range(F.col("year"), *settings.incidence_years)
-        & F.col("sex").isin(list(settings.sexes))
-        & F.col("region").isin(list(settings.regions))
-        & F.col("agegroup").isin(list(settings.agegroups))
-        & F.col("_known").isNotNull()
-    )
-    flags = [c for c in records.columns if c.startswith("excl")]
-    bad_flag = F.lit(False)
-    for c in flags:
-        bad_flag = bad_flag | ~F.coalesce(F.col(c).isin(0, 1), F.lit(False))
-    parts = [
-        duplicate_key_rows(death_counts, ["year", "sex", "region", "agegroup", "entity"], "death_counts"),
-        _flag(deaths, "death_counts", "outside_level_space", outside),
-        _flag(death_counts, "death_counts", "negative_count", F.col("cancer_death_count") < 0),
-        missing_cells(
-            spark, population,
-            {"year": years, "sex": settings.sexes, "region": settings.regions, "agegroup": settings.agegroups},
-            "population_midyear",
-        ),
-        _flag(population, "population_midyear", "bad_size", ~(F.col("pop_midyear") > 0)),
-        missing_cells(
-            spark, life_table, {"year": years, "sex": settings.sexes, "age": list(range(0, max_age + 1))}, "life_table"
-        ),
-        _flag(life_table, "life_table", "bad_probability", ~F.col("survival_probability").between(0.0, 1.0)),
-        repeated_rows(records, "record_id", "tumour_records"),
-        _flag(records.select(*flags), "tumour_records", "bad_flag", bad_flag),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    parts = []
+    if "death_counts" in inputs:
+        death_counts = inputs["death_counts"]
+        entities = strata.entity_dimension(inputs["entity_labels"]).withColumn("_known", F.lit(True))
+        outside = ~(
+            in_range(F.col("year"), *settings.incidence_years)
+            & F.col("sex").isin(list(settings.sexes))
+            & F.col("region").isin(list(settings.regions))
+            & F.col("agegroup").isin(list(settings.agegroups))
+            & F.col("_known").isNotNull()
+        )
+        parts += [
+            duplicate_key_rows(death_counts, ["year", "sex", "region", "agegroup", "entity"], "death_counts"),
+            _flag(death_counts.join(entities, "entity", "left"), "death_counts", "outside_level_space", outside),
+            _flag(death_counts, "death_counts", "negative_count", F.col("cancer_death_count") < 0),
+        ]
+    if "population_midyear" in inputs:
+        population = inputs["population_midyear"]
+        levels = {"year": years, "sex": settings.sexes, "region": settings.regions, "agegroup": settings.agegroups}
+        parts += [
+            missing_cells(spark, population, levels, "population_midyear"),
+            _flag(population, "population_midyear", "bad_size", ~(F.col("pop_midyear") > 0)),
+        ]
+    if "life_table" in inputs:
+        life_table = inputs["life_table"]
+        parts += [
+            missing_cells(spark, life_table, {"year": years, "sex": settings.sexes, "age": list(range(0, max_age + 1))}, "life_table"),
+            _flag(life_table, "life_table", "bad_probability", ~F.col("survival_probability").between(0.0, 1.0)),
+        ]
+    if "tumour_records" in inputs:
+        records = inputs["tumour_records"]
+        flags = [c for c in records.columns if c.startswith("excl")]
+        bad_flag = F.lit(False)
+        for c in flags:
+            bad_flag = bad_flag | ~F.coalesce(F.col(c).isin(0, 1), F.lit(False))
+        parts += [
+            repeated_rows(records, "record_id", "tumour_records"),
+            _flag(records.select(*flags), "tumour_records", "bad_flag", bad_flag),
+        ]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def assert_valid(report: DataFrame, allowed: Sequence[str] = ("repeated_row",)) -> None:

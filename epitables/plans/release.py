@@ -2,15 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-
 import uuid
+from collections.abc import Callable, Mapping, Sequence
+from functools import cache
+
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from epitables.config import Settings
 from epitables.operators import counts, prevalence, quality
 from epitables.operators.records import write_distinct_records
 from epitables.operators.validate import assert_valid, release_input_report
+from epitables.plans.survival import (
+    SURVIVAL_TABLES,
+    estimates_by_age,
+    patients_by_period,
+    standard_weights,
+    survival_table,
+)
 from epitables.sources import fs
+from epitables.sources.tables import write_table
 
 # Table names of a release as stored and sent, by statistic.
 RELEASE_TABLE_NAMES = {
@@ -90,16 +100,63 @@ def release_tables(
     return {RELEASE_TABLE_NAMES[k]: v for k, v in tables.items()}
 
 
+# Inputs that each release table is built from.
+_COUNTED = ("tumour_records", "entity_labels")
+RELEASE_INPUTS: dict[str, tuple[str, ...]] = {
+    RELEASE_TABLE_NAMES["incidence_counts"]: _COUNTED,
+    RELEASE_TABLE_NAMES["prevalence_by_age"]: _COUNTED,
+    RELEASE_TABLE_NAMES["quality_general"]: (*_COUNTED, "death_counts"),
+    RELEASE_TABLE_NAMES["quality_exclusion"]: _COUNTED,
+    RELEASE_TABLE_NAMES["quality_survival"]: _COUNTED,
+    RELEASE_TABLE_NAMES["death_counts"]: ("death_counts", "entity_labels"),
+    RELEASE_TABLE_NAMES["population_midyear"]: ("population_midyear",),
+    **{name: (*_COUNTED, "life_table") for name in SURVIVAL_TABLES},
+}
+
+
+def release_builders(
+    spark: SparkSession, load: Callable[[str], DataFrame], settings: Settings, work: str, survival_subset: Column | None = None
+) -> dict[str, Callable[[], DataFrame]]:
+    """How to build each of the fifteen release tables, by name.
+
+    Inputs are loaded, and tables that several outputs share are written below `work`, when
+    the first output that needs them is built, and only then: the distinct records behind
+    the five statistics, and for each width of period the survival estimates behind four
+    tables.  `survival_subset` limits the records behind the survival tables, no others.
+    """
+
+    @cache
+    def statistics() -> dict[str, DataFrame]:
+        records, distinct = distinct_release_records(load("tumour_records"), fs.join(work, "records"), settings)
+        return statistic_tables(spark, records, load("death_counts"), load("entity_labels"), distinct)
+
+    @cache
+    def estimates(width: int) -> tuple[DataFrame, DataFrame]:
+        records = load("tumour_records")
+        records = records if survival_subset is None else records.where(survival_subset)
+        patients = write_table(spark, patients_by_period(records, width, settings), fs.join(work, f"patients_{width}"))
+        by_age = write_table(spark, estimates_by_age(patients, load("life_table")), fs.join(work, f"survival_{width}"))
+        return by_age, standard_weights(patients)
+
+    def survival(name: str) -> DataFrame:
+        return survival_table(spark, *estimates(SURVIVAL_TABLES[name][2]), load("entity_labels"), settings, *SURVIVAL_TABLES[name])
+
+    builders = {RELEASE_TABLE_NAMES[k]: lambda k=k: statistics()[k].orderBy(*RELEASE_TABLE_KEYS[k]) for k in RELEASE_TABLE_KEYS}
+    builders |= {RELEASE_TABLE_NAMES[k]: lambda k=k: load(k) for k in ("death_counts", "population_midyear")}
+    return builders | {name: lambda name=name: survival(name) for name in SURVIVAL_TABLES}
+
+
 MANIFEST_SCHEMA = "table_name string, status string, n_rows long"
 
 
 def write_release(
     spark: SparkSession,
-    tables: dict[str, DataFrame],
+    tables: Mapping[str, DataFrame | Callable[[], DataFrame]],
     folder: str,
     log: list[str] | None = None,
 ) -> list[tuple[str, str, int | None]]:
-    """Write each table to `<folder>/<name>` as Parquet; one failure does not stop the others.
+    """Write each table, or what its function returns, to `<folder>/<name>` as Parquet; one
+    failure does not stop the others.
 
     A table is first written to a staging folder and renamed into place once its
     write has committed, so `<folder>/<name>` is either absent or complete. A table
@@ -120,7 +177,7 @@ def write_release(
                     fs.rename(spark, target, f"{target}.incomplete-{tag}")
                     log.append(f"{name}: incomplete folder moved aside")
                 staging = f"{target}.staging-{tag}"
-                df.write.mode("errorifexists").parquet(staging)
+                (df() if callable(df) else df).write.mode("errorifexists").parquet(staging)
                 if not fs.rename(spark, staging, target):
                     raise RuntimeError(f"could not move {staging} into place")
                 log.append(f"{name}: written")
@@ -134,29 +191,36 @@ def write_release(
 
 def produce_release(
     spark: SparkSession,
-    records: DataFrame,
-    death_counts: DataFrame,
-    population: DataFrame,
-    life_table: DataFrame,
-    entity_labels: DataFrame,
+    load: Callable[[str], DataFrame],
     settings: Settings,
     folder: str,
+    work: str,
+    names: Sequence[str] | None = None,
+    survival_subset: Column | None = None,
     log: list[str] | None = None,
     tolerated: tuple[str, ...] = ("repeated_row",),
-    records_folder: str | None = None,
 ) -> DataFrame:
-    """Validate the inputs, then write the seven release tables under `folder`.
+    """Produce the release tables `names`, or all fifteen, under `folder`.
+
+    `load` gives an input by its name; only what the chosen tables need is loaded, checked and
+    computed.  An unknown name stops the release before any work, and so do input problems
+    other than the `tolerated` rules.  The checks' results are written to
+    `<folder>/input_reports`, one part for each run that writes tables.  `work` is a folder
+    for shared intermediate tables, a new one for each run.
 
-    Input problems other than the `tolerated` rules stop the release before any
-    statistic runs. With `records_folder`, the distinct records are written there
-    once and all tables read that copy instead of each de-duplicating the records.
-    Returns the manifest (table_name, status, n_rows); rerunning on the same folder
-    resumes, writing only the tables not yet completely written.
+    Returns the manifest (table_name, status, n_rows).  Rerunning on the same folder
+    resumes: tables that are completely written are neither checked nor computed again.
     """
-    report = release_input_report(spark, records, death_counts, population, life_table, entity_labels, settings)
-    assert_valid(report, tolerated)
-    if records_folder is not None:
-        records, settings = distinct_release_records(records, records_folder, settings)
-    tables = release_tables(spark, records, death_counts, population, entity_labels, settings)
-    rows = write_release(spark, tables, folder, log)
+    names = list(RELEASE_INPUTS if names is None else dict.fromkeys(names))
+    unknown = [name for name in names if name not in RELEASE_INPUTS]
+    if unknown:
+        raise ValueError(f"no such release tables: {', '.join(unknown)}")
+    missing = [name for name in names if not fs.is_complete(spark, fs.join(folder, name))]
+    if missing:
+        needed = {i: load(i) for i in dict.fromkeys(i for name in missing for i in RELEASE_INPUTS[name])}
+        report = release_input_report(spark, needed, settings)
+        report = write_table(spark, report, fs.join(folder, "input_reports", f"run={uuid.uuid4().hex}"))
+        assert_valid(report, tolerated)
+    builders = release_builders(spark, load, settings, work, survival_subset)
+    rows = write_release(spark, {name: builders[name] for name in names}, folder, log)
     return spark.createDataFrame(rows, MANIFEST_SCHEMA)

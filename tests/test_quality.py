@@ -10,6 +10,8 @@ CASES = [
     ("quality_general", jobs.QUALITY_GENERAL_SQL, ["sex", "period_5", "entity", "region"]),
     ("quality_exclusion", jobs.QUALITY_EXCLUSION_SQL, ["sex", "period_5", "entity", "region"]),
     ("quality_survival", jobs.QUALITY_SURVIVAL_SQL, ["sex", "period_5", "entity"]),
+    ("quality_general_by_year", jobs.QUALITY_GENERAL_BY_YEAR_SQL, ["yoi", "sex", "entity", "region"]),
+    ("survival_loss_by_region", jobs.SURVIVAL_LOSS_BY_REGION_SQL, ["yoi", "region", "entity"]),
     ("death_top_region_check", jobs.DEATH_TOP_REGION_CHECK_SQL, ["year", "sex", "agegroup", "entity"]),
     ("mortality_incidence_trend", jobs.MORTALITY_INCIDENCE_TREND_SQL, ["year", "entity"]),
 ]
