@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from epitables.jobs.common import SETTINGS, load, written_table
 from epitables.operators import prevalence
@@ -139,3 +140,37 @@ def prevalence_latest_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame
     return prevalence.prevalent_counts_latest_diagnosis(
         spark, load(spark, data_dir, "tumour_records"), load(spark, data_dir, "entity_labels"), SETTINGS
     )
+
+
+# Age at diagnosis up to which a cancer is one of childhood.
+CHILDHOOD_ENDS = 14
+# All sites, lymphoid and haematopoietic tissue, and the brain and central nervous system.
+CHILDHOOD_ENTITIES = (990, 560, 210)
+
+CHILDHOOD_CANCER_SURVIVORS_SQL = """
+WITH ent AS (
+  SELECT DISTINCT subject_id, yoi, record_id, sex, yob, exit_year, vit_sta,
+         unnest([entity_level_10, entity_level_20, entity_level_30]) AS entity
+  FROM tumour_records WHERE excl_imp_total = 0 AND yoi - yob BETWEEN 0 AND 14
+), first AS (
+  SELECT *, exit_year + (vit_sta = 1 AND exit_year = 2022)::INT AS until FROM ent WHERE entity IN (990, 560, 210)
+  QUALIFY row_number() OVER (PARTITION BY subject_id, entity ORDER BY yoi, record_id) = 1
+)
+SELECT s.range::INT AS sex, a.range::INT AS agegroup, e::INT AS entity, y.range::INT AS observation_year,
+       count(subject_id)::BIGINT AS prevalent_patient_count
+FROM range(1, 3) s CROSS JOIN range(1, 19) a CROSS JOIN (VALUES (990), (560), (210)) v(e) CROSS JOIN range(2003, 2023) y
+LEFT JOIN first f ON f.sex = s.range AND f.entity = e AND f.yoi <= y.range AND y.range < until
+                 AND least((y.range - yob) // 5 + 1, 18) = a.range
+GROUP BY ALL
+"""
+
+
+def childhood_cancer_survivors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """People alive at each year end who had cancer as a child, by sex and the age they have
+    reached."""
+    any_time = SETTINGS.with_(prevalence_windows=SETTINGS.prevalence_windows[-1:])
+    table = prevalence.prevalent_counts(
+        spark, load(spark, data_dir, "tumour_records"), load(spark, data_dir, "entity_labels"), any_time,
+        by=("sex",), by_age=True, subset=(F.col("yoi") - F.col("yob")).between(0, CHILDHOOD_ENDS), entities=CHILDHOOD_ENTITIES,
+    )
+    return table.drop(prevalence.WINDOW_LABEL)

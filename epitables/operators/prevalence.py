@@ -24,6 +24,7 @@ from epitables.config import Settings
 from epitables.functions.columns import attained_agegroup
 from epitables.operators import strata
 from epitables.operators.counts import prepare_records
+from epitables.operators.records import subset as restrict
 
 COUNT = "prevalent_patient_count"
 WINDOW_LABEL = "full_years_since_entry"
@@ -135,16 +136,22 @@ def prevalent_counts(
     by: Sequence[str] = ("sex", "region"),
     by_age: bool = False,
     observation_years: Sequence[int] | None = None,
+    subset: Column | None = None,
+    entities: Sequence[int] | None = None,
 ) -> DataFrame:
     """Prevalent patient counts per `by` strata, entity, observation year and window.
 
     `by` may hold sex and region (region: the top region counts every subject);
     `by_age` adds the attained age group in the observation year. Sub-region rows of
-    years before the regional prevalence start are removed.
+    years before the regional prevalence start are removed. `subset` limits the records that
+    make someone a patient, so a later diagnosis outside it plays no part; `entities` limits
+    the entities that are counted.
     """
     years = list(observation_years) if observation_years is not None else list(settings.prevalence_years)
     by = list(by)
-    fu = follow_up_per_subject(records, settings).where(F.col("exit_year").isNotNull())
+    fu = follow_up_per_subject(restrict(records, subset), settings)
+    fu = fu if entities is None else fu.where(F.col("entity").isin(list(entities)))
+    fu = fu.where(F.col("exit_year").isNotNull())
     extra = ["yob"] if by_age else []
     interval_keys = [*by, "entity", "entry_year", "exit_year", *extra]
     counted = strata.aggregate_with_national_total(
@@ -164,7 +171,8 @@ def prevalent_counts(
         out_keys = [*by, "entity"]
         expanded = expand_intervals(counted, out_keys, settings, years)
         dims = {k: _dim_values(k, settings) for k in by}
-    grid = prevalence_grid(spark, entity_labels, settings, dims, years)
+    asked = strata.entity_dimension(entity_labels, entities)
+    grid = prevalence_grid(spark, asked, settings, dims, years)
     if "region" in by and settings.has_sub_regions:
         grid = strata.drop_early_regional(grid, "observation_year", settings.first_year_regional_prevalence, settings)
     keys = [*out_keys, "observation_year", WINDOW_LABEL]

@@ -124,18 +124,20 @@ def bundle_manifest(spark: SparkSession, folder: str) -> DataFrame:
 def publish(spark: SparkSession, root: str, version: str, write) -> str:
     """Store a release under `<root>/v<version>`, refusing an existing version.
 
-    `write(folder)` writes the release into a fresh staging folder, which is then
-    renamed into place, so a version is either absent or complete and an existing
-    one is never touched. Returns 'published' or 'refused'; a rename that fails for
-    another reason than an existing version raises.
+    `write(folder)` writes the release into a fresh staging folder.  Then the publisher
+    claims the version by creating `<root>/.claims/v<version>`, which only one can do, and
+    moves the folder into place.  So a version is either absent or complete, and of several
+    publishers at the same moment one stores its release while the others change nothing.
+    Returns 'published' or 'refused'.  A publisher that is stopped after its claim leaves the
+    version taken and its release in the staging folder.
     """
-    target = fs.join(root, f"v{version}")
-    if fs.exists(spark, target):
+    target, claim = fs.join(root, f"v{version}"), fs.join(root, ".claims", f"v{version}")
+    if fs.exists(spark, target) or fs.exists(spark, claim):
         return "refused"
     staging = fs.join(root, f".staging-v{version}-{uuid.uuid4().hex}")
     write(staging)
-    if fs.rename(spark, staging, target):
-        return "published"
-    if fs.exists(spark, target):
+    if not fs.create_new(spark, claim):
         return "refused"
-    raise RuntimeError(f"could not move the release from {staging} to {target}")
+    if not fs.rename(spark, staging, target):
+        raise RuntimeError(f"could not move the release from {staging} to {target}")
+    return "published"

@@ -4,6 +4,7 @@ listing. Nothing here deletes data."""
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -33,6 +34,25 @@ def rename(spark: SparkSession, src: str, dst: str) -> bool:
     return bool(fs.rename(s, d))
 
 
+def create_new(spark: SparkSession, path: str) -> bool:
+    """Create the empty file `path`; False when it exists.  Of several callers at the same
+    moment, on whatever machines, exactly one gets True."""
+    fs, p = _fs(spark, path)
+    jvm = spark.sparkContext._jvm
+    fs.mkdirs(p.getParent())
+    try:
+        if fs.getScheme() == "file":
+            # Hadoop's local file system looks and creates in two steps.
+            jvm.java.nio.file.Files.createFile(jvm.java.io.File(p.toUri().getPath()).toPath(), spark.sparkContext._gateway.new_array(jvm.java.nio.file.attribute.FileAttribute, 0))
+        else:
+            fs.create(p, False).close()
+    except Py4JJavaError as error:
+        if "AlreadyExists" in error.java_exception.getClass().getName():
+            return False
+        raise
+    return True
+
+
 def mkdirs(spark: SparkSession, path: str) -> None:
     fs, p = _fs(spark, path)
     fs.mkdirs(p)

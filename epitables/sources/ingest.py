@@ -6,6 +6,9 @@ quarantine table with the name of the first rule it fails and never reaches the
 clean table. Copies of a record that differ in any column quarantine the whole
 record, valid copies too: no copy can be trusted over another. Exact repeats of a row
 appear once, in whichever table the row belongs to.
+
+Rows of delimited text that can't be read faithfully are quarantined as well, with their text
+as received.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from epitables.operators.codes import normalise_code
-from epitables.sources import fs
+from epitables.sources import delimited, fs
 from epitables.sources.tables import DEATH_CERTIFICATES, TUMOUR_RECORDS
 
 IMP_REASONS = ["excl_imp_icd10conversion", "excl_imp_entitymissing", "excl_imp_benign", "excl_imp_duplicate"]
@@ -66,11 +69,17 @@ def first_failed_rule(rules: Sequence[tuple[str, Column]]) -> Column:
 
 
 def read_declared(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
-    """Read a delivery with its declared schema (never inferred)."""
-    reader = spark.read.schema(schema)
+    """Read a delivery with its declared schema (never inferred).  `csv` adds the columns that
+    say why a row can't be read (see `delimited`)."""
     if fmt == "csv":
-        reader = reader.option("header", True).option("sep", ";").option("mode", "PERMISSIVE")
-    return reader.format(fmt).load(path)
+        return delimited.read_delimited(spark, path, schema)
+    return spark.read.schema(schema).format(fmt).load(path)
+
+
+def _judged(rows: DataFrame, rules: Sequence[tuple[str, Column]]) -> DataFrame:
+    """`rows` with `failed_rule`: why they couldn't be read, or else the first rule they fail."""
+    failed = first_failed_rule(rules)
+    return rows.withColumn("failed_rule", F.coalesce(delimited.REFUSED, failed) if delimited.REFUSED in rows.columns else failed)
 
 
 def row_digest(columns: Sequence[str]) -> Column:
@@ -111,7 +120,7 @@ def ingest_tumour_records(
     Returns the written (clean, quarantine) tables read back from storage.
     """
     df = read_declared(spark, source, TUMOUR_RECORDS, fmt)
-    judged = df.withColumn("failed_rule", first_failed_rule(tumour_record_rules(first_year, last_year)))
+    judged = _judged(df, tumour_record_rules(first_year, last_year))
     return _write_tables(resolve_copies(judged, df.columns), folder)
 
 
@@ -120,7 +129,7 @@ def ingest_death_certificates(
 ) -> tuple[DataFrame, DataFrame]:
     """Validate certificates, normalise cause codes and keep one row per death_id."""
     df = read_declared(spark, source, DEATH_CERTIFICATES, fmt)
-    valid, invalid = split(df.withColumn("failed_rule", first_failed_rule(death_certificate_rules(first_year, last_year))))
+    valid, invalid = split(_judged(df, death_certificate_rules(first_year, last_year)))
     clean = valid.withColumn("icd_code", normalise_code(F.col("icd_code"))).dropDuplicates(["death_id"])
     return _write_tables(clean.withColumn("failed_rule", F.lit(None).cast("string")).unionByName(invalid), folder)
 
@@ -132,7 +141,17 @@ def _write_tables(judged: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]
     schema = T.StructType([*judged.schema.fields, T.StructField("table", T.StringType())])
     stored = judged.sparkSession.read.schema(schema).parquet(folder)
     clean, quarantine = (stored.where(F.col("table") == name).drop("table") for name in ("clean", "quarantine"))
-    return clean.drop("failed_rule"), quarantine
+    return clean.drop("failed_rule", delimited.LINE, delimited.REFUSED, delimited.BAD_COLUMN), quarantine
+
+
+def delivery_outcomes(clean: DataFrame, quarantine: DataFrame, columns: Sequence[str], key: str = "record_id") -> DataFrame:
+    """What became of each delivered `key` of a text delivery: `outcome` ('clean',
+    'unreadable_value', 'wrong_length' or 'invalid_row'), `bad_column`, and the clean row's
+    `columns`."""
+    refused = F.coalesce(delimited.REFUSED, F.lit("invalid_row")).alias("outcome")
+    empty = [F.lit(None).cast(clean.schema[c].dataType).alias(c) for c in columns]
+    kept = clean.select(key, F.lit("clean").alias("outcome"), F.lit(None).cast("string").alias(delimited.BAD_COLUMN), *columns)
+    return kept.union(quarantine.dropDuplicates([key]).select(key, refused, delimited.BAD_COLUMN, *empty))
 
 
 def merge_delivery(spark: SparkSession, table: str, delivery: DataFrame, key: str = "record_id") -> DataFrame:
