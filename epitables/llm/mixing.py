@@ -75,6 +75,16 @@ def _value() -> Column:
     return F.col("draw") * (1 - F.col("chance")) / F.col("chance")
 
 
+def _wanted() -> Column:
+    """Words of a source that its sample is to have, beside the certain copies."""
+    return F.col("target") - F.col("certain") * F.col("source_size")
+
+
+def _is_long() -> Column:
+    """Whether a document has over a hundredth of the words that its source's sample wants."""
+    return F.col("size") * 100 > _wanted()
+
+
 def _join_source(left: DataFrame, right: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
     """Join on `source`, where NULL is a source too, and on `keys`."""
     right = broadcast_if_small(kept(right), BROADCAST_ROWS).withColumnsRenamed({k: f"other_{k}" for k in ("source", *keys)})
@@ -86,8 +96,8 @@ def _join_source(left: DataFrame, right: DataFrame, *keys: str, how: str = "inne
 
 def mixing_plan(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_copies: int = MAX_COPIES, preference: str | None = None, seed: int = 0) -> DataFrame:
     """One row per source: `source`, `source_size`, `target`, `certain` copies of every
-    document, `chance` of one more, `cut` (highest ranking value that gets one more) and
-    `extra` (value of one further document, the one whose size best fits the words still
+    document, `chance` of one more, `cut` and `long_cut` (highest ranking values of
+    short and long documents that get one more) and `extra` (value of one further document, the one whose size best fits the words still
     missing)."""
     rows = kept(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), _draw(preference, seed).alias("draw")))
     sizes = kept(rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("n_rows")))
@@ -98,19 +108,30 @@ def mixing_plan(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_copie
 
     # draw / (1 + draw) maps the draws to 0..1 in their order, which cuts a source of any
     # size into buckets; sums of whole buckets and sums inside a bucket give the running sum.
-    ranked = _join_source(rows.where(F.col("size") > 0), plan).where(F.col("chance") > 0)
+    ranked = _join_source(rows.where(F.col("size") > 0), plan).where(F.col("chance") > 0).withColumn("long", _is_long())
     ranked = ranked.withColumn("bucket", F.floor(F.col("draw") / (1 + F.col("draw")) * F.ceil(F.col("n_rows") / BUCKET_ROWS)).cast("long"))
-    totals = ranked.groupBy("source", "bucket").agg(F.sum("size").alias("bucket_size"))
-    ahead = Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    totals = totals.select("source", "bucket", F.coalesce(F.sum("bucket_size").over(ahead), F.lit(0)).alias("ahead"))
-    inside = Window.partitionBy("source", "bucket").orderBy("draw", "doc_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = _join_source(ranked, totals, "bucket").withColumn("reached", F.col("ahead") + F.sum("size").over(inside))
-    wanted = F.col("target") - F.col("certain") * F.col("source_size")
-    ranked = kept(ranked.select("source", "size", _value().alias("value"), wanted.alias("wanted"), (F.col("reached") <= wanted).alias("drawn")))
+    totals = kept(ranked.groupBy("source", "long", "bucket").agg(F.sum("size").alias("bucket_size")))
+    ahead = Window.partitionBy("source", "long").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    starts = totals.select("source", "long", "bucket", F.coalesce(F.sum("bucket_size").over(ahead), F.lit(0)).alias("ahead"))
+    inside = Window.partitionBy("source", "long", "bucket").orderBy("draw", "doc_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = _join_source(ranked, starts, "long", "bucket").withColumn("reached", F.col("ahead") + F.sum("size").over(inside))
+    ranked = kept(ranked.select("source", "size", "long", "reached", _value().alias("value"), "chance", _wanted().alias("wanted")))
+
+    # Long documents first.  They are drawn up to their own share of the words; the one that
+    # crosses it comes with the chance of the part below it, or if the short ones can't make
+    # up for it.  Then short ones fill what is missing.
+    both = totals.groupBy("source").agg(*[F.sum(F.when(F.col("long") == is_long, F.col("bucket_size")).otherwise(0)).alias(name) for name, is_long in (("all_long", True), ("all_short", False))])
+    part = (F.pmod(F.xxhash64(F.lit(seed), F.lit("long"), F.col("source")), F.lit(1 << 50)) + 0.5) / float(1 << 50)
+    fits = (F.col("reached") - F.col("size") * part <= F.col("chance") * F.col("all_long")) | (F.col("reached") - F.col("size") < F.col("wanted") - F.col("all_short"))
+    long = _join_source(ranked.where(F.col("long")), both).where(fits & (F.col("reached") <= F.col("wanted")))
+    long = long.groupBy("source").agg(F.max("value").alias("long_cut"), F.sum("size").alias("long_taken"))
+    ranked = _join_source(ranked, long, how="left").withColumn("missing", F.col("wanted") - F.coalesce("long_taken", F.lit(0)))
+    ranked = ranked.withColumn("drawn", F.when(F.col("long"), F.coalesce(F.col("value") <= F.col("long_cut"), F.lit(False))).otherwise(F.col("reached") <= F.col("missing")))
+    ranked = kept(ranked.select("source", "size", "long", "value", "wanted", "drawn"))
 
     taken = F.when(F.col("drawn"), F.col("size")).otherwise(0)
-    cuts = ranked.groupBy("source").agg(F.max(F.when(F.col("drawn"), F.col("value"))).alias("cut"), (F.first("wanted") - F.sum(taken)).alias("missing"))
-    cuts = kept(cuts)
+    highest = [F.max(F.when(F.col("drawn") & (F.col("long") == is_long), F.col("value"))).alias(name) for name, is_long in (("long_cut", True), ("cut", False))]
+    cuts = kept(ranked.groupBy("source").agg(*highest, (F.first("wanted") - F.sum(taken)).alias("missing")))
     rest = _join_source(ranked.where(~F.col("drawn")), cuts).withColumn("misfit", F.abs(F.col("missing") - F.col("size")))
     extra = rest.where(F.col("misfit") < F.col("missing")).groupBy("source").agg(F.min(F.struct("misfit", "value"))["value"].alias("extra"))
     plan = _join_source(_join_source(plan.drop("n_rows"), cuts.drop("missing"), how="left"), extra, how="left")
@@ -134,7 +155,7 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_copies: int =
 
 
 def _copies() -> Column:
-    one_more = (F.col("chance") > 0) & ((_value() <= F.col("cut")) | (_value() == F.col("extra")))
+    one_more = (F.col("chance") > 0) & ((_value() <= F.when(_is_long(), F.col("long_cut")).otherwise(F.col("cut"))) | (_value() == F.col("extra")))
     return F.when(F.col("size") > 0, F.col("certain") + F.coalesce(one_more, F.lit(False)).cast("long")).otherwise(0).cast("long")
 
 

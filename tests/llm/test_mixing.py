@@ -70,3 +70,15 @@ def test_mixed_documents(documents):
     assert mixed.columns == docs.columns
     assert mixed.count() == sum(r.copies for r in mixing.mix(docs).collect())
     assert mixing.mix(documents([])).count() == 0 and mixing.mixed_documents(documents([])).count() == 0
+
+
+def test_one_long_document_does_not_spoil_the_target(documents):
+    """A document with 44% of the words of a source that gives half of them."""
+    rows = [(i, "x " * (1 + i % 20), "a") for i in range(400)] + [(1000, "x " * 3300, "a")] + [(2000 + i, "x " * 20, "b") for i in range(19)]
+    docs, came = documents(rows), set()
+    for seed in range(8):
+        got = [r for r in mixing.mix(docs, weights=(1.0, 8.0), seed=seed).collect() if r.source == "a"]
+        assert got[0].target < got[0].source_size
+        assert sum(r.taken for r in got) == pytest.approx(got[0].target, rel=0.02)
+        came |= {r.copies for r in got if r.doc_id == 1000}
+    assert came <= {0, 1}
