@@ -1,7 +1,8 @@
 """Shards that each hold the corpus in its own mixture, by proportional interleaving.
 
 Every source is shuffled by a seeded hash.  The i-th of a source's n rows gets the
-fractional rank (i - 0.5) / n; sorted by it, the sources interleave in proportion all
+fractional rank (i - u) / n, where u is a number from 0 to 1 hashed from the source, so that
+sources of a few rows spread over the whole line; sorted by it, the sources interleave in proportion all
 along the line, so cutting the line into equal pieces gives shards whose mixture
 matches the whole to within a row per source.
 
@@ -56,7 +57,8 @@ def interleave(docs: DataFrame, n_shards: int, keep: list[Column], seed: int = 0
     # The upper half of the hash as a number from 0 to 1, in the order of the hash.
     place = (F.shiftright("mixed", 32) + float(1 << 31)) / float(1 << 32)
     rows = _position(rows, place, [F.col("mixed"), F.col("doc_id")], F.ceil(F.col("n_source") / BUCKET_ROWS), ("source",), "rank")
-    rows = rows.withColumn("fraction", (F.col("rank") + 0.5) / F.col("n_source"))
+    offset = (F.shiftright(F.xxhash64(F.lit(seed), F.lit("offset"), F.col("source")), 32) + float(1 << 31)) / float(1 << 32)
+    rows = rows.withColumn("fraction", (F.col("rank") + offset) / F.col("n_source"))
     line = [F.col("fraction"), F.col("source").asc_nulls_last()]
     rows = _position(rows, F.col("fraction"), line, F.lit(max(1, -(-total // BUCKET_ROWS))), (), "position")
     # Shard s starts at position s * total / n_shards, rounded up; all in whole numbers.

@@ -27,3 +27,9 @@ def test_shards_match_the_mixture(documents, monkeypatch):
 def test_few_rows(documents):
     assert sharding.sharded(documents([]), 4).count() == 0
     assert sorted(r.slot for r in sharding.sharded(documents([(None, None), (1, "a")]), 4).collect()) == [0, 0]
+
+
+def test_sources_of_one_document_are_spread(documents):
+    rows = [(i, "x", f"s{i}") for i in range(2000)] + [(5000 + i, "x", "big") for i in range(2000)]
+    rare = Counter(r.shard for r in sharding.sharded(documents(rows), 16).collect() if r.source != "big")
+    assert len(rare) == 16 and min(rare.values()) > 80 and max(rare.values()) < 170
