@@ -15,7 +15,8 @@ identifier.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from bisect import bisect_right
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epitables.llm.frames import broadcast_if_small, kept
+from epitables.llm.frames import broadcast_if_small, free_name, kept
 from epitables.llm.hashing import ALPHANUMERIC, U64, Words, text_chunks
 
 KINDS = ("email", "ip", "card", "phone")
@@ -95,6 +96,23 @@ def identifiers(text: str) -> dict[str, list[tuple[int, int]]]:
     return out
 
 
+def _apart_from(spans: Iterable[tuple[int, int]]) -> Callable[[re.Match], bool]:
+    """Whether a match overlaps none of `spans`, by a search among their union."""
+    starts, ends = [], []
+    for a, b in sorted(spans):
+        if ends and a < ends[-1]:
+            ends[-1] = max(ends[-1], b)
+        else:
+            starts.append(a)
+            ends.append(b)
+
+    def apart(m: re.Match) -> bool:
+        at = bisect_right(ends, m.start())
+        return at == len(ends) or starts[at] >= m.end()
+
+    return apart
+
+
 def term_hashes(terms: list[str]) -> np.ndarray:
     """The hash that the corpus count uses for each term, A-Z as a-z."""
     parts = [Words(data, offsets, ALPHANUMERIC).hashes() for _, _, data, offsets in text_chunks(pa.array(terms, type=pa.string()))]
@@ -109,18 +127,19 @@ def _scan(docs: DataFrame, settings: Settings) -> DataFrame:
 
     def one(text: str) -> tuple[list[dict], list[int], list[dict]]:
         spans = [(kind, a, b) for kind, list_ in identifiers(text).items() for a, b in list_]
-        taken = sorted((a, b) for _, a, b in spans)
+        apart = _apart_from((a, b) for _, a, b in spans)
         held = term_hashes(["x" + re.sub(r"[^A-Za-z0-9]", "x", text[a:b]) for _, a, b in spans]).view(np.int64).tolist()
-        near, terms = [], []
+        groups = []
         for who, (_, a, b) in zip(held, spans):
             left, right = max(0, a - settings.reach), b + settings.reach
-            around = [m for m in _TERM.finditer(text, left, right) if not any(x < m.end() and m.start() < y for x, y in taken)]
+            around = filter(apart, _TERM.finditer(text, left, right))
             # Words cut by the edges of the window are left out.
-            around = [m for m in around if (m.start() > left or not left) and (m.end() < right or right >= len(text))]
+            around = [m[0] for m in around if (m.start() > left or not left) and (m.end() < right or right >= len(text))]
             if around:
-                where = int(term_hashes(["x".join(m[0] for m in around)]).view(np.int64)[0])
-                near += [{"identifier": who, "context": where} for _ in around]
-                terms += [m[0] for m in around]
+                groups.append((who, around))
+        contexts = term_hashes(["x".join(around) for _, around in groups]).view(np.int64).tolist()
+        near = [{"identifier": who, "context": where} for (who, around), where in zip(groups, contexts) for _ in around]
+        terms = [term for _, around in groups for term in around]
         for row, term in zip(near, term_hashes(terms).view(np.int64)):
             row["term"] = int(term)
         return [{"kind": k, "start": a, "end": b} for k, a, b in spans], held, near
@@ -191,9 +210,8 @@ def _occurrences(text: pa.Array, terms: pa.Array) -> pa.Array:
     for whole, wanted in zip(text.to_pylist(), terms.to_pylist()):
         words = list(_TERM.finditer(whole))
         hits = np.flatnonzero(np.isin(term_hashes([m[0] for m in words]).view(np.int64), np.array(wanted, dtype=np.int64)))
-        taken = [span for spans in identifiers(whole).values() for span in spans]
-        spans = [words[i].span() for i in hits]
-        out.append([{"start": a, "end": b} for a, b in spans if not any(x < b and a < y for x, y in taken)])
+        apart = _apart_from(span for spans in identifiers(whole).values() for span in spans)
+        out.append([{"start": words[i].start(), "end": words[i].end()} for i in hits if apart(words[i])])
     return pa.array(out, type=pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))
 
 
@@ -228,7 +246,8 @@ def sanitised(docs: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """`docs` with every identifier generalised to its kind in brackets, such as [email], and
     revealing terms removed."""
     found = find_personal_data(docs, settings).where((F.size("found") > 0) | (F.size("terms") > 0)).dropDuplicates(["doc_id", "text_hash"])
-    found = found.select(F.col("doc_id").alias("in_doc"), F.col("text_hash").alias("in_text"), listed(F.col("found")).alias("marks"), listed(F.col("terms"), F.lit("")).alias("removals"))
+    marks, removals = free_name(docs, "marks"), free_name(docs, "removals")
+    found = found.select(F.col("doc_id").alias("in_doc"), F.col("text_hash").alias("in_text"), listed(F.col("found")).alias(marks), listed(F.col("terms"), F.lit("")).alias(removals))
 
     @F.arrow_udf("string")
     def rewrite(text: pa.Array, marks: pa.Array, removals: pa.Array) -> pa.Array:
@@ -247,4 +266,4 @@ def sanitised(docs: DataFrame, settings: Settings = Settings()) -> DataFrame:
 
     same = docs["doc_id"].eqNullSafe(found["in_doc"]) & (F.xxhash64(docs["text"]) == found["in_text"])
     joined = docs.join(found, same, "left")
-    return joined.withColumn("text", rewrite("text", "marks", "removals")).select(*[F.col(f"`{c}`") for c in docs.columns])
+    return joined.withColumn("text", rewrite("text", marks, removals)).select(*[F.col(f"`{c}`") for c in docs.columns])

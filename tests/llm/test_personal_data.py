@@ -70,3 +70,16 @@ def test_revealing_terms_far_from_the_identifier(spark, documents):
 
 def test_empty_table(documents):
     assert personal_data.find_personal_data(documents([])).count() == 0
+
+
+def test_long_lists_of_addresses(documents):
+    """Time rises with the number of addresses, not with its square."""
+    import time
+
+    text = "\n".join(f"name{i % 5000} user{i}@example.com" for i in range(100_000))
+    docs = documents([(1, text), (2, "nothing")]).withColumnRenamed("lang", "marks").withColumnRenamed("source", "removals")
+    start = time.monotonic()
+    clean = {r.doc_id: r for r in personal_data.sanitised(docs).collect()}
+    assert time.monotonic() - start < 120
+    assert clean[1].text.count("[email]") == 100_000 and "@" not in clean[1].text
+    assert clean[2].text == "nothing" and clean[2].removals == "web"
