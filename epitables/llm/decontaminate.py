@@ -169,13 +169,13 @@ def clean_documents(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_
 def without_spans(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """All documents, with the words inside benchmark windows (and what follows each up
     to the next word) cut out of `text`; clean texts stay as they are."""
-    mark = free_name(docs, "text_hash")
-    hits = window_hits(docs, benchmark, window).select(F.col("doc_id").alias("hit_id"), F.col("text_hash").alias("hit_hash"), F.col("hits").alias("hit_spans"))
+    mark, spans = free_name(docs, "text_hash"), free_name(docs, "hit_spans")
+    hits = window_hits(docs, benchmark, window).select(F.col("doc_id").alias("hit_id"), F.col("text_hash").alias("hit_hash"), F.col("hits").alias(spans))
     marked = docs.withColumn(mark, F.xxhash64("text"))
     same = marked["doc_id"].eqNullSafe(hits["hit_id"]) & (marked[mark] == hits["hit_hash"])
     # Each piece is a word with what follows it; text before the first word is one more.
     pieces = F.split("text", f"(?<={_ANY_GAP})(?!{_ANY_GAP})")
     before = F.col("text").rlike(f"^{_ANY_GAP}").cast("int")
-    left = F.filter(pieces, lambda p, i: ~F.exists("hit_spans", lambda h: (i + 1 - before >= h["at"]) & (i + 1 - before < h["at"] + h["length"])))
-    text = F.when(F.col("hit_spans").isNull(), F.col("text")).otherwise(F.array_join(left, ""))
-    return marked.join(hits, same, "left").withColumn("text", text).select(*docs.columns)
+    left = F.filter(pieces, lambda p, i: ~F.exists(spans, lambda h: (i + 1 - before >= h["at"]) & (i + 1 - before < h["at"] + h["length"])))
+    text = F.when(F.col(spans).isNull(), F.col("text")).otherwise(F.array_join(left, ""))
+    return marked.join(hits, same, "left").withColumn("text", text).select(*[F.col(f"`{c}`") for c in docs.columns])

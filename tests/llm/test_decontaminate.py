@@ -74,3 +74,10 @@ def test_empty_tables(spark, documents):
     assert decontaminate.contamination(documents([(1, "a")]), none).first().contaminated is False
     some = spark.createDataFrame([(1, "a")], "item_id long, text string")
     assert decontaminate.contamination(documents([]), some).count() == 0
+
+
+def test_columns_with_clashing_names(spark):
+    words = " ".join(f"w{i}" for i in range(10))
+    docs = spark.createDataFrame([(1, f"before {words} after", "kept")], "doc_id long, text string, hit_spans string")
+    benchmark = spark.createDataFrame([("item", words)], "item_id string, text string")
+    assert [tuple(r) for r in decontaminate.without_spans(docs, benchmark).collect()] == [(1, "before after", "kept")]
