@@ -6,7 +6,8 @@ and only its place, a hash of its shingle set and its band hashes are written.
 those paragraphs alone that agree in a band with a different one are read again, confirmed
 by the exact Jaccard similarity of their word shingles, and clustered by connected
 components.  A shorter paragraph says too little by itself: it repeats when the run of words
-that starts or ends with it does.  Of each cluster the first paragraph is kept; the others
+that starts or ends with it does.  Common phrases repeat by chance, so paragraphs can be asked to
+form a passage: to repeat one after the other over a least number of words.  Of each cluster the first paragraph is kept; the others
 can be removed.
 """
 
@@ -19,7 +20,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from epitables.llm import minhash
@@ -35,13 +36,16 @@ class Settings:
     or more match when the sets of their `shingle_words`-word shingles have a similarity of
     `percent` / 100; shorter ones when the `least_words` words from their start on, or up to
     their end, are the same.  `rows` per band keep chance collisions rare; the number of bands
-    follows from `miss`, the greatest chance to overlook a pair exactly at the threshold."""
+    follows from `miss`, the greatest chance to overlook a pair exactly at the threshold.
+    Repeated paragraphs count only where they and their repeated neighbours have
+    `passage_words` words or more in all."""
 
     least_words: int = 10
     shingle_words: int = 5
     percent: int = 80
     rows: int = 3
     miss: float = 1e-3
+    passage_words: int = 0
 
     def matching(self) -> minhash.Settings:
         bands = math.ceil(math.log(self.miss) / math.log(1 - (self.percent / 100) ** self.rows))
@@ -76,7 +80,8 @@ def _signed(docs: DataFrame, settings: Settings, texts: bool = False) -> DataFra
     set) and `bands`, or with `texts` its `text`, of every paragraph with enough words.
 
     Without `texts` also the shorter ones, without `bands`: their `id` is a hash of the run of
-    words that starts with them, and `ending` one of the run that ends with them."""
+    words that starts with them, and `ending` one of the run that ends with them.  `nth` counts
+    the paragraphs of the text that have words, and `n_words` says how many."""
     matching = settings.matching()
     least = settings.least_words
 
@@ -90,6 +95,8 @@ def _signed(docs: DataFrame, settings: Settings, texts: bool = False) -> DataFra
                 number = (np.arange(len(row)) - np.searchsorted(cuts, offsets[row])).astype(np.int32)
                 place = lambda at: [batch.column(0).take(pa.array(first + row[at])), pa.array(number[at])]
                 sizes = ends - starts
+                worded = np.cumsum(sizes > 0).astype(np.int32)
+                length = lambda at: [pa.array(worded[at]), pa.array(sizes[at].astype(np.int32))]
                 enough = np.flatnonzero(sizes >= least)
                 bounds = np.concatenate([[0], np.cumsum(sizes[enough])])
                 found, bounds = distinct(*shingles(every[np.repeat(sizes >= least, sizes)], bounds, settings.shingle_words))
@@ -100,8 +107,8 @@ def _signed(docs: DataFrame, settings: Settings, texts: bool = False) -> DataFra
                     yield pa.RecordBatch.from_arrays([*place(enough), hashes, last], names=["doc_id", "paragraph", "id", "text"])
                     continue
                 bands = pa.ListArray.from_arrays(pa.array(np.arange(len(enough) + 1, dtype=np.int32) * matching.bands), pa.array(keys.view(np.int64).ravel()))
-                names = ["doc_id", "paragraph", "id", "ending", "bands"]
-                yield pa.RecordBatch.from_arrays([*place(enough), hashes, pa.nulls(len(enough), pa.int64()), bands], names=names)
+                names = ["doc_id", "paragraph", "id", "ending", "bands", "nth", "n_words"]
+                yield pa.RecordBatch.from_arrays([*place(enough), hashes, pa.nulls(len(enough), pa.int64()), bands, *length(enough)], names=names)
                 # Runs stay inside their document.
                 text_starts, text_ends = (words.bounds[np.searchsorted(cuts, offsets[row + k])] for k in (0, 1))
                 opens, closes = starts + least <= text_ends, ends - least >= text_starts
@@ -109,11 +116,11 @@ def _signed(docs: DataFrame, settings: Settings, texts: bool = False) -> DataFra
                 opening = _runs(every, starts[short], opens[short], least, 1)
                 ending = _runs(every, ends[short] - least, closes[short], least, 2)
                 yield pa.RecordBatch.from_arrays(
-                    [*place(short), pc.coalesce(opening, ending), pc.coalesce(ending, opening), pa.nulls(len(short), bands.type)], names=names
+                    [*place(short), pc.coalesce(opening, ending), pc.coalesce(ending, opening), pa.nulls(len(short), bands.type), *length(short)], names=names
                 )
 
     columns = docs.select(F.col("doc_id").cast("long"), "text")
-    return columns.mapInArrow(sign, f"doc_id long, paragraph int, id long, {'text string' if texts else 'ending long, bands array<long>'}")
+    return columns.mapInArrow(sign, f"doc_id long, paragraph int, id long, {'text string' if texts else 'ending long, bands array<long>, nth int, n_words int'}")
 
 
 def _candidates(docs: DataFrame, places: DataFrame, settings: Settings) -> DataFrame:
@@ -129,6 +136,17 @@ def _candidates(docs: DataFrame, places: DataFrame, settings: Settings) -> DataF
     return texts.join(broadcast_if_small(first, BROADCAST_ROWS), ["id", "doc_id", "paragraph"], "left_semi").select("id", "text")
 
 
+def _in_passages(found: DataFrame, least: int) -> DataFrame:
+    """The rows of `found` that follow each other in their document over `least` words."""
+    in_order = Window.partitionBy("doc_id").orderBy("nth")
+    # Neighbours have the same distance between their number and their rank.  Rows that share
+    # a doc_id and a paragraph share its words.
+    runs = found.withColumn("run", F.col("nth") - F.dense_rank().over(in_order))
+    runs = runs.withColumn("n_words", F.col("n_words") / F.count(F.lit(1)).over(Window.partitionBy("doc_id", "nth")))
+    total = F.round(F.sum("n_words").over(Window.partitionBy("doc_id", "run")))
+    return runs.withColumn("total", total).where(F.col("total") >= least).drop("run", "total")
+
+
 def repeated_paragraphs(docs: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """Every paragraph that another document has too.
 
@@ -144,7 +162,7 @@ def repeated_paragraphs(docs: DataFrame, settings: Settings = Settings()) -> Dat
     texts = kept(_candidates(docs, places, settings))
     near = broadcast_if_small(kept(minhash.linked_ids(texts, settings.matching())), BROADCAST_ROWS)
     cluster = F.coalesce("component", "id")
-    places = places.select("doc_id", "paragraph", "id", "ending").join(near, "id", "left").select("doc_id", "paragraph", cluster.alias("cluster"), F.coalesce("ending", cluster).alias("ending"))
+    places = places.drop("bands").join(near, "id", "left").select("doc_id", "paragraph", "nth", "n_words", cluster.alias("cluster"), F.coalesce("ending", cluster).alias("ending"))
     members = places.select("doc_id", "paragraph", F.explode(F.array_distinct(F.array("cluster", "ending"))).alias("cluster"))
     clusters = members.groupBy("cluster").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last_doc_id"))
     clusters = broadcast_if_small(kept(clusters.where("first_doc_id <> last_doc_id").drop("last_doc_id")), BROADCAST_ROWS)
@@ -153,9 +171,11 @@ def repeated_paragraphs(docs: DataFrame, settings: Settings = Settings()) -> Dat
     # Of the two runs of a short paragraph, the one found earlier counts.
     by_start = firsts.select("cluster", F.struct("first_doc_id", "first", F.lit(1).alias("run"), "cluster").alias("start"))
     by_end = firsts.select(F.col("cluster").alias("ending"), F.struct("first_doc_id", "first", F.lit(2).alias("run"), "cluster").alias("end"))
-    found = places.join(by_start, "cluster", "left").join(by_end, "ending", "left").select("doc_id", "paragraph", F.least("start", "end").alias("in"))
+    found = places.join(by_start, "cluster", "left").join(by_end, "ending", "left").select("doc_id", "paragraph", "nth", "n_words", F.least("start", "end").alias("in")).where("in is not null")
+    if settings.passage_words:
+        found = _in_passages(found, settings.passage_words)
     removed = (F.col("doc_id") != F.col("in.first_doc_id")) | (F.col("paragraph") != F.col("in.first"))
-    return found.where("in is not null").select("doc_id", "paragraph", "in.cluster", "in.first_doc_id", removed.alias("removed"))
+    return found.select("doc_id", "paragraph", "in.cluster", "in.first_doc_id", removed.alias("removed"))
 
 
 def without_repeats(docs: DataFrame, settings: Settings = Settings()) -> DataFrame:

@@ -31,6 +31,8 @@ from epitables.llm.frames import kept, with_values
 HELD_OUT = 1
 TOXIC_FROM = 0.7
 N_SHARDS = 16
+# Shorter repeats are common phrases and license lines, not copied passages.
+PASSAGE_WORDS = 50
 
 URL_RULES = [
     url_filter.Rule("allow", "com"),
@@ -106,8 +108,9 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Paragraphs of the documents that other documents repeat, exactly or nearly."""
-    return paragraphs.repeated_paragraphs(table(spark, data_dir, "documents"))
+    """Passages of 50 words or more that other documents repeat, exactly or nearly, by
+    paragraph."""
+    return paragraphs.repeated_paragraphs(table(spark, data_dir, "documents"), paragraphs.Settings(passage_words=PASSAGE_WORDS))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

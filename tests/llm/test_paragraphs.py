@@ -78,3 +78,16 @@ def test_rows_without_id_and_repeated_rows(spark):
     left = paragraphs.without_repeats(docs)
     assert left.columns == docs.columns
     assert sorted((r.doc_id or 0, r.text) for r in left.collect()) == [(0, line), (1, line), (1, line), (2, "short"), (3, "")]
+
+
+def test_only_passages_of_some_length_count(documents):
+    rng = random.Random(8)
+    say = lambda n: " ".join(f"w{rng.randrange(99999)}" for _ in range(n)) + "."
+    phrase, sentences = say(14), [say(13), say(4), say(15), say(20)]
+    rows = [(1, f"{say(20)}\n{phrase}\n{say(20)}"), (2, f"{phrase} {say(30)}\n{phrase}"), (2, f"{phrase} {say(30)}\n{phrase}")]
+    # One passage, with blank lines between its sentences in one document.
+    rows += [(3, f"{say(12)} {' '.join(sentences)} {say(12)}"), (4, "\n\n".join([say(11), *sentences, say(11)]))]
+    docs = documents(rows)
+    got = {(r.doc_id, r.paragraph) for r in paragraphs.repeated_paragraphs(docs, paragraphs.Settings(passage_words=50)).collect()}
+    assert got == {(3, 1), (3, 2), (3, 3), (3, 4), (4, 2), (4, 4), (4, 6), (4, 8)}
+    assert {r.doc_id for r in paragraphs.repeated_paragraphs(docs).collect()} == {1, 2, 3, 4}
