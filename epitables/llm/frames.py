@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,13 @@ def kept(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def written(df: DataFrame) -> DataFrame:
+    """As `kept`, but stored by column in Parquet: smaller, for wide tables read in part."""
+    path = f"{ensure_checkpoint_dir(df.sparkSession)}/corpus-tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def lower_ascii(text):
     """Lower-case A-Z only."""
     return F.translate(text, ASCII_UPPER, ASCII_LOWER)
@@ -38,6 +47,36 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
+def key_bits(keys: DataFrame) -> DataFrame:
+    """A bitmap of the hashes in the one column of `keys`, for `may_be_in`.
+
+    It takes 16 bits or more a key, up to 32 MB in all, so it can always be broadcast.
+    `keys` should be cheap to read twice, and its values spread evenly, as hashes are."""
+    words = 1 << min(22, max(9, (keys.count() // 4).bit_length()))
+    at = F.col(f"`{keys.columns[0]}`")
+    word, bit = F.shiftright(at, 6).bitwiseAND(words - 1), at.bitwiseAND(63).cast("int")
+    used = keys.select(word.alias("word"), F.call_function("shiftleft", F.lit(1).cast("long"), bit).alias("bits"))
+    empty = keys.sparkSession.range(words).select(F.col("id").alias("word"), F.lit(0).cast("long").alias("bits"))
+    rows = used.union(empty).groupBy("word").agg(F.bit_or("bits").alias("bits"))
+    pages = rows.groupBy(F.shiftright("word", 9).alias("page")).agg(F.array_sort(F.collect_list(F.struct("word", "bits"))).alias("rows"))
+    return kept(pages.select("page", F.col("rows.bits").alias("bits"), F.lit(words).alias("words")))
+
+
+def may_be_in(rows: DataFrame, columns: list[str], bits: DataFrame) -> DataFrame:
+    """`rows` without those that have none of the keys of `bits` in any of `columns`.
+
+    Some rows without a key stay, the more the fuller the bitmap; an exact join that
+    follows then moves few rows.  Nothing is shuffled here."""
+    words, out, held = bits.first()["words"], rows, F.lit(False)
+    for i, column in enumerate(columns):
+        page, own = free_name(rows, f"page_{i}"), free_name(rows, f"bits_{i}")
+        word = F.shiftright(column, 6).bitwiseAND(words - 1)
+        out = out.join(F.broadcast(bits.select(F.col("page").alias(page), F.col("bits").alias(own))), F.shiftright(word, 9) == F.col(page), "left")
+        bit = F.getbit(F.get(own, word.bitwiseAND(511).cast("int")), F.col(column).bitwiseAND(63).cast("int"))
+        held = held | F.coalesce(bit == 1, F.lit(False))
+    return out.where(held).select(*[F.col(f"`{c}`") for c in rows.columns])
+
+
 def one_row_each(df: DataFrame, keys: list[str], broadcast_rows: int) -> DataFrame:
     """`df` with one row for each value of `keys`.  Only rows whose keys repeat are moved."""
     repeated = kept(df.groupBy(*keys).count().where("count > 1").select(*keys))

@@ -2,9 +2,10 @@
 
 Texts are cut at line ends and sentence ends alone, so that a passage is cut alike wherever
 it stands.  Every paragraph of some length is signed by MinHash while its document is read,
-and only its place, a hash of its shingle set and its band hashes are written.  The texts of
-those paragraphs alone that agree in a band with a different one are read again, confirmed
-by the exact Jaccard similarity of their word shingles, and clustered by connected
+and only its place, a hash of its shingle set and its band hashes are written.  One count
+of all hashes tells which occur twice; a bitmap of those sorts out the paragraphs that repeat
+nowhere before any join.  The texts of those alone that agree in a band with a different one
+are read again, confirmed by the exact Jaccard similarity of their word shingles, and clustered by connected
 components.  A shorter paragraph says too little by itself: it repeats when the run of words
 that starts or ends with it does.  Common phrases repeat by chance, so paragraphs can be asked to
 form a passage: to repeat one after the other over a least number of words.  Of each cluster the first paragraph is kept; the others
@@ -24,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from epitables.llm import minhash
-from epitables.llm.frames import broadcast_if_small, free_name, kept
+from epitables.llm.frames import broadcast_if_small, free_name, kept, key_bits, may_be_in, written
 from epitables.llm.hashing import NON_BLANK, U64, Words, distinct, mix, shingles, text_chunks
 
 BROADCAST_ROWS = 500_000
@@ -43,7 +44,7 @@ class Settings:
     least_words: int = 10
     shingle_words: int = 5
     percent: int = 80
-    rows: int = 3
+    rows: int = 2
     miss: float = 1e-3
     passage_words: int = 0
 
@@ -78,6 +79,7 @@ def _runs(hashes: np.ndarray, starts: np.ndarray, within: np.ndarray, width: int
 def _signed(docs: DataFrame, settings: Settings, texts: bool = False) -> DataFrame:
     """`doc_id`, `paragraph` (its number in the text, from 0), `id` (a hash of its shingle
     set) and `bands`, or with `texts` its `text`, of every paragraph with enough words.
+    Of equal paragraphs read together the first alone lists its bands.
 
     Without `texts` also the shorter ones, without `bands`: their `id` is a hash of the run of
     words that starts with them, and `ending` one of the run that ends with them.  `nth` counts
@@ -101,12 +103,15 @@ def _signed(docs: DataFrame, settings: Settings, texts: bool = False) -> DataFra
                 bounds = np.concatenate([[0], np.cumsum(sizes[enough])])
                 found, bounds = distinct(*shingles(every[np.repeat(sizes >= least, sizes)], bounds, settings.shingle_words))
                 hashes, _, _, keys = minhash.sign_sets(found, bounds, matching)
-                hashes = pa.array(hashes.view(np.int64))
                 if texts:
                     last = pa.array([data[cuts[i] : cuts[i + 1]].tobytes() for i in enough], type=pa.binary()).cast(pa.string())
-                    yield pa.RecordBatch.from_arrays([*place(enough), hashes, last], names=["doc_id", "paragraph", "id", "text"])
+                    yield pa.RecordBatch.from_arrays([*place(enough), pa.array(hashes.view(np.int64)), last], names=["doc_id", "paragraph", "id", "text"])
                     continue
-                bands = pa.ListArray.from_arrays(pa.array(np.arange(len(enough) + 1, dtype=np.int32) * matching.bands), pa.array(keys.view(np.int64).ravel()))
+                new = np.zeros(len(enough), dtype=bool)
+                new[np.unique(hashes, return_index=True)[1]] = True
+                hashes = pa.array(hashes.view(np.int64))
+                ends_at = np.concatenate([[0], np.cumsum(new * matching.bands)]).astype(np.int32)
+                bands = pa.ListArray.from_arrays(pa.array(ends_at), pa.array(keys[new].view(np.int64).ravel()))
                 names = ["doc_id", "paragraph", "id", "ending", "bands", "nth", "n_words"]
                 yield pa.RecordBatch.from_arrays([*place(enough), hashes, pa.nulls(len(enough), pa.int64()), bands, *length(enough)], names=names)
                 # Runs stay inside their document.
@@ -123,16 +128,23 @@ def _signed(docs: DataFrame, settings: Settings, texts: bool = False) -> DataFra
     return columns.mapInArrow(sign, f"doc_id long, paragraph int, id long, {'text string' if texts else 'ending long, bands array<long>, nth int, n_words int'}")
 
 
-def _candidates(docs: DataFrame, places: DataFrame, settings: Settings) -> DataFrame:
+def _repeated_hashes(places: DataFrame) -> DataFrame:
+    """Every `key` that occurs twice or more among the ids, endings and bands of `places`."""
+    keys = F.concat(F.array("id"), F.when(F.col("ending") != F.col("id"), F.array("ending")).otherwise(F.array()), F.coalesce("bands", F.array()))
+    return kept(places.select(F.explode(keys).alias("key")).groupBy("key").count().where("count > 1").select("key"))
+
+
+def _candidates(docs: DataFrame, places: DataFrame, repeated: DataFrame, settings: Settings) -> DataFrame:
     """`id` and `text` of the paragraphs that share a band with one of another `id`."""
-    members = places.select(F.explode("bands").alias("key"), "id")
+    members = kept(may_be_in(places.select(F.explode("bands").alias("key"), "id"), ["key"], repeated))
     shared = members.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low <> high").select("key")
     found = kept(members.join(broadcast_if_small(kept(shared), BROADCAST_ROWS), "key", "left_semi").select("id").distinct())
+    wanted = key_bits(found)
     # Each text is read at its first place only, however often it repeats.
-    first = places.where("bands is not null").select("id", "doc_id", "paragraph").join(broadcast_if_small(found, BROADCAST_ROWS), "id", "left_semi")
+    long = may_be_in(places.where("bands is not null").select("id", "doc_id", "paragraph"), ["id"], wanted)
+    first = long.join(broadcast_if_small(found, BROADCAST_ROWS), "id", "left_semi")
     first = kept(first.groupBy("id").agg(F.min(F.struct("doc_id", "paragraph")).alias("at")).select("id", "at.*"))
-    holders = broadcast_if_small(kept(first.select("doc_id").distinct()), BROADCAST_ROWS)
-    texts = _signed(docs.join(holders, "doc_id", "left_semi"), settings, texts=True)
+    texts = may_be_in(_signed(docs, settings, texts=True), ["id"], wanted)
     return texts.join(broadcast_if_small(first, BROADCAST_ROWS), ["id", "doc_id", "paragraph"], "left_semi").select("id", "text")
 
 
@@ -158,11 +170,14 @@ def repeated_paragraphs(docs: DataFrame, settings: Settings = Settings()) -> Dat
     could name, take no part.
     """
     docs = docs.select("doc_id", "text").where("doc_id is not null")
-    places = kept(_signed(docs, settings))
-    texts = kept(_candidates(docs, places, settings))
-    near = broadcast_if_small(kept(minhash.linked_ids(texts, settings.matching())), BROADCAST_ROWS)
+    places = written(_signed(docs, settings))
+    repeated = _repeated_hashes(places)
+    texts = kept(_candidates(docs, places, key_bits(repeated), settings))
+    near = kept(minhash.linked_ids(texts, settings.matching()))
+    places = kept(may_be_in(places.drop("bands"), ["id", "ending"], key_bits(kept(repeated.union(near.select("id"))))))
+    near = broadcast_if_small(near, BROADCAST_ROWS)
     cluster = F.coalesce("component", "id")
-    places = places.drop("bands").join(near, "id", "left").select("doc_id", "paragraph", "nth", "n_words", cluster.alias("cluster"), F.coalesce("ending", cluster).alias("ending"))
+    places = places.join(near, "id", "left").select("doc_id", "paragraph", "nth", "n_words", cluster.alias("cluster"), F.coalesce("ending", cluster).alias("ending"))
     members = places.select("doc_id", "paragraph", F.explode(F.array_distinct(F.array("cluster", "ending"))).alias("cluster"))
     clusters = members.groupBy("cluster").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last_doc_id"))
     clusters = broadcast_if_small(kept(clusters.where("first_doc_id <> last_doc_id").drop("last_doc_id")), BROADCAST_ROWS)
