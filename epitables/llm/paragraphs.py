@@ -44,7 +44,7 @@ class Settings:
     least_words: int = 10
     shingle_words: int = 5
     percent: int = 80
-    rows: int = 2
+    rows: int = 3
     miss: float = 1e-3
     passage_words: int = 0
 
