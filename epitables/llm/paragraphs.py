@@ -2,14 +2,16 @@
 
 Texts are cut at line ends and sentence ends alone, so that a passage is cut alike wherever
 it stands.  Every paragraph of some length is signed by MinHash while its document is read,
-and only its place, a hash of its shingle set and its band hashes are written.  One count
-of all hashes tells which occur twice; a bitmap of those sorts out the paragraphs that repeat
+and only its place, a hash of its shingle set and its band hashes are written.  One count of
+all hashes tells which occur twice; a bitmap of those sorts out most paragraphs that repeat
 nowhere before any join.  The texts of those alone that agree in a band with a different one
-are read again, confirmed by the exact Jaccard similarity of their word shingles, and clustered by connected
-components.  A shorter paragraph says too little by itself: it repeats when the run of words
-that starts or ends with it does.  Common phrases repeat by chance, so paragraphs can be asked to
-form a passage: to repeat one after the other over a least number of words.  Of each cluster the first paragraph is kept; the others
-can be removed.
+are read again, confirmed by the exact Jaccard similarity of their word shingles, and
+clustered by connected components.
+
+A shorter paragraph says too little by itself: it repeats when the run of words that starts
+or ends with it does.  Common phrases repeat by chance, so paragraphs can be asked to form a
+passage: to repeat one after the other over a least number of words.  Of each cluster the
+first paragraph is kept; the others can be removed.
 """
 
 from __future__ import annotations
