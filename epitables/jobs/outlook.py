@@ -1,4 +1,5 @@
-"""Jobs that sum up a cancer for readers and planners: fact sheet and projection."""
+"""Jobs that sum up cancers for readers and planners: fact sheet, projection, incidence of
+recent years once late cases are in, and the regional atlas."""
 
 from __future__ import annotations
 
@@ -18,11 +19,13 @@ from epitables.jobs.rates import (
     mortality_rate,
 )
 from epitables.jobs.survival import NET_SURVIVAL_PERIOD_APPROACH_SQL, STANDARDISED_GROUP, net_survival_period_approach
-from epitables.operators import counts, fact_sheet, projection, rates
+from epitables.operators import atlas, counts, delay, fact_sheet, projection, rates
 from epitables.sources.tables import table_path
 
 # Years whose incidence is carried into the future.
 RECENT_YEARS = (2018, 2022)
+# First years of the periods that the atlas shows.
+ATLAS_PERIODS = (2003, 2008, 2013, 2018)
 
 INCIDENCE_PROJECTION_SQL = f"""
 WITH cases AS (
@@ -61,6 +64,58 @@ JOIN (FROM ({PREVALENCE_SQL}) WHERE region = 10 AND observation_year = 2022 AND
 JOIN (FROM ({NET_SURVIVAL_PERIOD_APPROACH_SQL}) WHERE agegroup_icss = 0 AND survival_years = 5) USING (entity, sex)
 """
 
+DELAY_ADJUSTED_INCIDENCE_SQL = """
+WITH rec AS (
+  SELECT DISTINCT record_id, yoi, registered_at, entity_level_10, entity_level_20, entity_level_30
+  FROM tumour_records WHERE excl_imp_total = 0 AND registered_at < TIMESTAMPTZ '2023-10-01 00:00:00+00'
+), ent AS (
+  SELECT yoi, registered_at, unnest(list_distinct([entity_level_10, entity_level_20, entity_level_30])) AS entity FROM rec
+), upto AS (
+  SELECT entity, yoi, k.range AS k, count(*) FILTER (WHERE registered_at < make_timestamptz(yoi + 1 + k.range, 10, 1, 0, 0, 0, 'UTC')) AS n
+  FROM ent, range(0, 33) k GROUP BY ALL
+), f AS (
+  SELECT entity, b.k, CASE WHEN sum(a.n) > 0 THEN sum(b.n) / sum(a.n) ELSE 1 END AS f
+  FROM upto a JOIN upto b USING (entity, yoi) WHERE b.k = a.k + 1 AND yoi BETWEEN 1990 AND 2022 - b.k GROUP BY ALL
+), cells AS (
+  SELECT y.range::INT AS yoi, e.entity, coalesce(n, 0) AS cancer_record_count,
+         coalesce((SELECT product(f) FROM f WHERE f.entity = e.entity AND f.k > 2022 - y.range), 1) AS missing
+  FROM range(1990, 2023) y CROSS JOIN (SELECT DISTINCT entity FROM entity_labels) e
+  LEFT JOIN (SELECT yoi AS year, entity, n FROM upto WHERE k = 2022 - yoi) u ON u.year = y.range AND u.entity = e.entity
+)
+SELECT yoi, entity, cancer_record_count, cancer_record_count * missing AS adjusted_count, CASE WHEN cancer_record_count > 0 THEN 100 / missing END AS completeness
+FROM cells
+"""
+
+
+def _atlas_sql(measure: str, rated: str, count: str) -> str:
+    return f"""
+SELECT '{measure}' AS measure, *, adjusted / nullif(national, 0) AS ratio,
+       CASE WHEN adjusted + standard_error + national IS NULL THEN NULL WHEN adjusted - 1.96 * standard_error > national THEN 'above'
+            WHEN adjusted + 1.96 * standard_error < national THEN 'below' ELSE 'same' END AS position
+FROM (
+  SELECT *, max(adjusted) FILTER (WHERE region = 10) OVER (PARTITION BY period, entity) AS national
+  FROM (
+    SELECT period, region, entity, sum(n)::BIGINT AS cases,
+           CASE WHEN count(*) FILTER (WHERE p > 0 AND w > 0) = 36 THEN 100000 * sum(w * n / p) / sum(w) END AS adjusted,
+           CASE WHEN count(*) FILTER (WHERE p > 0 AND w > 0) = 36 THEN 100000 * sqrt(sum(w * w * n / (p * p))) / sum(w) END AS standard_error
+    FROM (
+      SELECT 2003 + (year - 2003) // 5 * 5 AS period, region, entity, sex, agegroup, sum({count}) AS n,
+             CASE WHEN count(pop_midyear) = 5 THEN sum(pop_midyear) END AS p
+      FROM ({rated}) WHERE year >= 2003 GROUP BY ALL
+    ) LEFT JOIN (
+      SELECT sex, agegroup, CASE WHEN count(pop_midyear) = 5 THEN sum(pop_midyear) END AS w
+      FROM population_midyear WHERE region = 10 AND year BETWEEN 2018 AND 2022 GROUP BY ALL
+    ) USING (sex, agegroup) GROUP BY ALL
+  )
+)
+"""
+
+
+REGIONAL_CANCER_ATLAS_SQL = f"""
+SELECT * EXCLUDE (national) FROM ({_atlas_sql("incidence", INCIDENCE_RATE_SQL, "cancer_record_count")})
+UNION ALL SELECT * EXCLUDE (national) FROM ({_atlas_sql("mortality", MORTALITY_RATE_SQL, "cancer_death_count")})
+"""
+
 
 def incidence_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """New cases in each projected year if recent incidence stays as it is.  A projection that
@@ -94,3 +149,19 @@ def entity_fact_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
         survival.select("entity", "sex", F.col("cns").alias("net_survival_5")),
         load(spark, data_dir, "entity_labels"), SETTINGS.last_year_incidence,
     )
+
+
+def delay_adjusted_incidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registered cases per year and entity, and how many they will be once late ones are in."""
+    return delay.delay_adjusted_counts(spark, load(spark, data_dir, "tumour_records"), load(spark, data_dir, "entity_labels"), SETTINGS)
+
+
+def regional_cancer_atlas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incidence and mortality of every region, adjusted for age and sex, beside the national rates."""
+    weights = atlas.standard_population(load(spark, data_dir, "population_midyear"), max(ATLAS_PERIODS), SETTINGS)
+    measures = {"incidence": (incidence_rate, "cancer_record_count"), "mortality": (mortality_rate, "cancer_death_count")}
+    tables = [
+        atlas.regional_rates(rates_of(spark, data_dir), count, weights, ATLAS_PERIODS, SETTINGS).select(F.lit(name).alias("measure"), "*")
+        for name, (rates_of, count) in measures.items()
+    ]
+    return tables[0].unionByName(tables[1])
