@@ -31,6 +31,9 @@ from epitables.llm.frames import broadcast_if_small, free_name, kept, key_bits,
 from epitables.llm.hashing import NON_BLANK, U64, Words, distinct, mix, shingles, text_chunks
 
 BROADCAST_ROWS = 500_000
+# Hashes that one task counts at a time, and how many a paragraph has at most, roughly.
+KEYS_PER_PACK = 2_000_000
+KEYS_PER_ROW = 12
 
 
 @dataclass(frozen=True)
@@ -131,14 +134,37 @@ def _signed(docs: DataFrame, settings: Settings, texts: bool = False) -> DataFra
 
 
 def _repeated_hashes(places: DataFrame) -> DataFrame:
-    """Every `key` that occurs twice or more among the ids, endings and bands of `places`."""
-    keys = F.concat(F.array("id"), F.when(F.col("ending") != F.col("id"), F.array("ending")).otherwise(F.array()), F.coalesce("bands", F.array()))
-    return kept(places.select(F.explode(keys).alias("key")).groupBy("key").count().where("count > 1").select("key"))
+    """`key`: what `key_bits` reads of every hash that occurs twice or more among the ids,
+    endings and bands of `places`, with about one in a thousand of the others.
+
+    The hashes are by far the most that is shuffled here.  So each batch sends its own in
+    packs, by `pack` of the higher bits and with 32 bits each; those that it holds more than
+    once are sent twice, however often they occur.  The number of packs grows with the rows."""
+    packs = 1 << (places.count() * KEYS_PER_ROW // KEYS_PER_PACK).bit_length()
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, endings, bands = batch.columns
+            other = endings.filter(pc.fill_null(pc.not_equal(ids, endings), False))
+            keys = np.concatenate([c.to_numpy(zero_copy_only=False) for c in (ids, other, pc.list_flatten(bands))]).view(U64)
+            # Sorted by pack first, then by the 32 bits that are sent.
+            found, times = np.unique(keys & U64((packs << 32) - 1), return_counts=True)
+            found = np.repeat(found, np.minimum(times, 2))
+            pack, starts = np.unique(found >> U64(32), return_index=True)
+            low = found.astype(np.uint32)
+            sent = [part.tobytes() for part in np.split(low, starts[1:])] if len(pack) else []
+            yield pa.RecordBatch.from_arrays([pa.array(pack.astype(np.int32)), pa.array(sent, type=pa.binary())], names=["pack", "hashes"])
+
+    def repeated(pack: pa.Table) -> pa.Table:
+        found, times = np.unique(np.frombuffer(b"".join(pack["hashes"].to_pylist()), dtype=np.uint32), return_counts=True)
+        return pa.table({"key": found[times > 1].astype(np.int64)})
+
+    return kept(places.select("id", "ending", "bands").mapInArrow(send, "pack int, hashes binary").groupBy("pack").applyInArrow(repeated, "key long"))
 
 
 def _candidates(docs: DataFrame, places: DataFrame, repeated: DataFrame, settings: Settings) -> DataFrame:
     """`id` and `text` of the paragraphs that share a band with one of another `id`."""
-    members = kept(may_be_in(places.select(F.explode("bands").alias("key"), "id"), ["key"], repeated))
+    members = written(may_be_in(places.select(F.explode("bands").alias("key"), "id"), ["key"], repeated))
     shared = members.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low <> high").select("key")
     found = kept(members.join(broadcast_if_small(kept(shared), BROADCAST_ROWS), "key", "left_semi").select("id").distinct())
     wanted = key_bits(found)
@@ -174,21 +200,24 @@ def repeated_paragraphs(docs: DataFrame, settings: Settings = Settings()) -> Dat
     docs = docs.select("doc_id", "text").where("doc_id is not null")
     places = written(_signed(docs, settings))
     repeated = _repeated_hashes(places)
-    texts = kept(_candidates(docs, places, key_bits(repeated), settings))
+    texts = written(_candidates(docs, places, key_bits(repeated), settings))
     near = kept(minhash.linked_ids(texts, settings.matching()))
-    places = kept(may_be_in(places.drop("bands"), ["id", "ending"], key_bits(kept(repeated.union(near.select("id"))))))
+    places = written(may_be_in(places.drop("bands"), ["id", "ending"], key_bits(kept(repeated.union(near.select("id"))))))
     near = broadcast_if_small(near, BROADCAST_ROWS)
     cluster = F.coalesce("component", "id")
     places = places.join(near, "id", "left").select("doc_id", "paragraph", "nth", "n_words", cluster.alias("cluster"), F.coalesce("ending", cluster).alias("ending"))
     members = places.select("doc_id", "paragraph", F.explode(F.array_distinct(F.array("cluster", "ending"))).alias("cluster"))
-    clusters = members.groupBy("cluster").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last_doc_id"))
-    clusters = broadcast_if_small(kept(clusters.where("first_doc_id <> last_doc_id").drop("last_doc_id")), BROADCAST_ROWS)
-    firsts = members.join(clusters, "cluster").where("doc_id = first_doc_id").groupBy("cluster", "first_doc_id").agg(F.min("paragraph").alias("first"))
+    firsts = members.groupBy("cluster").agg(F.min(F.struct("doc_id", "paragraph")).alias("first"), F.max("doc_id").alias("last_doc_id"))
+    firsts = firsts.where("first.doc_id <> last_doc_id").select("cluster", F.col("first.doc_id").alias("first_doc_id"), F.col("first.paragraph").alias("first"))
     firsts = broadcast_if_small(kept(firsts), BROADCAST_ROWS)
-    # Of the two runs of a short paragraph, the one found earlier counts.
     by_start = firsts.select("cluster", F.struct("first_doc_id", "first", F.lit(1).alias("run"), "cluster").alias("start"))
     by_end = firsts.select(F.col("cluster").alias("ending"), F.struct("first_doc_id", "first", F.lit(2).alias("run"), "cluster").alias("end"))
-    found = places.join(by_start, "cluster", "left").join(by_end, "ending", "left").select("doc_id", "paragraph", "nth", "n_words", F.least("start", "end").alias("in")).where("in is not null")
+    columns = ["doc_id", "paragraph", "nth", "n_words"]
+    # Of the two runs of a short paragraph, the one found earlier counts; a longer one has one cluster only.
+    one, two = places.where("cluster = ending"), places.where("cluster <> ending")
+    found = one.join(by_start, "cluster").select(*columns, F.col("start").alias("in"))
+    either = two.join(by_start, "cluster", "left").join(by_end, "ending", "left").select(*columns, F.least("start", "end").alias("in"))
+    found = found.union(either.where("in is not null"))
     if settings.passage_words:
         found = _in_passages(found, settings.passage_words)
     removed = (F.col("doc_id") != F.col("in.first_doc_id")) | (F.col("paragraph") != F.col("in.first"))

@@ -91,3 +91,17 @@ def test_only_passages_of_some_length_count(documents):
     got = {(r.doc_id, r.paragraph) for r in paragraphs.repeated_paragraphs(docs, paragraphs.Settings(passage_words=50)).collect()}
     assert got == {(3, 1), (3, 2), (3, 3), (3, 4), (4, 2), (4, 4), (4, 6), (4, 8)}
     assert {r.doc_id for r in paragraphs.repeated_paragraphs(docs).collect()} == {1, 2, 3, 4}
+
+
+def test_hashes_that_occur_twice(spark, monkeypatch):
+    """Made-up hashes, counted in many packs; an ending that equals the id counts once."""
+    monkeypatch.setattr(paragraphs, "KEYS_PER_PACK", 1_000)
+    rng = random.Random(9)
+    hashes = [rng.getrandbits(64) - 2**63 for _ in range(5_000)]
+    twice, once = hashes[:1_000], hashes[1_000:]
+    rows = [(h, None, [twice[(i + 1) % 1_000]]) for i, h in enumerate(twice)] + [(h, h, None) for h in once[:2_000]]
+    rows += [(a, b, None) for a, b in zip(once[2_000:3_000], once[3_000:])]
+    places = spark.createDataFrame(rows, "id long, ending long, bands array<long>").repartition(7)
+    low = lambda h: h % 2**32
+    assert {low(r.key) for r in paragraphs._repeated_hashes(places).collect()} == {low(h) for h in twice}
+    assert paragraphs._repeated_hashes(places.limit(0)).count() == 0
