@@ -35,12 +35,14 @@ def run_incidence_stream(
     landing: str,
     folder: str,
     settings: Settings,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int = 100,
 ) -> None:
     """Process every file now in `landing` (trigger available-now) and stop.
 
     `folder` holds the checkpoint and the per-batch counts; calling again with the
-    same folder resumes from the checkpoint.
+    same folder resumes from the checkpoint.  A micro-batch takes up to
+    `max_files_per_trigger` files: each one opens and commits the whole state once,
+    which for small files costs far more than counting their rows.
     """
     cols = ["record_id", "excl_imp_total", *[c for c in KEYS if c != "entity"], *settings.entity_level_columns]
     use_disk_backed_state(spark)
