@@ -3,7 +3,8 @@
 import os
 
 from epitables.config import Settings
-from epitables.sources.tables import TUMOUR_RECORDS
+from epitables.sources.tables import DEATH_CERTIFICATES, TUMOUR_RECORDS
+from epitables.streaming.codes import current_undefined_codes, run_undefined_code_stream
 from epitables.streaming.incidence import current_incidence, run_incidence_stream
 
 
@@ -26,3 +27,14 @@ def test_incidence_of_many_small_files(spark, tmp_path):
     found = current_incidence(spark, folder, labels, Settings()).where("cancer_record_count > 0").collect()
     assert sorted((r.region, r.cancer_record_count) for r in found) == [(10, 18), (11, 18)]
     assert _batches(os.path.join(folder, "counts")) <= 4
+
+
+def test_undefined_codes_of_many_small_files(spark, tmp_path):
+    landing, folder = str(tmp_path / "landing"), str(tmp_path / "stream")
+    known = spark.createDataFrame([(10, "C50")], "icd_version int, icd_code string")
+    for wave in (range(12), range(6, 18)):
+        rows = [{"death_id": i, "icd_version": 10, "icd_code": " c50" if i % 3 else "x9 "} for i in wave]
+        _land(spark, DEATH_CERTIFICATES, rows, landing)
+        run_undefined_code_stream(spark, landing, known, folder)
+    assert [tuple(r) for r in current_undefined_codes(spark, folder).collect()] == [(10, "X9", 6)]
+    assert _batches(os.path.join(folder, "undefined_codes")) <= 4
