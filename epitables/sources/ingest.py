@@ -20,7 +20,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from epitables.functions.bitmap import key_bits, marked
 from epitables.operators.codes import normalise_code
+from epitables.session import ensure_checkpoint_dir
 from epitables.sources import delimited, fs
 from epitables.sources.tables import DEATH_CERTIFICATES, TUMOUR_RECORDS
 
@@ -92,19 +94,24 @@ def resolve_copies(rows: DataFrame, columns: Sequence[str], key: str = "record_i
     """`rows` without exact repeats, `failed_rule` being 'conflicting_copies' for valid rows
     whose key has a copy that differs in any of `columns`, valid or not.
 
-    Only keys and digests are shuffled to find the keys with several copies; only the rows
-    of those keys, few in a registry, are compared and moved.
+    Only keys and digests are shuffled to find the keys with several copies; a bitmap of
+    those then tells most other rows apart, which stay where they are.  So only the rows of
+    repeated keys, few in a registry, are compared and moved, however many they become.
     """
-    tagged = rows.withColumn("_digest", row_digest(columns))
+    tagged = rows.withColumn("_digest", row_digest(columns)).withColumn("_hash", F.xxhash64(key))
     copies = tagged.groupBy(F.col(key).alias("_key")).agg(
         F.count(F.lit(1)).alias("_copies"), (F.min("_digest") != F.max("_digest")).alias("_differ")
     ).where("_copies > 1")
-    joined = tagged.join(copies, F.col(key).eqNullSafe(F.col("_key")), "left")
+    ensure_checkpoint_dir(rows.sparkSession)
+    copies = copies.checkpoint(eager=True)
+    tagged = marked(tagged, ["_hash"], key_bits(copies.select(F.xxhash64("_key"))), "_repeated")
+    alone = tagged.where("not _repeated").select(*columns, "failed_rule")
+    joined = tagged.where("_repeated").join(copies, F.col(key).eqNullSafe(F.col("_key")), "left")
     conflict = F.when(F.col("_differ"), F.lit("conflicting_copies"))
     judged = joined.withColumn("failed_rule", F.coalesce("failed_rule", conflict))
     single = judged.where(F.col("_copies").isNull())
     several = judged.where(F.col("_copies").isNotNull()).dropDuplicates([key, "_digest"])
-    return single.unionByName(several).select(*columns, "failed_rule")
+    return alone.unionByName(single.unionByName(several).select(*columns, "failed_rule"))
 
 
 def split(judged: DataFrame) -> tuple[DataFrame, DataFrame]:

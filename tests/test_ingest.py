@@ -5,7 +5,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from epitables.sources.ingest import ingest_tumour_records
+from epitables.sources.ingest import ingest_tumour_records, resolve_copies
 from epitables.sources.tables import TUMOUR_RECORDS
 from epitables.streaming.ingest import clean_and_quarantine, run_record_ingest_stream
 
@@ -62,3 +62,21 @@ def test_empty_delivery(spark):
     _delivery(spark, []).write.parquet(os.path.join(folder, "landing"))
     clean, quarantine = ingest_tumour_records(spark, os.path.join(folder, "landing"), os.path.join(folder, "out"))
     assert clean.isEmpty() and quarantine.isEmpty()
+
+
+def test_single_records_stay_where_they_are(spark):
+    """Without broadcast joins, only rows of repeated records go through a shuffle."""
+    rows = spark.range(20_000).selectExpr("if(id < 9000, id % 3000, id) as record_id", "'x' as note", "cast(null as string) as failed_rule")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        out = resolve_copies(rows, ["record_id", "note"])
+        assert out.count() == out.select("record_id").distinct().count() == 14_000
+        # Rows that were not moved still follow each other as they were read.
+        ids = [r.record_id for r in out.where("record_id >= 9000").collect()]
+        assert sum(b == a + 1 for a, b in zip(ids, ids[1:])) > 8_000
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
