@@ -13,6 +13,7 @@ from epitables.plans.survival import (
     HORIZONS,
     LIFE_TABLE_LAST_YEAR,
     estimates_by_age,
+    estimates_by_width,
     patients_by_period,
     standard_weights,
 )
@@ -105,9 +106,8 @@ def net_survival_tables_from(records: DataFrame, life_table: DataFrame) -> DataF
     """The eight survival tables stacked: 5- and 10-year net survival, by five- or
     ten-year diagnosis period, age-specific and age-standardised."""
     parts = []
-    for width in (5, 10):
-        weights = standard_weights(patients_by_period(records, width, SETTINGS))
-        by_age = _by_age(records, life_table, width)
+    spark = records.sparkSession
+    for width, (by_age, weights) in estimates_by_width(spark, records, life_table, SETTINGS, work_folder(spark, "survival")).items():
         for horizon in HORIZONS:
             at = by_age.where(F.col("year_since_diagnosis") == horizon)
             parts.append(at.select(

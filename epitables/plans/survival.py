@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epitables.config import Settings
+from epitables.functions.columns import period_start
 from epitables.operators import strata, survival
+from epitables.sources import fs
+from epitables.sources.tables import write_table
 
 # Last calendar year of the life table; later years use it.
 LIFE_TABLE_LAST_YEAR = 2023
@@ -31,6 +34,27 @@ def patients_by_period(records: DataFrame, width: int, settings: Settings) -> Da
     return survival.entity_patients(records, list(settings.entity_level_columns), PERIODS[width])
 
 
+def estimates_by_width(
+    spark: SparkSession, records: DataFrame, life_table: DataFrame, settings: Settings, work: str
+) -> dict[int, tuple[DataFrame, DataFrame]]:
+    """For each width of period, the estimates by age and the standard weights.
+
+    Repeated records are sorted out once, into a narrow table below `work` with one row per
+    patient, from which both widths are estimated; the estimates are stored there as well, so
+    tables built from them don't compute them again."""
+    levels = list(settings.entity_level_columns)
+    cohort = survival.survival_cohort(records, [c for c in levels if c != "entity_level_30"])
+    cohort = cohort.select("sex", "yoi", "age", "agegroup_icss", "weights_icss", "follow_up_days", "dead", *levels)
+    cohort = write_table(spark, cohort, fs.join(work, "survival_cohort"))
+    patients = cohort.withColumn("entity", F.explode(strata.entity_array(levels)))
+    weights = write_table(spark, standard_weights(patients), fs.join(work, "standard_weights"))
+    found = {}
+    for width, starts in PERIODS.items():
+        placed = patients.withColumn("period", period_start(F.col("yoi"), starts, width=width))
+        found[width] = write_table(spark, estimates_by_age(placed, life_table), fs.join(work, f"survival_{width}")), weights
+    return found
+
+
 def standard_weights(patients: DataFrame) -> DataFrame:
     """The standard weight of each entity's age groups, as the records carry them."""
     weighted = patients.where(F.col("agegroup_icss").isNotNull() & F.col("weights_icss").isNotNull())

@@ -136,3 +136,16 @@ def test_known_net_survival(spark, sf01):
     assert got == pytest.approx({1: 0.799616, 2: 0.809559, 3: 0.798964, 4: 0.912455, 5: 1.159982}, abs=1e-6)
     weights = spark.createDataFrame([(1, 0.07), (2, 0.12), (3, 0.23), (4, 0.29), (5, 0.29)], "agegroup_icss int, weight double")
     assert survival.standardise(by_age, weights, []).first().cns_standardised == pytest.approx(0.937889, abs=1e-6)
+
+
+def test_patients_are_not_moved_to_their_background(spark):
+    patients = spark.createDataFrame([(1, 2000, 50, 400, True)], "sex int, yoi int, age int, follow_up_days int, dead boolean")
+    life_table = spark.createDataFrame([(1, 2000 + j, 50 + j, 0.9) for j in range(3)], "sex int, year int, age int, survival_probability double")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = survival.yearly_background(patients, life_table, 3, 2023)
+        joins = [line for line in found._jdf.queryExecution().sparkPlan().toString().splitlines() if "Join" in line]
+        assert "BroadcastHashJoin" in joins[0] and [round(r.s_end, 3) for r in found.orderBy("j").collect()] == [0.9, 0.81, 0.729]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
