@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epitables.llm.frames import kept
+from epitables.llm.frames import gathered
 
 
 def _closer(links: DataFrame, both_ways: bool) -> DataFrame:
@@ -32,14 +32,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     without links are not listed.
     """
     a, b = (F.col(f"`{c}`") for c in links.columns[:2])
-    links = kept(links.select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low")).where(a.isNotNull() & b.isNotNull() & (a != b)).distinct())
+    links = gathered(links.select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low")).where(a.isNotNull() & b.isNotNull() & (a != b)).distinct())
 
     def mark(df: DataFrame):
         return df.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("high", "low"))).first()
 
     before = mark(links)
     while before[0]:
-        links = kept(_closer(_closer(links, True), False))
+        links = gathered(_closer(_closer(links, True), False))
         now = mark(links)
         if now == before:
             break

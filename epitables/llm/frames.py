@@ -4,19 +4,23 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from epitables.functions.bitmap import free_name, key_bits, may_be_in
 from epitables.session import ensure_checkpoint_dir
 
 __all__ = [
-    "broadcast_if_small", "free_name", "kept", "key_bits", "lower_ascii", "may_be_in", "one_row_each", "with_values", "written",
+    "broadcast_if_small", "free_name", "gathered", "kept", "key_bits", "lower_ascii", "may_be_in", "one_row_each", "with_values", "written",
 ]
 
 ASCII_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 ASCII_LOWER = "abcdefghijklmnopqrstuvwxyz"
 
+# Rows that are worth a task of their own: of numbers alone, and with texts or arrays.
+NARROW_ROWS, WIDE_ROWS = 100_000, 2_000
+
 
 def kept(df: DataFrame) -> DataFrame:
     """Evaluate `df` once into the session's shared checkpoint folder.
@@ -26,6 +30,17 @@ def kept(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def gathered(df: DataFrame) -> DataFrame:
+    """As `kept`, in no more partitions than its rows are worth.
+
+    Every task of a later shuffle writes files, even without rows.  A table that fits one
+    partition is grouped and joined with its like without any shuffle."""
+    rows = Observation()
+    stored = kept(df.observe(rows, F.count(F.lit(1)).alias("n")))
+    narrow = all(isinstance(f.dataType, NumericType) for f in df.schema)
+    return stored.coalesce(rows.get.get("n", 0) // (NARROW_ROWS if narrow else WIDE_ROWS) + 1)
+
+
 def written(df: DataFrame) -> DataFrame:
     """As `kept`, but stored by column in Parquet: smaller, for wide tables read in part."""
     path = f"{ensure_checkpoint_dir(df.sparkSession)}/corpus-tables/{uuid.uuid4().hex}"
@@ -46,7 +61,7 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
 
 def one_row_each(df: DataFrame, keys: list[str], broadcast_rows: int) -> DataFrame:
     """`df` with one row for each value of `keys`.  Only rows whose keys repeat are moved."""
-    repeated = kept(df.groupBy(*keys).count().where("count > 1").select(*keys))
+    repeated = gathered(df.groupBy(*keys).count().where("count > 1").select(*keys))
     if repeated.isEmpty():
         return df
     repeated = broadcast_if_small(repeated, broadcast_rows)

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epitables.llm.components import connected_components
-from epitables.llm.frames import broadcast_if_small, kept, one_row_each
+from epitables.llm.frames import broadcast_if_small, gathered, one_row_each
 from epitables.llm.hashing import NON_BLANK, U64, Words, distinct, mix, shingles, text_chunks
 
 BROADCAST_ROWS = 500_000
@@ -144,8 +144,8 @@ def _both_sides(pairs: DataFrame, values: DataFrame) -> DataFrame:
     Many pairs share their first id.  The pairs go to where the values lie, and the values
     of the first ids follow if they are few enough to be broadcast."""
     name = values.columns[1]
-    pairs = broadcast_if_small(kept(pairs.select("a", "b").distinct()), BROADCAST_ROWS)
-    hubs = kept(pairs.select(F.col("a").alias("id")).distinct())
+    pairs = broadcast_if_small(gathered(pairs.select("a", "b").distinct()), BROADCAST_ROWS)
+    hubs = gathered(pairs.select(F.col("a").alias("id")).distinct())
     first = values.join(broadcast_if_small(hubs, BROADCAST_ROWS), "id", "left_semi").withColumnsRenamed({"id": "a", name: "va"})
     size = first.agg(F.coalesce(F.sum(F.octet_length("va") + 64), F.lit(0))).first()[0]
     second = values.withColumnsRenamed({"id": "b", name: "vb"}).join(pairs, "b")
@@ -174,15 +174,15 @@ def _shingle_sets(texts: DataFrame, wanted: DataFrame, settings: Settings) -> Da
                 sets = [found[bounds[i] : bounds[i + 1]].tobytes() for i in range(len(bounds) - 1)]
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(sets)), pa.array(sets, type=pa.binary())], names=["id", "shingles"])
 
-    wanted = broadcast_if_small(kept(wanted.select("id").distinct()), BROADCAST_ROWS)
+    wanted = broadcast_if_small(gathered(wanted.select("id").distinct()), BROADCAST_ROWS)
     sets = texts.join(wanted, "id", "left_semi").select("id", "text").mapInArrow(collect, "id long, shingles binary")
-    sets = kept(sets).withColumn("same", F.xxhash64("shingles"))
+    sets = gathered(sets).withColumn("same", F.xxhash64("shingles"))
     return one_row_each(sets, ["id", "same"], BROADCAST_ROWS).drop("same")
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, settings: Settings) -> DataFrame:
     """The pairs (`a`, `b`) that are linked by their full shingle sets."""
-    pairs = kept(pairs.select("a", "b").distinct())
+    pairs = gathered(pairs.select("a", "b").distinct())
     sets = _shingle_sets(texts, pairs.select(F.explode(F.array("a", "b")).alias("id")), settings)
 
     @F.arrow_udf("boolean")
@@ -252,30 +252,30 @@ def _inside(buckets: DataFrame, signed: DataFrame, texts: DataFrame, settings: S
         return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
     groups, columns = ["key", "band", "x", "y"], "band int, key long, x int, y int, own int, id long, component long"
-    rows = broadcast_if_small(kept(rows), BROADCAST_ROWS)
-    left = kept(signature.join(rows, "id").groupBy(*groups).applyInPandas(hopeful, columns))
+    rows = broadcast_if_small(gathered(rows), BROADCAST_ROWS)
+    left = gathered(signature.join(rows, "id").groupBy(*groups).applyInPandas(hopeful, columns))
     sets = _shingle_sets(texts, left, settings)
     left = broadcast_if_small(left, BROADCAST_ROWS)
-    flagged = broadcast_if_small(kept(left.select("id").distinct()), BROADCAST_ROWS)
+    flagged = broadcast_if_small(gathered(left.select("id").distinct()), BROADCAST_ROWS)
     whole = sets.join(signature.join(flagged, "id", "left_semi"), "id")
     return whole.join(left, "id").groupBy(*groups).applyInPandas(confirm, "a long, b long")
 
 
 def _linked(texts: DataFrame, settings: Settings) -> tuple[DataFrame, DataFrame]:
     """Signatures of all texts, and `node`, `component` of those with links."""
-    signed = kept(signatures(texts, settings))
+    signed = gathered(signatures(texts, settings))
     full = signed.where("n_shingles > 0 and id is not null")
     classes = full.groupBy("set_hash", "n_shingles").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("members"))
-    repeated = broadcast_if_small(kept(classes.where("members > 1")), BROADCAST_ROWS)
+    repeated = broadcast_if_small(gathered(classes.where("members > 1")), BROADCAST_ROWS)
     copies = full.select("set_hash", "n_shingles", "id").join(repeated, ["set_hash", "n_shingles"]).select(F.col("first").alias("a"), F.col("id").alias("b"), "set_hash")
-    copies = kept(copies.where("a <> b").distinct())
+    copies = gathered(copies.where("a <> b").distinct())
     # One text of each class; the others are linked to it already.
     others = broadcast_if_small(copies.select(F.col("b").alias("id"), "set_hash"), BROADCAST_ROWS)
     single = one_row_each(full.join(others, ["id", "set_hash"], "left_anti"), ["id", "set_hash"], BROADCAST_ROWS)
 
     members = single.select(F.posexplode("bands").alias("band", "key"), "id")
     hubs = members.groupBy("key").agg(F.min("id").alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    members = kept(members.join(broadcast_if_small(kept(hubs), BROADCAST_ROWS), "key"))
+    members = gathered(members.join(broadcast_if_small(gathered(hubs), BROADCAST_ROWS), "key"))
 
     def with_component(rows: DataFrame, column: str, name: str) -> DataFrame:
         known = grouped.withColumnsRenamed({"node": f"{name}_node", "component": f"{name}_found"})
@@ -285,21 +285,21 @@ def _linked(texts: DataFrame, settings: Settings) -> tuple[DataFrame, DataFrame]
     # A text of a large group meets a hub in every band.  One pair each joins nearly all:
     # first that with the most common bands, then that with the smallest hub.
     stars = members.where("id <> hub").groupBy(F.col("hub").alias("a"), F.col("id").alias("b"))
-    open_pairs, links = kept(stars.agg(F.count(F.lit(1)).alias("shared"), F.min("n").alias("n"))), None
+    open_pairs, links = gathered(stars.agg(F.count(F.lit(1)).alias("shared"), F.min("n").alias("n"))), None
     for rank in (F.struct("shared", -F.col("a")), -F.col("a")):
-        best = kept(open_pairs.groupBy("b").agg(F.max_by("a", rank).alias("a")))
+        best = gathered(open_pairs.groupBy("b").agg(F.max_by("a", rank).alias("a")))
         found = _confirmed(_hopeful(best, single, settings), texts, settings)
-        links = kept(found if links is None else links.union(found))
-        grouped = kept(connected_components(links))
+        links = gathered(found if links is None else links.union(found))
+        grouped = gathered(connected_components(links))
         grouped = broadcast_if_small(grouped, BROADCAST_ROWS)
         open_pairs = with_component(with_component(open_pairs.join(best, ["a", "b"], "left_anti"), "a", "ca"), "b", "cb")
-        open_pairs = kept(open_pairs.where("ca <> cb").select("a", "b", "shared", "n"))
+        open_pairs = gathered(open_pairs.where("ca <> cb").select("a", "b", "shared", "n"))
 
     # Buckets of two hold one pair, which is written; larger ones are searched in place.
     pairs = _confirmed(_hopeful(open_pairs.where("n = 2"), single, settings), texts, settings)
-    placed = kept(with_component(members.where("n > 2"), "id", "component"))
+    placed = gathered(with_component(members.where("n > 2"), "id", "component"))
     mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("key")
-    placed = placed.join(broadcast_if_small(kept(mixed), BROADCAST_ROWS), "key")
+    placed = placed.join(broadcast_if_small(gathered(mixed), BROADCAST_ROWS), "key")
     more = pairs.union(_inside(placed, single, texts, settings))
     return signed, connected_components(links.union(more).union(copies.select("a", "b")))
 
@@ -327,7 +327,7 @@ def first_of_each_group(docs: DataFrame, settings: Settings = Settings()) -> Dat
 
     Rows without a doc_id stay.  Of rows that repeat the kept doc_id one stays."""
     found = near_duplicates(docs.select(F.col("doc_id").alias("id"), "text"), settings)
-    gone = broadcast_if_small(kept(found.where("component <> id").select("id").distinct()), BROADCAST_ROWS)
+    gone = broadcast_if_small(gathered(found.where("component <> id").select("id").distinct()), BROADCAST_ROWS)
     left = docs.join(gone, docs["doc_id"] == gone["id"], "left_anti")
     with_id, without = left.where("doc_id is not null"), left.where("doc_id is null")
     return one_row_each(with_id, ["doc_id"], BROADCAST_ROWS).unionByName(without)

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from epitables.llm import minhash
-from epitables.llm.frames import broadcast_if_small, free_name, kept, key_bits, may_be_in, written
+from epitables.llm.frames import broadcast_if_small, free_name, gathered, key_bits, may_be_in, written
 from epitables.llm.hashing import NON_BLANK, U64, Words, distinct, mix, shingles, text_chunks
 
 BROADCAST_ROWS = 500_000
@@ -159,19 +159,19 @@ def _repeated_hashes(places: DataFrame) -> DataFrame:
         found, times = np.unique(np.frombuffer(b"".join(pack["hashes"].to_pylist()), dtype=np.uint32), return_counts=True)
         return pa.table({"key": found[times > 1].astype(np.int64)})
 
-    return kept(places.select("id", "ending", "bands").mapInArrow(send, "pack int, hashes binary").groupBy("pack").applyInArrow(repeated, "key long"))
+    return gathered(places.select("id", "ending", "bands").mapInArrow(send, "pack int, hashes binary").groupBy("pack").applyInArrow(repeated, "key long"))
 
 
 def _candidates(docs: DataFrame, places: DataFrame, repeated: DataFrame, settings: Settings) -> DataFrame:
     """`id` and `text` of the paragraphs that share a band with one of another `id`."""
     members = written(may_be_in(places.select(F.explode("bands").alias("key"), "id"), ["key"], repeated))
     shared = members.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low <> high").select("key")
-    found = kept(members.join(broadcast_if_small(kept(shared), BROADCAST_ROWS), "key", "left_semi").select("id").distinct())
+    found = gathered(members.join(broadcast_if_small(gathered(shared), BROADCAST_ROWS), "key", "left_semi").select("id").distinct())
     wanted = key_bits(found)
     # Each text is read at its first place only, however often it repeats.
     long = may_be_in(places.where("bands is not null").select("id", "doc_id", "paragraph"), ["id"], wanted)
     first = long.join(broadcast_if_small(found, BROADCAST_ROWS), "id", "left_semi")
-    first = kept(first.groupBy("id").agg(F.min(F.struct("doc_id", "paragraph")).alias("at")).select("id", "at.*"))
+    first = gathered(first.groupBy("id").agg(F.min(F.struct("doc_id", "paragraph")).alias("at")).select("id", "at.*"))
     texts = may_be_in(_signed(docs, settings, texts=True), ["id"], wanted)
     return texts.join(broadcast_if_small(first, BROADCAST_ROWS), ["id", "doc_id", "paragraph"], "left_semi").select("id", "text")
 
@@ -201,15 +201,15 @@ def repeated_paragraphs(docs: DataFrame, settings: Settings = Settings()) -> Dat
     places = written(_signed(docs, settings))
     repeated = _repeated_hashes(places)
     texts = written(_candidates(docs, places, key_bits(repeated), settings))
-    near = kept(minhash.linked_ids(texts, settings.matching()))
-    places = written(may_be_in(places.drop("bands"), ["id", "ending"], key_bits(kept(repeated.union(near.select("id"))))))
+    near = gathered(minhash.linked_ids(texts, settings.matching()))
+    places = written(may_be_in(places.drop("bands"), ["id", "ending"], key_bits(gathered(repeated.union(near.select("id"))))))
     near = broadcast_if_small(near, BROADCAST_ROWS)
     cluster = F.coalesce("component", "id")
     places = places.join(near, "id", "left").select("doc_id", "paragraph", "nth", "n_words", cluster.alias("cluster"), F.coalesce("ending", cluster).alias("ending"))
     members = places.select("doc_id", "paragraph", F.explode(F.array_distinct(F.array("cluster", "ending"))).alias("cluster"))
     firsts = members.groupBy("cluster").agg(F.min(F.struct("doc_id", "paragraph")).alias("first"), F.max("doc_id").alias("last_doc_id"))
     firsts = firsts.where("first.doc_id <> last_doc_id").select("cluster", F.col("first.doc_id").alias("first_doc_id"), F.col("first.paragraph").alias("first"))
-    firsts = broadcast_if_small(kept(firsts), BROADCAST_ROWS)
+    firsts = broadcast_if_small(gathered(firsts), BROADCAST_ROWS)
     by_start = firsts.select("cluster", F.struct("first_doc_id", "first", F.lit(1).alias("run"), "cluster").alias("start"))
     by_end = firsts.select(F.col("cluster").alias("ending"), F.struct("first_doc_id", "first", F.lit(2).alias("run"), "cluster").alias("end"))
     columns = ["doc_id", "paragraph", "nth", "n_words"]

@@ -1,6 +1,7 @@
 from pyspark.sql import functions as F
 
-from epitables.llm.frames import key_bits, may_be_in
+from epitables.llm.components import connected_components
+from epitables.llm.frames import gathered, key_bits, may_be_in
 
 
 def test_key_bitmap_loses_no_row_with_a_key(spark):
@@ -17,3 +18,20 @@ def test_key_bitmap_loses_no_row_with_a_key(spark):
 def test_key_bitmap_without_keys(spark):
     rows = spark.createDataFrame([(1,), (-1,), (None,)], "a long")
     assert may_be_in(rows, ["a"], key_bits(rows.where("false"))).count() == 0
+
+
+def test_small_tables_need_no_shuffle(spark):
+    numbers = gathered(spark.range(1000, numPartitions=7).repartition(5, "id"))
+    assert numbers.rdd.getNumPartitions() == 1 and numbers.count() == 1000
+    plan = numbers.groupBy("id").count()._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
+    texts = gathered(spark.range(5000, numPartitions=7).select(F.col("id").cast("string").alias("text")))
+    assert texts.rdd.getNumPartitions() == 3 and texts.distinct().count() == 5000
+    assert gathered(spark.range(9).where("id < 0")).count() == gathered(spark.createDataFrame([], "a long")).count() == 0
+
+
+def test_components_of_few_links_stay_in_one_partition(spark):
+    links = spark.range(40, numPartitions=8).select("id", (F.col("id") + 2).alias("next"))
+    found = connected_components(links.repartition(8, "id"))
+    assert {(r.node, r.component) for r in found.collect()} == {(i, i % 2) for i in range(42)}
+    assert found.rdd.getNumPartitions() <= 2
