@@ -379,15 +379,8 @@ def compare_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare.comparison_summary(compare_release_tables(spark, data_dir))
 
 
-def difference_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Yearly national new-minus-old sums per entity of incidence, deaths and
-    prevalence, labelled for plotting."""
-    new, old, labels = _releases(spark, data_dir)
-    inc = compare.compare_cells(new["incidence_counts"], old["incidence_counts"],
-                                compare.TABLE_SPECS["incidence_counts"])
-    prev_new = new["prevalence_by_age"].where(F.col("full_years_since_entry") == "0 - 999")
-    prev_old = old["prevalence_by_age"].where(F.col("full_years_since_entry") == "0 - 999")
-    prev = compare.compare_cells(prev_new, prev_old, compare.TABLE_SPECS["prevalence_by_age"])
+def _series(spark: SparkSession, data_dir: str, incidence: DataFrame, prevalence: DataFrame) -> DataFrame:
+    """The difference series from the compared cells of incidence and prevalence."""
     deaths = load(spark, data_dir, "death_counts").where(
         F.col("year").between(SETTINGS.first_year_incidence, SETTINGS.last_year_incidence)
     )
@@ -396,10 +389,26 @@ def difference_series(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     return compare.difference_series(
         {
-            "incidence_counts": inc.withColumnRenamed("yoi", "year"),
+            "incidence_counts": incidence.withColumnRenamed("yoi", "year"),
             "deaths_by_year": death_rows,
-            "prevalence_by_age": prev.withColumnRenamed("observation_year", "year"),
+            "prevalence_by_age": prevalence.where(F.col("full_years_since_entry") == "0 - 999").withColumnRenamed("observation_year", "year"),
         },
-        labels,
+        load(spark, data_dir, "entity_labels"),
         SETTINGS.top_region,
     )
+
+
+def difference_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly national new-minus-old sums per entity of incidence, deaths and
+    prevalence, labelled for plotting."""
+    new, old, _ = _releases(spark, data_dir)
+    cells = [compare.compare_cells(new[t], old[t], compare.TABLE_SPECS[t]) for t in ("incidence_counts", "prevalence_by_age")]
+    return _series(spark, data_dir, *cells)
+
+
+def summary_and_series(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """`compare_summary` and `difference_series` from one comparison of the two releases."""
+    rows = compare_release_tables(spark, data_dir)
+    cells = [rows.where(F.col("table_name") == t).drop("table_name") for t in ("incidence_counts", "prevalence_by_age")]
+    keys = [("yoi", "region", "entity"), ("observation_year", "region", "entity", "full_years_since_entry")]
+    return compare.comparison_summary(rows), _series(spark, data_dir, *[c.select(*k, "new", "old") for c, k in zip(cells, keys)])

@@ -1,12 +1,18 @@
+from datetime import datetime
 from decimal import Decimal, getcontext
 
 import pytest
 from pyspark.sql import functions as F
 
+from epitables.config import Settings
 from epitables.functions.skellam import skellam_p_value
 from epitables.jobs import compare as jobs
+from epitables.jobs import release
 from epitables.operators import compare
 from epitables.operators.fdr import with_bh
+from epitables.operators.prevalence import follow_up_per_subject
+from epitables.plans import release as release_plan
+from epitables.sources.tables import SCHEMAS
 from tests.helpers import assert_frames_equal, duck_rows, spark_rows
 
 INC_KEYS = ["yoi", "sex", "region", "agegroup", "entity"]
@@ -156,3 +162,33 @@ def test_pooled_comparison_matches_sql(spark, sf001, duck001):
     got = got.fillna(fill).sort_values(keys).reset_index(drop=True)
     want = want.fillna(fill).sort_values(keys).reset_index(drop=True)
     assert_frames_equal(got, want, keys, rel=1e-6, abs_tol=1e-9)
+
+
+def test_one_copy_of_the_records_serves_every_comparison(spark, tmp_path, monkeypatch):
+    record = dict(record_id=1, subject_id=1, sex=1, region=11, yob=1950, yoi=2010, agegroup=13, period_5=2010, exit_year=2022, vit_sta=1,
+                  entity_level_10=1, entity_level_30=3, excl_imp_total=0, excl_surv_total=0, registered_at=datetime(2011, 1, 1))
+    rows = {
+        "tumour_records": [record, record, record | dict(record_id=2, subject_id=2, registered_at=datetime(2022, 6, 1))],
+        "entity_labels": [dict(entity=1, label="one"), dict(entity=3, label="three")],
+        "death_counts": [dict(year=2010, sex=1, region=10, agegroup=13, entity=1, cancer_death_count=4)],
+        "population_midyear": [],
+    }
+    for name, some in rows.items():
+        full = [tuple(r.get(f.name) for f in SCHEMAS[name]) for r in some]
+        spark.createDataFrame(full, SCHEMAS[name]).write.parquet(str(tmp_path / f"{name}.parquet"))
+
+    copies, write = [], release_plan.write_distinct_records
+    monkeypatch.setattr(release_plan, "write_distinct_records", lambda *a: copies.append(a[1]) or write(*a))
+    monkeypatch.setattr(release, "write_report", lambda spark, folder, summary, series, new, old: series)
+    series = release.write_comparison_report(spark, str(tmp_path))
+    assert len(copies) == 1
+    changed = {(r.table_name, r.year, r.entity_label, r.sum_new, r.sum_old) for r in series.where("sum_new > 0").collect()}
+    lived = {("prevalence_by_age", year, label, 2, 1) for year in range(2010, 2023) for label in ("1: one", "3: three")}
+    assert changed == lived | {("incidence_counts", 2010, "1: one", 2, 1), ("incidence_counts", 2010, "3: three", 2, 1), ("deaths_by_year", 2010, "1: one", 4, 4)}
+
+
+
+def test_follow_up_moves_records_once_before_repeating_them(spark):
+    records = spark.createDataFrame([], SCHEMAS["tumour_records"])
+    plan = follow_up_per_subject(spark.createDataFrame(records.rdd, records.schema), Settings())._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and plan.index("Generate") < plan.index("Exchange")
