@@ -9,9 +9,13 @@ are read again, confirmed by the exact Jaccard similarity of their word shingles
 clustered by connected components.
 
 A shorter paragraph says too little by itself: it repeats when the run of words that starts
-or ends with it does.  Common phrases repeat by chance, so paragraphs can be asked to form a
-passage: to repeat one after the other over a least number of words.  Of each cluster the
-first paragraph is kept; the others can be removed.
+or ends with it does.  Of each cluster the first paragraph is kept; the others can be removed.
+
+Common phrases repeat by chance, so paragraphs can be asked to form a passage of a least
+number of words.  Passages start and end anywhere, also inside a paragraph.  So every text is
+first sampled at places that its words choose, which are the same wherever a run of words
+stands.  Places that follow each other and that other documents have too show how long a
+repeated run is.  Only documents with such places are signed and compared by paragraph.
 """
 
 from __future__ import annotations
@@ -26,6 +30,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from epitables.functions.bitmap import marked
 from epitables.llm import minhash
 from epitables.llm.frames import broadcast_if_small, free_name, gathered, key_bits, may_be_in, written
 from epitables.llm.hashing import NON_BLANK, U64, Words, distinct, mix, shingles, text_chunks
@@ -34,6 +39,9 @@ BROADCAST_ROWS = 500_000
 # Hashes that one task counts at a time, and how many a paragraph has at most, roughly.
 KEYS_PER_PACK = 2_000_000
 KEYS_PER_ROW = 12
+# Words of a place that stands for a run, places of which one is chosen at least, and bytes
+# of text to a chosen one, roughly.  The first two are powers of two.
+PLACE_WORDS, PLACES, BYTES_PER_PLACE = 16, 8, 30
 
 
 @dataclass(frozen=True)
@@ -44,7 +52,8 @@ class Settings:
     their end, are the same.  `rows` per band keep chance collisions rare; the number of bands
     follows from `miss`, the greatest chance to overlook a pair exactly at the threshold.
     Repeated paragraphs count only where they and their repeated neighbours have
-    `passage_words` words or more in all."""
+    `passage_words` words or more in all, or where they lie in a run of so many words that
+    other documents have word for word.  Runs up to 14 words shorter may count too."""
 
     least_words: int = 10
     shingle_words: int = 5
@@ -176,15 +185,94 @@ def _candidates(docs: DataFrame, places: DataFrame, repeated: DataFrame, setting
     return texts.join(broadcast_if_small(first, BROADCAST_ROWS), ["id", "doc_id", "paragraph"], "left_semi").select("id", "text")
 
 
-def _in_passages(found: DataFrame, least: int) -> DataFrame:
-    """The rows of `found` that follow each other in their document over `least` words."""
+def _chosen(words: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places in the texts, and a hash of the PLACE_WORDS words from each on.
+
+    Of every PLACES neighbours the one with the smallest hash is chosen, so equal runs of words
+    have equal places.  `text` is the number of each word's text."""
+    hashes, step = words, 1
+    while step < PLACE_WORDS:
+        hashes = mix(hashes[:-step] * U64(0x9E3779B97F4A7C15) + hashes[step:])
+        step *= 2
+    inside = text[: len(hashes)] == text[PLACE_WORDS - 1 :]
+    hashes = np.where(inside, hashes, ~U64(0))
+    least = np.concatenate([hashes, np.full(PLACES - 1, ~U64(0))])
+    for step in (1, 2, 4):
+        least = np.minimum(least[:-step], least[step:])
+    least = np.concatenate([np.zeros(PLACES - 1, dtype=U64), least])
+    for step in (1, 2, 4):
+        least = np.maximum(least[:-step], least[step:])
+    at = np.flatnonzero(inside & (hashes == least))
+    return at, hashes[at]
+
+
+def _repeated_runs(docs: DataFrame) -> DataFrame:
+    """Runs of words that other documents have too: `doc_id`, the numbers of the `first` and the
+    `last` paragraph that each touches, `n_words`, `cluster` (its smallest hash) and `first_doc_id`.
+
+    A run of PLACE_WORDS + PLACES - 1 words or more is found for sure, less PLACES - 1 words at
+    either end at most.  Its places travel in packs, as `_repeated_hashes` sends hashes."""
+    size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    packs = 1 << (size // BYTES_PER_PLACE // KEYS_PER_PACK).bit_length()
+    sent = {"hash": np.uint32, "doc_id": np.int64, "at": np.int32, "first": np.int32, "last": np.int32}
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column(0).to_numpy(zero_copy_only=False)
+            for first, _, data, offsets in text_chunks(batch.column(1)):
+                cuts = _cuts(data, offsets)
+                words = Words(data, cuts, NON_BLANK)
+                if len(words.starts) < PLACE_WORDS:
+                    continue
+                row = np.searchsorted(offsets, cuts[:-1], side="right") - 1
+                paragraph = np.repeat(np.arange(len(row)) - np.searchsorted(cuts, offsets[row]), np.diff(words.bounds))
+                row = np.repeat(row, np.diff(words.bounds))
+                at, hashes = _chosen(words.hashes(), row)
+                pack = (hashes >> U64(32)) & U64(packs - 1)
+                order = np.argsort(pack, kind="stable")
+                at, hashes, pack = at[order], hashes[order], pack[order]
+                start = words.bounds[np.searchsorted(cuts, offsets[row[at]])]
+                values = [hashes, ids[first + row[at]], at - start, paragraph[at], paragraph[at + PLACE_WORDS - 1]]
+                pack, starts = np.unique(pack, return_index=True)
+                parts = [[part.tobytes() for part in np.split(v.astype(t), starts[1:])] if len(pack) else [] for v, t in zip(values, sent.values())]
+                yield pa.RecordBatch.from_arrays([pa.array(pack.astype(np.int32)), *(pa.array(p, type=pa.binary()) for p in parts)], names=["pack", *sent])
+
+    def shared(pack: pa.Table) -> pa.Table:
+        values = {name: np.frombuffer(b"".join(pack[name].to_pylist()), dtype=t) for name, t in sent.items()}
+        order = np.argsort(values["hash"], kind="stable")
+        values = {name: v[order] for name, v in values.items()}
+        new = np.concatenate([[True], values["hash"][1:] != values["hash"][:-1]])
+        group, starts = np.cumsum(new) - 1, np.flatnonzero(new)
+        least, most = np.minimum.reduceat(values["doc_id"], starts), np.maximum.reduceat(values["doc_id"], starts)
+        found = (least != most)[group]
+        cluster = (np.int64(pack["pack"][0].as_py()) << 32) + values.pop("hash").astype(np.int64)
+        return pa.table({name: v[found] for name, v in (values | {"cluster": cluster, "first_doc_id": least[group]}).items()})
+
+    columns = "pack int, " + ", ".join(f"{name} binary" for name in sent)
+    places = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(send, columns).groupBy("pack")
+    places = places.applyInArrow(shared, "doc_id long, at int, first int, last int, cluster long, first_doc_id long")
+    in_order = Window.partitionBy("doc_id").orderBy("at")
+    starts = F.coalesce(F.col("at") - F.lag("at").over(in_order) > PLACES, F.lit(True)).cast("int")
+    runs = places.withColumn("starts", starts).withColumn("run", F.sum("starts").over(in_order)).groupBy("doc_id", "run")
+    n_words = (F.max("at") - F.min("at") + PLACE_WORDS).alias("n_words")
+    return gathered(runs.agg(F.min("first").alias("first"), F.max("last").alias("last"), n_words, F.min("cluster").alias("cluster"), F.min("first_doc_id").alias("first_doc_id")).drop("run"))
+
+
+def _in_passages(found: DataFrame, runs: DataFrame | None, least: int) -> DataFrame:
+    """The rows of `found` that follow each other in their document over `least` words, or that
+    lie in or beside one of `runs`."""
     in_order = Window.partitionBy("doc_id").orderBy("nth")
     # Neighbours have the same distance between their number and their rank.  Rows that share
     # a doc_id and a paragraph share its words.
-    runs = found.withColumn("run", F.col("nth") - F.dense_rank().over(in_order))
-    runs = runs.withColumn("n_words", F.col("n_words") / F.count(F.lit(1)).over(Window.partitionBy("doc_id", "nth")))
+    rows = found.withColumn("run", F.col("nth") - F.dense_rank().over(in_order))
+    rows = rows.withColumn("n_words", F.col("n_words") / F.count(F.lit(1)).over(Window.partitionBy("doc_id", "nth")))
     total = F.round(F.sum("n_words").over(Window.partitionBy("doc_id", "run")))
-    return runs.withColumn("total", total).where(F.col("total") >= least).drop("run", "total")
+    rows = rows.withColumn("total", total)
+    if runs is None:
+        return rows.where(F.col("total") >= least).drop("run", "total")
+    held = runs.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("held"))
+    beside = F.exists("held", lambda run: F.col("paragraph").between(run["first"] - 1, run["last"] + 1))
+    return rows.join(held, "doc_id", "left").where((F.col("total") >= least) | beside).drop("run", "total", "held")
 
 
 def repeated_paragraphs(docs: DataFrame, settings: Settings = Settings()) -> DataFrame:
@@ -196,16 +284,30 @@ def repeated_paragraphs(docs: DataFrame, settings: Settings = Settings()) -> Dat
     of words that it starts or ends.  NULL and empty texts have no paragraphs.
     Rows that share a doc_id count as one document; rows without one, which no result
     could name, take no part.
+
+    A passage without any whole paragraph is named by the paragraph that it starts in, which
+    isn't removed.
     """
     docs = docs.select("doc_id", "text").where("doc_id is not null")
+    # Passages too short for a chosen place are found by their paragraphs alone.
+    by_runs = settings.passage_words >= PLACE_WORDS + 2 * (PLACES - 1)
+    if by_runs:
+        runs = _repeated_runs(docs)
+        hashed = docs.withColumn("hash", F.xxhash64(F.col("doc_id").cast("long")))
+        docs = may_be_in(hashed, ["hash"], key_bits(gathered(runs.select(F.xxhash64("doc_id").alias("hash")).distinct()))).drop("hash")
+        runs = runs.where(F.col("n_words") >= settings.passage_words - 2 * (PLACES - 1))
     places = written(_signed(docs, settings))
     repeated = _repeated_hashes(places)
-    texts = written(_candidates(docs, places, key_bits(repeated), settings))
+    repeated = key_bits(repeated)
+    texts = written(_candidates(docs, places, repeated, settings))
     near = gathered(minhash.linked_ids(texts, settings.matching()))
-    places = written(may_be_in(places.drop("bands"), ["id", "ending"], key_bits(gathered(repeated.union(near.select("id"))))))
-    near = broadcast_if_small(near, BROADCAST_ROWS)
+    places = marked(marked(places.drop("bands"), ["id", "ending"], repeated, "repeated"), ["id"], key_bits(near.select("id")), "linked")
+    places = written(places.where("repeated or linked").drop("repeated"))
+    # Only paragraphs that may have near-duplicates are moved to them.
+    linked = places.where("linked").join(broadcast_if_small(near, BROADCAST_ROWS), "id", "left")
+    places = linked.unionByName(places.where("not linked"), allowMissingColumns=True)
     cluster = F.coalesce("component", "id")
-    places = places.join(near, "id", "left").select("doc_id", "paragraph", "nth", "n_words", cluster.alias("cluster"), F.coalesce("ending", cluster).alias("ending"))
+    places = places.select("doc_id", "paragraph", "nth", "n_words", cluster.alias("cluster"), F.coalesce("ending", cluster).alias("ending"))
     members = places.select("doc_id", "paragraph", F.explode(F.array_distinct(F.array("cluster", "ending"))).alias("cluster"))
     firsts = members.groupBy("cluster").agg(F.min(F.struct("doc_id", "paragraph")).alias("first"), F.max("doc_id").alias("last_doc_id"))
     firsts = firsts.where("first.doc_id <> last_doc_id").select("cluster", F.col("first.doc_id").alias("first_doc_id"), F.col("first.paragraph").alias("first"))
@@ -219,9 +321,16 @@ def repeated_paragraphs(docs: DataFrame, settings: Settings = Settings()) -> Dat
     either = two.join(by_start, "cluster", "left").join(by_end, "ending", "left").select(*columns, F.least("start", "end").alias("in"))
     found = found.union(either.where("in is not null"))
     if settings.passage_words:
-        found = _in_passages(found, settings.passage_words)
+        found = _in_passages(found, runs if by_runs else None, settings.passage_words)
     removed = (F.col("doc_id") != F.col("in.first_doc_id")) | (F.col("paragraph") != F.col("in.first"))
-    return found.select("doc_id", "paragraph", "in.cluster", "in.first_doc_id", removed.alias("removed"))
+    found = found.select("doc_id", "paragraph", "in.cluster", "in.first_doc_id", removed.alias("removed"))
+    if not by_runs:
+        return found
+    found = written(found)
+    inside = (F.col("doc_id") == F.col("in_doc")) & F.col("paragraph").between(F.col("first") - 1, F.col("last") + 1)
+    others = runs.join(found.select(F.col("doc_id").alias("in_doc"), "paragraph"), inside, "left_anti")
+    others = others.groupBy("doc_id", F.col("first").alias("paragraph")).agg(F.min("cluster").alias("cluster"), F.min("first_doc_id").alias("first_doc_id"))
+    return found.union(others.withColumn("removed", F.lit(False)))
 
 
 def without_repeats(docs: DataFrame, settings: Settings = Settings()) -> DataFrame:

@@ -105,3 +105,25 @@ def test_hashes_that_occur_twice(spark, monkeypatch):
     low = lambda h: h % 2**32
     assert {low(r.key) for r in paragraphs._repeated_hashes(places).collect()} == {low(h) for h in twice}
     assert paragraphs._repeated_hashes(places.limit(0)).count() == 0
+
+
+def test_passages_that_start_and_end_inside_sentences(documents):
+    rng = random.Random(10)
+    say = lambda n: " ".join(f"w{rng.randrange(99999)}" for _ in range(n))
+    # Its whole sentence alone is too short, another has none, and one is a phrase only.
+    cut, whole, phrase = f"{say(20)}. {say(15)}. {say(18)}", say(55), f"{say(12)}. {say(12)}"
+    rows = [(k + i, f"{say(30)}. {say(5 + i)} {shared} {say(9 - i)}. {say(30)}.") for k, shared in ((10, cut), (20, whole), (30, phrase)) for i in (0, 1)]
+    rows += [(40 + i, f"{say(60)}. {say(20)}.") for i in range(20)]
+    got = {(r.doc_id, r.paragraph): r for r in paragraphs.repeated_paragraphs(documents(rows), paragraphs.Settings(passage_words=50)).collect()}
+    assert set(got) == {(10, 2), (11, 2), (20, 1), (21, 1)}
+    assert [k for k, r in got.items() if r.removed] == [(11, 2)]
+    assert got[20, 1].cluster == got[21, 1].cluster and got[21, 1].first_doc_id == 20
+
+
+def test_runs_of_words_are_found_at_any_place(documents):
+    rng = random.Random(11)
+    say = lambda n: " ".join(f"w{rng.randrange(99999)}" for _ in range(n))
+    shared = [say(n) for n in range(23, 83)]
+    rows = [(2 * i + k, f"{say(rng.randrange(40))} {run}\n{say(rng.randrange(40))}") for i, run in enumerate(shared) for k in (0, 1)]
+    found = {r.doc_id: r.n_words for r in paragraphs._repeated_runs(documents(rows)).collect()}
+    assert all(n - 14 <= found[2 * i + k] <= n for i, n in enumerate(range(23, 83)) for k in (0, 1))
