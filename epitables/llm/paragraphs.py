@@ -206,6 +206,15 @@ def _chosen(words: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return at, hashes[at]
 
 
+def _planes(numbers: np.ndarray) -> bytes:
+    """The numbers' first bytes, then their second ones and so on, which compresses well."""
+    return numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
+
+
+def _from_planes(planes: bytes, kind: type) -> np.ndarray:
+    return np.frombuffer(planes, dtype=np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
+
+
 def _repeated_runs(docs: DataFrame) -> DataFrame:
     """Runs of words that other documents have too: `doc_id`, the numbers of the `first` and the
     `last` paragraph that each touches, `n_words`, `cluster` (its smallest hash) and `first_doc_id`.
@@ -234,11 +243,11 @@ def _repeated_runs(docs: DataFrame) -> DataFrame:
                 start = words.bounds[np.searchsorted(cuts, offsets[row[at]])]
                 values = [hashes, ids[first + row[at]], at - start, paragraph[at], paragraph[at + PLACE_WORDS - 1]]
                 pack, starts = np.unique(pack, return_index=True)
-                parts = [[part.tobytes() for part in np.split(v.astype(t), starts[1:])] if len(pack) else [] for v, t in zip(values, sent.values())]
+                parts = [[_planes(part) for part in np.split(v.astype(t), starts[1:])] if len(pack) else [] for v, t in zip(values, sent.values())]
                 yield pa.RecordBatch.from_arrays([pa.array(pack.astype(np.int32)), *(pa.array(p, type=pa.binary()) for p in parts)], names=["pack", *sent])
 
     def shared(pack: pa.Table) -> pa.Table:
-        values = {name: np.frombuffer(b"".join(pack[name].to_pylist()), dtype=t) for name, t in sent.items()}
+        values = {name: np.concatenate([_from_planes(p, t) for p in pack[name].to_pylist()]) for name, t in sent.items()}
         order = np.argsort(values["hash"], kind="stable")
         values = {name: v[order] for name, v in values.items()}
         new = np.concatenate([[True], values["hash"][1:] != values["hash"][:-1]])
@@ -302,12 +311,11 @@ def repeated_paragraphs(docs: DataFrame, settings: Settings = Settings()) -> Dat
     texts = written(_candidates(docs, places, repeated, settings))
     near = gathered(minhash.linked_ids(texts, settings.matching()))
     places = marked(marked(places.drop("bands"), ["id", "ending"], repeated, "repeated"), ["id"], key_bits(near.select("id")), "linked")
-    places = written(places.where("repeated or linked").drop("repeated"))
     # Only paragraphs that may have near-duplicates are moved to them.
     linked = places.where("linked").join(broadcast_if_small(near, BROADCAST_ROWS), "id", "left")
-    places = linked.unionByName(places.where("not linked"), allowMissingColumns=True)
+    places = linked.unionByName(places.where("repeated and not linked"), allowMissingColumns=True)
     cluster = F.coalesce("component", "id")
-    places = places.select("doc_id", "paragraph", "nth", "n_words", cluster.alias("cluster"), F.coalesce("ending", cluster).alias("ending"))
+    places = written(places.select("doc_id", "paragraph", "nth", "n_words", cluster.alias("cluster"), F.coalesce("ending", cluster).alias("ending")))
     members = places.select("doc_id", "paragraph", F.explode(F.array_distinct(F.array("cluster", "ending"))).alias("cluster"))
     firsts = members.groupBy("cluster").agg(F.min(F.struct("doc_id", "paragraph")).alias("first"), F.max("doc_id").alias("last_doc_id"))
     firsts = firsts.where("first.doc_id <> last_doc_id").select("cluster", F.col("first.doc_id").alias("first_doc_id"), F.col("first.paragraph").alias("first"))
