@@ -53,7 +53,8 @@ class Settings:
     follows from `miss`, the greatest chance to overlook a pair exactly at the threshold.
     Repeated paragraphs count only where they and their repeated neighbours have
     `passage_words` words or more in all, or where they lie in a run of so many words that
-    other documents have word for word.  Runs up to 14 words shorter may count too."""
+    other documents have word for word.  Runs up to 14 words shorter may count too.
+    Documents that share no 23 words in a row with another one have no passages then."""
 
     least_words: int = 10
     shingle_words: int = 5
